@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import Column, functions as F
 from pyspark.sql.types import StringType
 
+from cinelex.session import ship_package
+
 # Script and style elements and comments, matched left to right in one pass.
 HIDDEN = r"(?is)<!--.*?-->|<script\b[^>]*>.*?</script\s*>|<style\b[^>]*>.*?</style\s*>"
 DOCTYPE = r"(?i)<!doctype[^>]*>"
@@ -35,11 +37,20 @@ BLOCK_TAG = (r"(?i)</?(?:p|br|div|h[1-6]|li|ul|ol|table|tr|td|th|title|head|body
 
 
 @F.pandas_udf(StringType())
-def decode_references(text: pd.Series) -> pd.Series:
-    """Decode named, decimal and hex character references (``&amp;``, ``&#160;``)."""
+def _decode_batch(text: pd.Series) -> pd.Series:
     return text.map(lambda s: s if s is None or "&" not in s else _html.unescape(s))
 
 
+def decode_references(text: Column) -> Column:
+    """Decode named, decimal and hex character references (``&amp;``, ``&#160;``).
+
+    Spark has no built-in decoder, so this one step runs the standard-library
+    decoder over Arrow batches; strings without ``&`` pass straight through.
+    """
+    ship_package()
+    return _decode_batch(text)
+
+
 def visible_html(html: Column) -> Column:
     """The page without script and style elements and comments."""
     return F.regexp_replace(html, HIDDEN, "")

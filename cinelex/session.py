@@ -30,7 +30,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     """Create (or get) a session with the settings the jobs are tuned for."""
     builder = (SparkSession.builder.master(master).appName(app_name)
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-               .config("spark.ui.enabled", "false"))
+               .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false"))
     for key, value in {**RECOMMENDED_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
@@ -83,3 +84,36 @@ def write_small_text(spark: SparkSession, path: str, text: str) -> None:
     if fs.exists(hpath):
         fs.delete(hpath, False)
     fs.rename(tmp, hpath)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession | None = None) -> None:
+    """Make this package importable in Python workers (once per application).
+
+    Jobs with a Python step (Arrow-batched UDFs, ``mapInPandas``) pickle
+    references to functions of this package; the workers must import it.  The
+    package is zipped on the driver and handed to ``SparkContext.addPyFile``,
+    the programmatic form of ``--py-files``.
+    """
+    import os
+    import zipfile
+
+    spark = spark or SparkSession.getActiveSession()
+    if spark is None:
+        return
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="cinelex-pyfiles-"), "cinelex.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, dirs, files in os.walk(root):
+            dirs[:] = [d for d in dirs if d != "__pycache__"]
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+    spark.sparkContext.addPyFile(target)
+    _SHIPPED.add(app)
