@@ -22,18 +22,21 @@ from pyspark.sql.types import StringType
 from cinelex.session import ship_package
 
 # Script and style elements and comments, matched left to right in one pass.
-HIDDEN = r"(?is)<!--.*?-->|<script\b[^>]*>.*?</script\s*>|<style\b[^>]*>.*?</style\s*>"
+# The rest of a tag after its name: attributes, whose quoted values may hold '>'.
+_ATTRS = r"""(?:[^>"']|"[^"]*"|'[^']*')*>"""
+HIDDEN = (r"(?is)<!--.*?-->|<script\b" + _ATTRS + r".*?</script\s*>|<style\b" + _ATTRS
+          + r".*?</style\s*>")
 DOCTYPE = r"(?i)<!doctype[^>]*>"
-P_OPEN = r"(?i)<p(?=[\s>/])[^>]*>"
+P_OPEN = r"(?i)<p(?=[\s>/])" + _ATTRS
 # Everything from the first tag that closes an open paragraph to the end.
 P_REST = (r"(?is)(?:</p\s*>|<(?:p|h[1-6]|div|table|ul|ol|li)(?=[\s>/])|"
           r"</(?:div|body|html)\s*>).*\z")
-H2_OPEN = r"(?i)<h2(?=[\s>/])[^>]*>"
+H2_OPEN = r"(?i)<h2(?=[\s>/])" + _ATTRS
 H2_TEXT = r"(?is)^(.*?)(?:</h2\s*>|\z)"
-ANY_TAG = r"<[^>]*>"
+ANY_TAG = r"<[a-zA-Z/!?]" + _ATTRS
 # Tags whose text is a separate block: replaced by one space when words are cut.
 BLOCK_TAG = (r"(?i)</?(?:p|br|div|h[1-6]|li|ul|ol|table|tr|td|th|title|head|body|html)"
-             r"(?=[\s>/])[^>]*>")
+             r"(?=[\s>/])" + _ATTRS)
 
 
 @F.pandas_udf(StringType())
