@@ -15,12 +15,16 @@ def letter_words(text: Column, lower: bool = False, separator: str = " ") -> Col
 
     The text is split on ``separator`` only (words on either side of a newline
     fuse), every character that is not a Unicode letter is deleted from each
-    piece, and empty pieces are dropped.
+    piece, and empty pieces are dropped.  Deleting the non-letters of the
+    whole text (the separator aside) before splitting gives the same pieces
+    with one regular-expression pass per text instead of one per word.
     """
+    if len(separator) != 1:
+        raise ValueError("the separator must be a single character")
     source = F.lower(text) if lower else text
-    pieces = F.split(source, "\\Q" + separator + "\\E", -1)
-    cleaned = F.transform(pieces, lambda w: F.regexp_replace(w, NON_LETTER, ""))
-    return F.filter(cleaned, lambda w: w != "")
+    sep = "\\x{%x}" % ord(separator)
+    pieces = F.split(F.regexp_replace(source, "[^\\p{L}" + sep + "]", ""), sep, -1)
+    return F.filter(pieces, lambda w: w != "")
 
 
 def count_small(tokens: Column) -> Column:

@@ -32,7 +32,7 @@ from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType,
                                StructField, StructType)
 
 from cinelex.functions import word_kernel
-from cinelex.session import ship_package
+from cinelex.session import ship_package, spread
 
 ASSIGNMENT_SCHEMA = StructType([
     StructField("word", StringType()), StructField("freq", LongType()),
@@ -184,8 +184,12 @@ class KMeansRun:
 
 
 def checkpointed_vocabulary(vocabulary: DataFrame) -> DataFrame:
-    """The vocabulary written once to the checkpoint folder (flat lineage)."""
-    return vocabulary.select("word", "freq").checkpoint(eager=True)
+    """The vocabulary written once to the checkpoint folder (flat lineage).
+
+    It is spread over the cores first: every round compares each word with
+    all K centres, so the work per word is large even when the table is small.
+    """
+    return spread(vocabulary.select("word", "freq")).checkpoint(eager=True)
 
 
 def kmeans(vocabulary: DataFrame, k: int, epsilon: float, max_rounds: int = 40, seed: int = 1,

@@ -97,14 +97,19 @@ def section_small_word_distribution(pages: DataFrame, skip: int = 1) -> DataFram
     before the first).  The h2 count before each paragraph is a prefix sum
     over the page's own pieces, computed inside the page's row.
     """
-    clean = H.visible_html(F.col("html"))
-    chunks = H.paragraph_chunks(clean)
-    h2_per_chunk = F.transform(chunks, lambda c: F.size(F.split(c, H.H2_OPEN, -1)) - 1)
-    before = F.transform(h2_per_chunk, lambda c, i: F.aggregate(
-        F.slice(h2_per_chunk, 1, i + 1), F.lit(0), lambda a, b: a + b))
-    staged = (pages.where(F.col("html").isNotNull())
-              .select("page_id", chunks.alias("chunks"), before.alias("before"),
-                      H.h2_headings(clean).alias("headings")))
+    clean = (pages.where(F.col("html").isNotNull())
+             .select("page_id", H.visible_html(F.col("html")).alias("clean")))
+    pieces = clean.select("page_id", H.paragraph_chunks(F.col("clean")).alias("chunks"),
+                          H.h2_headings(F.col("clean")).alias("headings"))
+    h2_counts = F.transform("chunks", lambda c: F.size(F.split(c, H.H2_OPEN, -1)) - 1)
+    # Running total of h2 tags up to and including each piece, in one pass.
+    start = F.struct(F.array().cast("array<int>").alias("sums"), F.lit(0).alias("total"))
+    before = F.aggregate(
+        h2_counts, start,
+        lambda acc, c: F.struct(F.concat(acc["sums"], F.array(acc["total"] + c)).alias("sums"),
+                                (acc["total"] + c).alias("total")),
+        lambda acc: acc["sums"])
+    staged = pieces.select("page_id", "chunks", "headings", before.alias("before"))
     paras = (staged.select("page_id", "before", "headings",
                            F.posexplode("chunks").alias("idx", "chunk"))
              .where(F.col("idx") >= 1 + skip)
@@ -113,7 +118,7 @@ def section_small_word_distribution(pages: DataFrame, skip: int = 1) -> DataFram
                      "headings", H.paragraph_text(F.col("chunk")).alias("text")))
     paras = paras.select(
         "page_id", F.col("section_no").cast("int").alias("section_no"),
-        F.when(F.col("section_no") > 0, F.element_at("headings", F.col("section_no").cast("int"))).alias("heading_raw"),
+        F.when(F.col("section_no") > 0, F.try_element_at("headings", F.col("section_no").cast("int"))).alias("heading_raw"),
         letter_words(F.col("text"), lower=True).alias("tokens"))
     counts = paras.groupBy("page_id", "section_no", "heading_raw").agg(*[
         F.sum(F.size(F.filter("tokens", _equals(s)))).alias(s) for s in SMALL_WORDS])

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from cinelex.operators import pages as P
 from cinelex.operators import ratings as R
 from cinelex.plans import text_jobs
+from cinelex.session import spread
 from cinelex.sources import tables as T
 
 RSD = 0.01
@@ -38,7 +39,7 @@ def approx_median_rating_by_age(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    words = P.html_words(T.wiki_pages(spark, data_dir))
+    words = P.html_words(spread(T.wiki_pages(spark, data_dir)))
     return words.agg(F.count(F.lit(1)).cast("bigint").alias("n_tokens"),
                      F.approx_count_distinct("word", RSD).cast("double").alias("approx_words"),
                      F.approx_count_distinct(F.lower("word"), RSD).cast("double").alias("approx_words_lower"))

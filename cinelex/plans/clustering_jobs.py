@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cinelex.operators import clustering as C
 from cinelex.operators import pages as P
-from cinelex.session import path_exists, run_folder
+from cinelex.session import path_exists, run_folder, spread
 from cinelex.sources import sinks, tables as T
 from cinelex.sources.word_rows import scan_word_rows
 
@@ -24,11 +24,11 @@ SWEEP_SETTINGS = [(3, 3.0), (5, 3.0), (10, 3.0), (20, 3.0), (50, 3.0), (300, 3.0
 
 def vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page vocabulary, checkpointed once for the rounds that reuse it."""
-    return C.checkpointed_vocabulary(P.page_vocabulary(T.wiki_pages(spark, data_dir)))
+    return C.checkpointed_vocabulary(P.page_vocabulary(spread(T.wiki_pages(spark, data_dir))))
 
 
 def sample_centres(spark: SparkSession, data_dir: str, k: int = K, seed: int = SEED) -> DataFrame:
-    return C.sample_centres(P.page_vocabulary(T.wiki_pages(spark, data_dir)), k, seed)
+    return C.sample_centres(P.page_vocabulary(spread(T.wiki_pages(spark, data_dir))), k, seed)
 
 
 def _first_round(spark: SparkSession, data_dir: str, k: int = K, seed: int = SEED):
@@ -136,7 +136,7 @@ def similar_word_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     key's group holds at most one word per letter, so the equi-join emits
     only qualifying pairs.
     """
-    vocab = P.page_vocabulary(T.wiki_pages(spark, data_dir))
+    vocab = P.page_vocabulary(spread(T.wiki_pages(spark, data_dir)))
     keyed = vocab.select("word", "freq", F.posexplode(F.split("word", "", -1)).alias("pos", "ch"))
     keyed = keyed.select(
         "word", "freq", F.col("pos").cast("int").alias("pos"),

@@ -7,23 +7,28 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from cinelex.functions.distances import with_distances
 from cinelex.functions.text import change_letter as change_letter_expr
 from cinelex.operators import pages as P
-from cinelex.session import run_folder
+from cinelex.session import run_folder, spread
 from cinelex.sources import sinks, tables as T
 from cinelex.sources import word_rows as W
 
 SUBSTITUTION_LETTERS = ["a", "e", "i"]
 
 
+def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages table, spread over the cores for the per-page extraction."""
+    return spread(T.wiki_pages(spark, data_dir))
+
+
 def html_paragraphs(spark: SparkSession, data_dir: str, skip: int = 1) -> DataFrame:
-    return P.html_paragraphs(T.wiki_pages(spark, data_dir), skip)
+    return P.html_paragraphs(_pages(spark, data_dir), skip)
 
 
 def html_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.html_words(T.wiki_pages(spark, data_dir))
+    return P.html_words(_pages(spark, data_dir))
 
 
 def page_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.page_vocabulary(T.wiki_pages(spark, data_dir))
+    return P.page_vocabulary(_pages(spark, data_dir))
 
 
 def tokenize_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +44,7 @@ def paragraph_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def section_small_word_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.section_small_word_distribution(T.wiki_pages(spark, data_dir))
+    return P.section_small_word_distribution(_pages(spark, data_dir))
 
 
 def paragraph_small_word_ratios(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -94,7 +99,7 @@ def word_rows_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return T.word_pairs(spark, data_dir)
+    return spread(T.word_pairs(spark, data_dir))
 
 
 def hamming_equal(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -117,3 +117,18 @@ def ship_package(spark: SparkSession | None = None) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(root)))
     spark.sparkContext.addPyFile(target)
     _SHIPPED.add(app)
+
+
+def spread(df, per_core: int = 2):
+    """Give CPU-heavy row-wise work at least ``per_core`` tasks per core.
+
+    A table stored as a few large row groups is scanned by a few tasks, and
+    adaptive execution merges small shuffle outputs into one partition; for
+    work that is heavy per row (HTML extraction, the k-means kernel) that
+    leaves cores idle.  Inputs that already have enough partitions, as any
+    large table does, are returned unchanged, so no shuffle is added at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism * per_core
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
