@@ -160,12 +160,18 @@ def centre_shift(old: list[str], new: list[str], distance: str = "sliding") -> f
     return sum(word_kernel.pair_distance(o, n, distance) for o, n in zip(old, new)) / len(old)
 
 
-def updated_centres(assignment: DataFrame, old: list[str], rule: str = STRIDE) -> list[str]:
-    """New centre list: a cluster without members keeps its old centre."""
-    rows = CENTRE_RULES[rule](assignment).select("cluster_id", "centre").collect()
+def updated_centres(assignment: DataFrame, old: list[str], rule: str = STRIDE,
+                    sizes: dict | None = None) -> list[str]:
+    """New centre list: a cluster without members keeps its old centre.
+
+    ``sizes``, when given, receives the token count n of each non-empty cluster.
+    """
+    rows = CENTRE_RULES[rule](assignment).select("cluster_id", "n", "centre").collect()
     new = list(old)
     for r in rows:
         new[r["cluster_id"]] = r["centre"]
+        if sizes is not None:
+            sizes[r["cluster_id"]] = r["n"]
     return new
 
 
@@ -181,6 +187,7 @@ class KMeansRun:
     model: list[str]
     rounds: int
     shifts: list[float] = field(default_factory=list)
+    history: list[tuple[int, float, int, float]] = field(default_factory=list)
 
 
 def checkpointed_vocabulary(vocabulary: DataFrame) -> DataFrame:
@@ -199,17 +206,21 @@ def kmeans(vocabulary: DataFrame, k: int, epsilon: float, max_rounds: int = 40,
     centres = list(initial) if initial is not None else centres_list(sample_centres(vocabulary, k, seed))
     previous = None
     shifts: list[float] = []
+    history: list[tuple[int, float, int, float]] = []
     rounds = 0
     while True:
         rounds += 1
         current = assign(vocabulary, centres, distance).persist(StorageLevel.MEMORY_AND_DISK)
-        new = updated_centres(current, centres, rule)
+        sizes: dict = {}
+        new = updated_centres(current, centres, rule, sizes)
         if previous is not None:
             previous.unpersist()
         previous = current
         shifts.append(centre_shift(centres, new, distance))
+        total = sum(sizes.values())
+        history.append((rounds, shifts[-1], len(sizes), max(sizes.values()) / total if total else 0.0))
         if shifts[-1] <= epsilon or rounds >= max_rounds:
-            return KMeansRun(current, centres, new, rounds, shifts)
+            return KMeansRun(current, centres, new, rounds, shifts, history)
         centres = new
 
 

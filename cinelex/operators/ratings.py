@@ -219,28 +219,30 @@ QUALITY_REASONS = ["null_rating", "bad_rating", "unknown_film", "unknown_user",
 def rating_quality_report(viewers: DataFrame, films: DataFrame, film_ratings: DataFrame) -> DataFrame:
     """Rows the ratings jobs lose, by reason; every reason appears.
 
-    The rows are first collapsed to distinct rows with their copy counts (one
-    shuffle, combined map-side), so the key lookups against films and viewers
-    run on distinct rows and the repeat count falls out of the same step.
+    Only the repeat count needs every distinct row; unknown films and users
+    are counted from per-id row counts (combined map-side into one row per id)
+    joined with the id lists, and the rest is one global aggregate.  The parts
+    meet as scalar subqueries of that aggregate.
     """
-    distinct_rows = film_ratings.groupBy("user_id", "movie_id", "rating", "ts").agg(
-        F.count(F.lit(1)).alias("copies"))
-    film_ids = films.select("movie_id").distinct().withColumn("film_known", F.lit(True))
-    user_ids = viewers.select("user_id").distinct().withColumn("user_known", F.lit(True))
-    flagged = (distinct_rows.join(film_ids, "movie_id", "left")
-               .join(user_ids, "user_id", "left"))
-
-    def n_where(cond: Column) -> Column:
-        return F.coalesce(F.sum(F.when(cond, F.col("copies"))), F.lit(0)).cast("bigint")
-
-    counts = flagged.agg(
-        n_where(F.col("rating").isNull()).alias("null_rating"),
-        n_where(F.col("rating").isNotNull() & ~F.col("rating").between(1, 5)).alias("bad_rating"),
-        n_where(F.col("film_known").isNull()).alias("unknown_film"),
-        n_where(F.col("user_known").isNull()).alias("unknown_user"),
-        n_where(F.col("ts").isNull()).alias("null_ts"),
-        F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).cast("bigint").alias("repeated"),
-        F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint").alias("total"))
+    def zero_if_null(col: Column) -> Column:
+        return F.coalesce(col, F.lit(0)).cast("bigint")
+
+    def unknown(key: str, known: DataFrame) -> Column:
+        per_id = film_ratings.groupBy(key).agg(F.count(F.lit(1)).alias("c"))
+        lost = per_id.join(known.select(key).distinct(), key, "left_anti")
+        return lost.agg(zero_if_null(F.sum("c"))).scalar()
+
+    repeats = (film_ratings.groupBy("user_id", "movie_id", "rating", "ts")
+               .agg(F.count(F.lit(1)).alias("c"))
+               .agg(zero_if_null(F.sum(F.col("c") - 1))).scalar())
+    counts = film_ratings.agg(
+        zero_if_null(F.count(F.when(F.col("rating").isNull(), 1))).alias("null_rating"),
+        zero_if_null(F.count(F.when(~F.col("rating").between(1, 5), 1))).alias("bad_rating"),
+        zero_if_null(F.count(F.when(F.col("ts").isNull(), 1))).alias("null_ts"),
+        F.count(F.lit(1)).cast("bigint").alias("total"))
+    counts = counts.select("*", unknown("movie_id", films).alias("unknown_film"),
+                           unknown("user_id", viewers).alias("unknown_user"),
+                           repeats.alias("repeated"))
     pairs = ", ".join(f"'{r}', {r}" for r in QUALITY_REASONS)
     return counts.selectExpr(f"stack({len(QUALITY_REASONS)}, {pairs}) as (reason, n_rows)")
 
@@ -255,3 +257,27 @@ def rating_distribution_by_age(matched: DataFrame) -> DataFrame:
         "age", (F.col("i") + 1).cast("int").alias("rating"),
         F.col("n").cast("bigint").alias("n_ratings"),
         (F.col("n") / F.col("total")).alias("share"))
+
+
+def utc_year(ts: Column) -> Column:
+    """Calendar year (UTC) of epoch seconds, independent of the session time zone."""
+    return F.year(F.date_from_unix_date(F.floor(ts / 86400).cast("int")))
+
+
+def rating_activity_by_year(film_ratings: DataFrame) -> DataFrame:
+    """Valid ratings, raters, films and mean rating per UTC calendar year (NULL year: no time)."""
+    rated = valid_ratings(film_ratings).select(
+        utc_year(F.col("ts")).alias("year"), "user_id", "movie_id", "rating")
+    per_user = rated.groupBy("year", "user_id").agg(
+        F.count(F.lit(1)).alias("c"), F.sum("rating").alias("s"))
+    per_film = rated.groupBy("year", "movie_id").agg(F.count(F.lit(1)).alias("c"))
+    users = per_user.groupBy("year").agg(
+        F.sum("c").cast("bigint").alias("n_ratings"),
+        F.count(F.lit(1)).cast("bigint").alias("n_users"),
+        (F.sum("s") / F.sum("c")).alias("avg_rating"))
+    films = per_film.groupBy(F.col("year").alias("f_year")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_films"))
+    # Both sides hold the same years, the NULL year (no time) included.
+    joined = users.join(films, users["year"].eqNullSafe(films["f_year"]), "inner")
+    return joined.select(F.col("year").cast("int").alias("year"), "n_ratings", "n_users", "n_films",
+                         "avg_rating")

@@ -149,3 +149,9 @@ def similar_word_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
             a.word_a < b.word_b]
     return a.join(b, cond).select(F.col("word_a"), F.col("word_b"), F.col("freq_a"),
                                   F.col("freq_b"), F.col("pos_a").alias("pos"))
+
+
+def kmeans_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per round of the default run: shift, non-empty clusters, largest cluster's token share."""
+    run = _kmeans(spark, data_dir)
+    return spark.createDataFrame(run.history, "round int, shift double, non_empty int, largest_share double")

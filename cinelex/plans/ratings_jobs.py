@@ -174,3 +174,8 @@ def ratings_text_export(spark: SparkSession, data_dir: str, out_dir: str | None
     out_dir = out_dir or run_folder(spark, "ratings_text_export")
     sinks.write_text_lines(top_list_lines(top_movies_by_age(spark, data_dir), "age"), "line", out_dir)
     return sinks.read_text_lines(spark, out_dir)
+
+
+def rating_activity_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings, raters, films and mean rating per UTC calendar year."""
+    return R.rating_activity_by_year(T.film_ratings(spark, data_dir))

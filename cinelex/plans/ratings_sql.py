@@ -196,3 +196,10 @@ JOIN t ON t.age = ages.age
 TOP_TITLES_BY_AGE_AS_TEXT = """
 SELECT concat_ws(chr(9), age::VARCHAR, rank::VARCHAR, title, printf('%.4f', round(avg_rating, 4))) AS line
 FROM (""" + TOP_TITLES_BY_AGE + ")"
+
+RATING_ACTIVITY_BY_YEAR = """
+SELECT year(to_timestamp(ts) AT TIME ZONE 'UTC')::INTEGER AS year, count(*)::BIGINT AS n_ratings,
+       count(DISTINCT user_id)::BIGINT AS n_users, count(DISTINCT movie_id)::BIGINT AS n_films,
+       avg(rating) AS avg_rating
+FROM film_ratings WHERE rating BETWEEN 1 AND 5 GROUP BY 1
+"""
