@@ -71,8 +71,10 @@ def occupation_genre_grid(spark: SparkSession, favourites: DataFrame,
     The requested cells are a parameter table; they meet the counts through
     equi-joins on small aggregates.
     """
+    # The contingency table is tiny (occupations × genres) but feeds four
+    # branches; checkpointing it runs the favourites pipeline once.
     cells = (population(favourites).groupBy("occupation", "genre")
-             .agg(F.count(F.lit(1)).cast("bigint").alias("c")))
+             .agg(F.count(F.lit(1)).cast("bigint").alias("c"))).checkpoint(eager=True)
     occ_margin = cells.groupBy("occupation").agg(F.sum("c").alias("a"))
     genre_margin = cells.groupBy("genre").agg(F.sum("c").alias("b"))
     n_all = cells.agg(F.coalesce(F.sum("c"), F.lit(0))).scalar()
