@@ -203,3 +203,20 @@ SELECT year(to_timestamp(ts) AT TIME ZONE 'UTC')::INTEGER AS year, count(*)::BIG
        avg(rating) AS avg_rating
 FROM film_ratings WHERE rating BETWEEN 1 AND 5 GROUP BY 1
 """
+
+USER_PROFILES = _MATCHED + """
+SELECT user_id, gender, age, occupation,
+       list(struct_pack(title := title, rating := rating, genres := genres)
+            ORDER BY title, rating, genres NULLS FIRST) AS ratings,
+       count(*)::BIGINT AS n_ratings
+FROM m GROUP BY user_id, gender, age, occupation
+"""
+
+RATED_TITLES_BY_USER = """
+SELECT r.user_id,
+       list(struct_pack(title := f.title, rating := r.rating, genres := f.genres)
+            ORDER BY f.title, r.rating, f.genres NULLS FIRST) AS ratings,
+       count(*)::BIGINT AS n_ratings
+FROM film_ratings r JOIN films f ON f.movie_id = r.movie_id
+WHERE r.rating BETWEEN 1 AND 5 GROUP BY r.user_id
+"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from cinelex.operators import clustering as C
 from cinelex.operators import pages as P
@@ -81,3 +82,38 @@ def test_per_letter_centres(spark):
     a = _vocab(spark, VOCAB).selectExpr("word", "freq", "0 AS cluster_id")
     # Weighted letters: position 0 c×4, b, d×3, l; position 1 a×5, o×4, i; position 2 t×4, r, g×4.
     assert C.per_letter_centres(a).first().centre == "cag"
+
+
+def test_similar_word_pairs_match_all_pairs(spark, sf0001):
+    from cinelex.plans import clustering_jobs
+    vocab = {r.word: r.freq for r in P.page_vocabulary(
+        spark.read.parquet(f"{sf0001}/wiki_pages.parquet")).collect()}
+    by_len = {}
+    for w in vocab:
+        by_len.setdefault(len(w), []).append(w)
+    want = set()
+    for words in by_len.values():
+        for i, a in enumerate(words):
+            for b in words[i + 1:]:
+                diff = [j for j, (x, y) in enumerate(zip(a, b)) if x != y]
+                if len(diff) == 1:
+                    lo, hi = sorted((a, b), key=lambda s: s.encode("utf-8"))
+                    want.add((lo, hi, vocab[lo], vocab[hi], diff[0]))
+    got = {tuple(r) for r in clustering_jobs.similar_word_pairs(spark, sf0001).collect()}
+    assert got == want
+
+
+def test_sweep_resumes_with_unwritten_settings(spark, sf0001, scratch):
+    from cinelex.plans import clustering_jobs
+    out = f"{scratch}/sweep"
+    first = clustering_jobs.kmeans_sweep(spark, sf0001, out, [(2, 3.0)])
+    marker = spark.read.parquet(f"{out}/k=2").inputFiles()
+    # A later run with more settings keeps the finished folder and adds the rest.
+    both = clustering_jobs.kmeans_sweep(spark, sf0001, out, [(2, 3.0), (3, 3.0)])
+    assert spark.read.parquet(f"{out}/k=2").inputFiles() == marker
+    counts = {r.k: (r.n, r.tokens) for r in both.groupBy("k").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("freq").alias("tokens")).collect()}
+    vocab = P.page_vocabulary(spark.read.parquet(f"{sf0001}/wiki_pages.parquet"))
+    n_words, n_tokens = vocab.count(), vocab.agg(F.sum("freq")).first()[0]
+    assert counts == {2: (n_words, n_tokens), 3: (n_words, n_tokens)}
+    assert first.count() == n_words
