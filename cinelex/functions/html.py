@@ -48,10 +48,12 @@ def decode_references(text: Column) -> Column:
     """Decode named, decimal and hex character references (``&amp;``, ``&#160;``).
 
     Spark has no built-in decoder, so this one step runs the standard-library
-    decoder over Arrow batches; strings without ``&`` pass straight through.
+    decoder over Arrow batches.  Only strings holding ``&`` are sent to Python;
+    the others cross as NULL and keep their JVM-side value.  ``text`` should be
+    a column reference: it is read twice.
     """
     ship_package()
-    return _decode_batch(text)
+    return F.coalesce(_decode_batch(F.when(F.instr(text, "&") > 0, text)), text)
 
 
 def visible_html(html: Column) -> Column:
@@ -64,17 +66,16 @@ def paragraph_chunks(clean_html: Column) -> Column:
     return F.split(clean_html, P_OPEN, -1)
 
 
-def paragraph_text(chunk: Column) -> Column:
-    """Text of a paragraph from the piece following its start tag."""
-    body = F.regexp_replace(chunk, P_REST, "")
-    return decode_references(F.regexp_replace(body, ANY_TAG, ""))
+def paragraph_markup_text(chunk: Column) -> Column:
+    """Text of a paragraph from the piece following its start tag, references not yet decoded."""
+    return F.regexp_replace(F.regexp_replace(chunk, P_REST, ""), ANY_TAG, "")
 
 
-def page_text(html: Column) -> Column:
-    """All text of a page: block tags become spaces, other tags vanish."""
+def page_markup_text(html: Column) -> Column:
+    """All text of a page (block tags become spaces, other tags vanish), references not yet decoded."""
     no_hidden = F.regexp_replace(visible_html(html), DOCTYPE, "")
     spaced = F.regexp_replace(no_hidden, BLOCK_TAG, " ")
-    return decode_references(F.regexp_replace(spaced, ANY_TAG, ""))
+    return F.regexp_replace(spaced, ANY_TAG, "")
 
 
 def h2_headings(clean_html: Column) -> Column:

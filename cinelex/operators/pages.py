@@ -16,17 +16,20 @@ from cinelex.functions.text import SMALL_WORDS, count_small, letter_words
 def html_paragraphs(pages: DataFrame, skip: int = 1) -> DataFrame:
     """Paragraph texts of every page in document order; numbers below ``skip`` dropped."""
     chunks = H.paragraph_chunks(H.visible_html(F.col("html")))
-    return (pages.where(F.col("html").isNotNull())
-            .select("page_id", F.posexplode(chunks).alias("idx", "chunk"))
-            .where(F.col("idx") >= 1 + skip)
-            .select("page_id", (F.col("idx") - 1).cast("int").alias("para_no"),
-                    H.paragraph_text(F.col("chunk")).alias("text")))
+    raw = (pages.where(F.col("html").isNotNull())
+           .select("page_id", F.posexplode(chunks).alias("idx", "chunk"))
+           .where(F.col("idx") >= 1 + skip)
+           .select("page_id", (F.col("idx") - 1).cast("int").alias("para_no"),
+                   H.paragraph_markup_text(F.col("chunk")).alias("raw")))
+    return raw.select("page_id", "para_no", H.decode_references(F.col("raw")).alias("text"))
 
 
 def html_words(pages: DataFrame) -> DataFrame:
     """All text of each page as letter-only words (case kept) with positions."""
-    return (pages.where(F.col("html").isNotNull())
-            .select("page_id", F.posexplode(letter_words(H.page_text(F.col("html")))).alias("pos", "word"))
+    raw = (pages.where(F.col("html").isNotNull())
+           .select("page_id", H.page_markup_text(F.col("html")).alias("raw")))
+    text = raw.select("page_id", H.decode_references(F.col("raw")).alias("text"))
+    return (text.select("page_id", F.posexplode(letter_words(F.col("text"))).alias("pos", "word"))
             .select("page_id", F.col("pos").cast("int").alias("pos"), "word"))
 
 
@@ -115,7 +118,8 @@ def section_small_word_distribution(pages: DataFrame, skip: int = 1) -> DataFram
              .where(F.col("idx") >= 1 + skip)
              .select("page_id",
                      F.element_at("before", F.col("idx").cast("int")).alias("section_no"),
-                     "headings", H.paragraph_text(F.col("chunk")).alias("text")))
+                     "headings", H.paragraph_markup_text(F.col("chunk")).alias("raw"))
+             .select("page_id", "section_no", "headings", H.decode_references(F.col("raw")).alias("text")))
     paras = paras.select(
         "page_id", F.col("section_no").cast("int").alias("section_no"),
         F.when(F.col("section_no") > 0, F.try_element_at("headings", F.col("section_no").cast("int"))).alias("heading_raw"),
@@ -124,10 +128,12 @@ def section_small_word_distribution(pages: DataFrame, skip: int = 1) -> DataFram
         F.sum(F.size(F.filter("tokens", _equals(s)))).alias(s) for s in SMALL_WORDS])
     total = sum((F.col(s) for s in SMALL_WORDS[1:]), F.col(SMALL_WORDS[0]))
     stacked = ", ".join(f"'{s}', `{s}`" for s in SMALL_WORDS)
-    heading = F.regexp_replace(H.decode_references(F.regexp_replace("heading_raw", H.ANY_TAG, "")),
-                               r"(?U)^\s+|\s+\z", "")
-    return (counts.withColumn("total", total)
-            .select("page_id", "section_no", heading.alias("heading"), "total",
+    headed = (counts.withColumn("total", total)
+              .withColumn("heading_raw", F.regexp_replace("heading_raw", H.ANY_TAG, ""))
+              .withColumn("heading", F.regexp_replace(H.decode_references(F.col("heading_raw")),
+                                                      r"(?U)^\s+|\s+\z", "")))
+    return (headed
+            .select("page_id", "section_no", "heading", "total",
                     F.expr(f"stack({len(SMALL_WORDS)}, {stacked}) as (word, n)"))
             .select("page_id", "section_no", "heading", "word", F.col("n").cast("bigint").alias("n"),
                     F.try_divide(F.col("n").cast("double"), F.col("total").cast("double")).alias("share")))

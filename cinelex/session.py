@@ -42,6 +42,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage; "
+                               "jobs write checkpoints and results under it")
         root = tempfile.mkdtemp(prefix="cinelex-ckpt-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
