@@ -24,8 +24,19 @@ def test_distinct_raters_within_error(spark, sf001):
 
 
 def test_quartiles_by_age(spark, sf001):
-    for r in approx_jobs.approx_median_rating_by_age(spark, sf001).collect():
-        assert 1 <= r.q1 <= r.median <= r.q3 <= 5
+    matched = R.matched_ratings(T.viewers(spark, sf001), T.films(spark, sf001), T.film_ratings(spark, sf001))
+    by_age = collections.defaultdict(list)
+    for r in matched.select("age", "rating").collect():
+        by_age[r.age].append(r.rating)
+    got = approx_jobs.approx_median_rating_by_age(spark, sf001).collect()
+    assert {r.age for r in got} == set(by_age)
+    for r in got:
+        values = sorted(by_age[r.age])
+        n = len(values)
+        assert r.n_ratings == n and 1 <= r.q1 <= r.median <= r.q3 <= 5
+        for p, q in ((0.25, r.q1), (0.5, r.median), (0.75, r.q3)):
+            lo, hi = max(0, int(p * n - 0.01 * n)), min(n - 1, int(p * n + 0.01 * n))
+            assert q in values[lo:hi + 1]
 
 
 def test_vocabulary_size_within_five_percent(spark, sf001):
