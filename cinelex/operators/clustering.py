@@ -127,7 +127,7 @@ def per_letter_centres(assignment: DataFrame) -> DataFrame:
 
     The centre's length is the freq-weighted most common member length (ties
     to the shorter); its j-th letter is the freq-weighted most common j-th
-    letter among members that long enough (ties to the lowest code point).
+    letter among members long enough to have it (ties to the lowest code point).
     Returns ``(cluster_id, n, centre)``.
     """
     a = assignment.select("cluster_id", "word", "freq")

@@ -117,3 +117,29 @@ def test_sweep_resumes_with_unwritten_settings(spark, sf0001, scratch):
     n_words, n_tokens = vocab.count(), vocab.agg(F.sum("freq")).first()[0]
     assert counts == {2: (n_words, n_tokens), 3: (n_words, n_tokens)}
     assert first.count() == n_words
+
+
+def _per_letter(members):
+    from collections import Counter
+    lengths = Counter()
+    for w, f in members:
+        lengths[len(w)] += f
+    size = min(lengths, key=lambda n: (-lengths[n], n))
+    out = []
+    for j in range(size):
+        letters = Counter()
+        for w, f in members:
+            if len(w) > j:
+                letters[w[j]] += f
+        out.append(min(letters, key=lambda c: (-letters[c], c)))
+    return "".join(out)
+
+
+def test_per_letter_rule_matches_loops(spark, sf0001):
+    vocab = P.page_vocabulary(spark.read.parquet(f"{sf0001}/wiki_pages.parquet"))
+    a = vocab.selectExpr("word", "freq", "CASE WHEN pmod(xxhash64(word), 10) < 7 THEN 0 "
+                                         "ELSE cast(pmod(xxhash64(word), 5) AS INT) END AS cluster_id")
+    rows = a.collect()
+    want = {cid: _per_letter([(r.word, r.freq) for r in rows if r.cluster_id == cid])
+            for cid in {r.cluster_id for r in rows}}
+    assert {r.cluster_id: r.centre for r in C.per_letter_centres(a).collect()} == want
