@@ -66,6 +66,8 @@ def centres_list(centres: DataFrame) -> list[str]:
 def assign(vocabulary: DataFrame, centres: list[str], distance: str = "sliding") -> DataFrame:
     """Nearest centre of every word (ties to the lowest id) with the distance."""
     fixed = list(centres)
+    if not fixed:
+        return vocabulary.sparkSession.createDataFrame([], ASSIGNMENT_SCHEMA)
     ship_package(vocabulary.sparkSession)
 
     def kernel(batches):

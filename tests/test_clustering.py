@@ -143,3 +143,17 @@ def test_per_letter_rule_matches_loops(spark, sf0001):
     want = {cid: _per_letter([(r.word, r.freq) for r in rows if r.cluster_id == cid])
             for cid in {r.cluster_id for r in rows}}
     assert {r.cluster_id: r.centre for r in C.per_letter_centres(a).collect()} == want
+
+
+def test_empty_vocabulary_gives_no_rows(spark):
+    vocab = _vocab(spark, [])
+    run = C.kmeans(vocab, 3, 3.0)
+    assert run.assignment.count() == 0 and run.entering == [] and run.rounds == 1
+
+
+def test_fewer_words_than_k(spark):
+    vocab = _vocab(spark, VOCAB)
+    run = C.kmeans(vocab, 50, 3.0)
+    rows = run.assignment.collect()
+    assert len(rows) == len(VOCAB) and len(run.entering) == len(VOCAB)
+    assert all(r.distance == 0.0 for r in rows)
