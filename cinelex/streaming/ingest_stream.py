@@ -8,7 +8,7 @@ from cinelex.plans.ingest_jobs import write_ingest
 from cinelex.session import run_folder
 from cinelex.sources import dat_files as D
 from cinelex.sources import tables as T
-from cinelex.streaming.sources import run_to_end, table_stream
+from cinelex.streaming.sources import read_or_empty, run_to_end, table_stream
 
 LINES_SCHEMA = "line_id bigint, file_name string, line string"
 
@@ -28,5 +28,6 @@ def stream_ingest_dat_lines(spark: SparkSession, data_dir: str, out_dir: str | N
              .option("checkpointLocation", f"{out_dir}/_checkpoint")
              .trigger(availableNow=True).start())
     run_to_end(query)
-    return (spark.read.schema("line_id bigint, file_name string, valid boolean, batch long")
-            .parquet(f"{out_dir}/verdicts").select("line_id", "file_name", "valid"))
+    return (read_or_empty(spark, f"{out_dir}/verdicts",
+                          "line_id bigint, file_name string, valid boolean, batch long")
+            .select("line_id", "file_name", "valid"))

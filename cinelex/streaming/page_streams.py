@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from cinelex.operators import pages as P
 from cinelex.session import run_folder
 from cinelex.sources import tables as T
-from cinelex.streaming.sources import run_to_end, table_stream
+from cinelex.streaming.sources import read_or_empty, run_to_end, table_stream
 
 PAGES_SCHEMA = "page_id bigint, url string, fetched_at timestamp, html string"
 
@@ -30,7 +30,8 @@ def stream_paragraph_ratios(spark: SparkSession, data_dir: str, out_dir: str | N
              .option("checkpointLocation", f"{out_dir}/_checkpoint")
              .trigger(availableNow=True).start())
     run_to_end(query)
-    return spark.read.parquet(f"{out_dir}/ratios")
+    return read_or_empty(spark, f"{out_dir}/ratios",
+                         "page_id bigint, para_no int, n_words int, n_small int, ratio double")
 
 
 def stream_page_vocabulary(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -51,5 +52,5 @@ def stream_page_vocabulary(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def vocabulary_so_far(spark: SparkSession, out_dir: str) -> DataFrame:
-    counts = spark.read.schema("word string, freq bigint, batch long").parquet(f"{out_dir}/counts")
+    counts = read_or_empty(spark, f"{out_dir}/counts", "word string, freq bigint, batch long")
     return counts.groupBy("word").agg(F.sum("freq").cast("bigint").alias("freq"))

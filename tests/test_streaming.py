@@ -99,3 +99,16 @@ def test_stream_ingest_equals_batch_ingest(spark, odd_dir, scratch):
     want = ingest_jobs.ingest_dat_files(spark, odd_dir, os.path.join(scratch, "batch"))
     assert normalise(got.collect()) == normalise(want.collect())
     assert spark.read.parquet(f"{out}/users").count() == spark.read.parquet(f"{scratch}/batch/users").count()
+
+
+def test_streams_before_any_file_lands(spark, odd_dir, scratch):
+    land = os.path.join(scratch, "land")
+    for name in ("viewers", "films"):
+        _copy(spark, odd_dir, land, name)
+    os.makedirs(os.path.join(land, "other"))
+    views = ratings_streams.stream_employed_adult_views(spark, land, os.path.join(scratch, "v")).first()
+    assert (views.views, views.users) == (0, 0)
+    assert ratings_streams.stream_top_movies_by_age(spark, land, os.path.join(scratch, "t")).count() == 0
+    assert page_streams.stream_page_vocabulary(spark, land, os.path.join(scratch, "w")).count() == 0
+    assert page_streams.stream_paragraph_ratios(spark, land, os.path.join(scratch, "r")).count() == 0
+    assert ingest_stream.stream_ingest_dat_lines(spark, land, os.path.join(scratch, "i")).count() == 0
