@@ -157,3 +157,23 @@ def test_fewer_words_than_k(spark):
     rows = run.assignment.collect()
     assert len(rows) == len(VOCAB) and len(run.entering) == len(VOCAB)
     assert all(r.distance == 0.0 for r in rows)
+
+
+def test_summary_and_lines_match_assignment(spark, sf0001):
+    vocab = C.checkpointed_vocabulary(P.page_vocabulary(spark.read.parquet(f"{sf0001}/wiki_pages.parquet")))
+    run = C.kmeans(vocab, 10, 3.0, max_rounds=2)
+    rows = run.assignment.collect()
+    total = sum(r.freq for r in rows)
+    members = {}
+    for r in rows:
+        members.setdefault(r.cluster_id, []).append(r)
+    summary = {r.cluster_id: r for r in C.cluster_summary(run.assignment).collect()}
+    lines = {r.cluster_id: r.line for r in C.cluster_lines(run.assignment).collect()}
+    assert set(summary) == set(lines) == set(members)
+    for cid, ms in members.items():
+        s = summary[cid]
+        assert (s.centre, s.n_words, s.n_tokens) == (run.entering[cid], len(ms), sum(m.freq for m in ms))
+        assert s.share == pytest.approx(sum(m.freq for m in ms) / total)
+        assert s.longest_word == min((m.word for m in ms), key=lambda w: (-len(w), w.encode("utf-8")))
+        words = sorted((m.word for m in ms), key=lambda w: w.encode("utf-8"))
+        assert lines[cid] == run.entering[cid] + "\t" + " ".join(words)

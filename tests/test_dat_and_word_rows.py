@@ -107,3 +107,14 @@ def test_substitute_and_save_gives_three_letters(spark, sf0001, scratch):
     n_rows = spark.read.parquet(f"{sf0001}/word_lines.parquet").count()
     assert out.count() == 3 * n_rows
     assert spark.read.parquet(f"{scratch}/saved").count() == n_rows
+
+
+def test_word_rows_and_vocabulary_match_python(spark, odd_dir):
+    import collections
+    import re
+    lines = {r.line_id: r.line for r in spark.read.parquet(f"{odd_dir}/word_lines.parquet").collect()}
+    want = {i: re.sub(r";+\Z", "", ln).split(";") for i, ln in lines.items()}
+    got = {r.line_id: (r.words, r.n_words) for r in text_jobs.scan_word_rows(spark, odd_dir).collect()}
+    assert got == {i: (w, len(w)) for i, w in want.items()}
+    counts = collections.Counter(w for ws in want.values() for w in ws if w)
+    assert {r.word: r.freq for r in text_jobs.word_rows_vocabulary(spark, odd_dir).collect()} == dict(counts)
