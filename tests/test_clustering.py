@@ -56,7 +56,7 @@ def test_sample_centres_follow_md5_order(spark, sf0001):
     assert got == brute.sample(words, 10, 1)
 
 
-@pytest.mark.parametrize("kind", ["sliding", "legacy"])
+@pytest.mark.parametrize("kind", ["sliding", "legacy", "best"])
 def test_kmeans_matches_brute_force(spark, sf0001, kind):
     vocab_df = C.checkpointed_vocabulary(P.page_vocabulary(spark.read.parquet(f"{sf0001}/wiki_pages.parquet")))
     vocab = {r.word: r.freq for r in vocab_df.collect()}
