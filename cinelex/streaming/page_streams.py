@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from cinelex.operators import pages as P
 from cinelex.session import run_folder
 from cinelex.sources import tables as T
+from cinelex.streaming.partials import PartialSums
 from cinelex.streaming.sources import read_or_empty, run_to_end, table_stream
 
 PAGES_SCHEMA = "page_id bigint, url string, fetched_at timestamp, html string"
@@ -34,15 +35,21 @@ def stream_paragraph_ratios(spark: SparkSession, data_dir: str, out_dir: str | N
                          "page_id bigint, para_no int, n_words int, n_small int, ratio double")
 
 
+def _word_counts(spark: SparkSession, out_dir: str, snapshot_every: int = 20) -> PartialSums:
+    return PartialSums(spark, f"{out_dir}/counts", "word string, freq bigint", ["word"], ["freq"],
+                       snapshot_every)
+
+
 def stream_page_vocabulary(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                           files_per_trigger: int = 1) -> DataFrame:
-    """Running word frequencies: per-batch counts, summed when read."""
+                           files_per_trigger: int = 1, snapshot_every: int = 20) -> DataFrame:
+    """Running word frequencies from per-batch counts and periodic snapshots."""
     out_dir = out_dir or run_folder(spark, "stream_page_vocabulary")
     pages = table_stream(spark, data_dir, T.WIKI_PAGES, PAGES_SCHEMA, files_per_trigger)
     words = P.html_words(pages).select("word")
+    counts = _word_counts(spark, out_dir, snapshot_every)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        P.word_frequencies(batch).write.mode("overwrite").parquet(f"{out_dir}/counts/batch={batch_id}")
+        counts.write_batch(P.word_frequencies(batch), batch_id)
 
     query = (words.writeStream.foreachBatch(write_batch)
              .option("checkpointLocation", f"{out_dir}/_checkpoint")
@@ -52,5 +59,5 @@ def stream_page_vocabulary(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def vocabulary_so_far(spark: SparkSession, out_dir: str) -> DataFrame:
-    counts = read_or_empty(spark, f"{out_dir}/counts", "word string, freq bigint, batch long")
-    return counts.groupBy("word").agg(F.sum("freq").cast("bigint").alias("freq"))
+    """The running vocabulary: the latest snapshot plus the batches after it."""
+    return _word_counts(spark, out_dir).current().select("word", F.col("freq").cast("bigint").alias("freq"))

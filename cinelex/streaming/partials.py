@@ -1,0 +1,64 @@
+"""Per-micro-batch partial aggregates with periodic snapshots.
+
+Each micro-batch writes its own partial aggregate to ``batch=<id>`` (a
+replayed batch rewrites the same folder, so the sum stays exact).  Every
+``snapshot_every`` batches the partials so far are folded into a snapshot:
+the latest earlier snapshot plus the batches after it, summed.  A marker
+file written after the snapshot's data makes it visible.  Readers sum the
+latest visible snapshot and only the batches after it, so the cost of
+reading the running result does not grow with the age of the stream.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, functions as F
+
+from cinelex.session import _fs, write_small_text
+
+
+class PartialSums:
+    def __init__(self, spark: SparkSession, root: str, schema: str, keys: list[str],
+                 values: list[str], snapshot_every: int = 20):
+        self.spark, self.root = spark, root.rstrip("/")
+        self.schema, self.keys, self.values = schema, keys, values
+        self.snapshot_every = snapshot_every
+
+    def _ids(self, folder: str, prefix: str, need: str) -> list[int]:
+        fs, path = _fs(self.spark, f"{self.root}/{folder}")
+        if not fs.exists(path):
+            return []
+        found = []
+        for status in fs.listStatus(path):
+            name = status.getPath().getName()
+            if name.startswith(prefix) and status.isDirectory():
+                marker = _fs(self.spark, f"{status.getPath().toString()}/{need}")
+                if marker[0].exists(marker[1]):
+                    found.append(int(name[len(prefix):]))
+        return sorted(found)
+
+    def _sum(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        parts = self.spark.read.schema(self.schema).parquet(*paths)
+        return parts.groupBy(*self.keys).agg(*[F.sum(v).alias(v) for v in self.values])
+
+    def _plan(self, upto: int | None) -> list[str]:
+        snaps = [s for s in self._ids("snapshots", "upto=", "_VISIBLE") if upto is None or s < upto]
+        base = snaps[-1] if snaps else -1
+        paths = [f"{self.root}/snapshots/upto={base}"] if snaps else []
+        paths += [f"{self.root}/batches/batch={b}" for b in self._ids("batches", "batch=", "_SUCCESS")
+                  if b > base and (upto is None or b <= upto)]
+        return paths
+
+    def write_batch(self, partial: DataFrame, batch_id: int) -> None:
+        """Store one micro-batch's partial sums; fold a snapshot when one is due."""
+        partial.select(*self.keys, *self.values).write.mode("overwrite").parquet(
+            f"{self.root}/batches/batch={batch_id}")
+        if batch_id > 0 and batch_id % self.snapshot_every == 0:
+            target = f"{self.root}/snapshots/upto={batch_id}"
+            self._sum(self._plan(batch_id)).write.mode("overwrite").parquet(target)
+            write_small_text(self.spark, f"{target}/_VISIBLE", "")
+
+    def current(self) -> DataFrame:
+        """The running sums: the latest snapshot plus the batches after it."""
+        return self._sum(self._plan(None))

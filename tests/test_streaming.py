@@ -112,3 +112,25 @@ def test_streams_before_any_file_lands(spark, odd_dir, scratch):
     assert page_streams.stream_page_vocabulary(spark, land, os.path.join(scratch, "w")).count() == 0
     assert page_streams.stream_paragraph_ratios(spark, land, os.path.join(scratch, "r")).count() == 0
     assert ingest_stream.stream_ingest_dat_lines(spark, land, os.path.join(scratch, "i")).count() == 0
+
+
+def test_snapshots_keep_running_sums_exact(spark, odd_dir, scratch):
+    land = os.path.join(scratch, "land")
+    pages = spark.read.parquet(f"{odd_dir}/wiki_pages.parquet")
+    for i in range(3):
+        pages.where(f"pmod(page_id, 4) = {i}").coalesce(1).write.mode("append").parquet(
+            f"{land}/wiki_pages.parquet")
+    out = os.path.join(scratch, "vocab")
+    page_streams.stream_page_vocabulary(spark, land, out, snapshot_every=2)
+    assert os.path.exists(os.path.join(out, "counts", "snapshots", "upto=2", "_VISIBLE"))
+    pages.where("pmod(page_id, 4) = 3").coalesce(1).write.mode("append").parquet(f"{land}/wiki_pages.parquet")
+    vocab = page_streams.stream_page_vocabulary(spark, land, out, snapshot_every=2)
+    assert normalise(vocab.collect()) == normalise(text_jobs.page_vocabulary(spark, odd_dir).collect())
+
+    land_r = os.path.join(scratch, "land_r")
+    for name in ("viewers", "films"):
+        _copy(spark, odd_dir, land_r, name)
+    _landing(spark, odd_dir, land_r, "film_ratings", 3)
+    views = ratings_streams.stream_employed_adult_views(spark, land_r, os.path.join(scratch, "v"),
+                                                        snapshot_every=1)
+    assert normalise(views.collect()) == normalise(ratings_jobs.employed_adult_views(spark, odd_dir).collect())
