@@ -112,3 +112,22 @@ def test_sections_match_parser(spark, data_root, folder):
         g = got[key]
         assert g[0] == head and g[1] == n
         assert (g[2] is None and share is None) or g[2] == pytest.approx(share)
+
+
+# Made-up strings with awkward character references.
+REFERENCE_CASES = [
+    "plain", "a &amp; b", "&AMP; caps", "&lang;x&rang;", "&#65;&#x41;&#X41;", "&#0;", "&#128; euro",
+    "&#xD800;", "&copy2019", "&amp", "a & b", "&#00000065;", "&notit;", "&#1114111;", "&#xFFFE;",
+    "&#9;&#10;&#13;", "&&amp;", "&amp;amp;", "&eacute;t&eacute; &middot; &ndash; &nbsp;&#160;",
+    "&zzzz;", "&#x1F600;", "&#55296;", "& ;", "&;", "&#;", "&#x;", None, "",
+]
+
+
+def test_reference_decoding_matches_standard_decoder(spark):
+    import html as std
+    from pyspark.sql import functions as F
+    from cinelex.functions.html import decode_references
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(REFERENCE_CASES)], "i int, t string")
+    got = {r.i: r.d for r in df.select("i", decode_references(F.col("t")).alias("d")).collect()}
+    for i, t in enumerate(REFERENCE_CASES):
+        assert got[i] == (None if t is None else std.unescape(t)), t
