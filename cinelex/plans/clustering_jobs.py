@@ -111,6 +111,7 @@ def kmeans_sweep(spark: SparkSession, data_dir: str, out_dir: str | None = None,
         result = run.assignment.select(F.lit(float(epsilon)).alias("epsilon"), "cluster_id",
                                        "centre", "word", "freq")
         sinks.write_table(result, target)
+        run.assignment.unpersist()
     done = spark.read.option("basePath", out_dir).parquet(*[f"{out_dir}/k={k}" for k, _ in settings])
     return done.select(F.col("k").cast("int").alias("k"), "epsilon", "cluster_id", "centre", "word", "freq")
 
@@ -119,6 +120,7 @@ def assign_words_to_centres(spark: SparkSession, data_dir: str, out_dir: str | N
     """Train clusters on the page vocabulary, save the model, score the word rows' words."""
     out_dir = out_dir or run_folder(spark, "word_cluster_model")
     run = _kmeans(spark, data_dir)
+    run.assignment.unpersist()
     model = spark.createDataFrame(list(enumerate(run.model)), "cluster_id int, centre string")
     sinks.write_table(model, f"{out_dir}/model")
     centres = C.centres_list(sinks.read_table(spark, f"{out_dir}/model"))
