@@ -63,12 +63,25 @@ def centres_list(centres: DataFrame) -> list[str]:
     return [r["centre"] for r in rows]
 
 
-def assign(vocabulary: DataFrame, centres: list[str], distance: str = "sliding") -> DataFrame:
-    """Nearest centre of every word (ties to the lowest id) with the distance."""
+# Largest total size of centre strings shipped with each task's closure.
+MAX_CENTRE_BYTES = 16 << 20
+
+
+def _centre_blocks(centres: list[str], limit: int) -> list[tuple[int, list[str]]]:
+    """Consecutive blocks of centres, each at most ``limit`` bytes (first id, centres)."""
+    blocks, start, size = [], 0, 0
+    for i, c in enumerate(centres):
+        n = len(c.encode("utf-8"))
+        if i > start and size + n > limit:
+            blocks.append((start, centres[start:i]))
+            start, size = i, 0
+        size += n
+    blocks.append((start, centres[start:]))
+    return blocks
+
+
+def _assign_block(vocabulary: DataFrame, centres: list[str], first_id: int, distance: str) -> DataFrame:
     fixed = list(centres)
-    if not fixed:
-        return vocabulary.sparkSession.createDataFrame([], ASSIGNMENT_SCHEMA)
-    ship_package(vocabulary.sparkSession)
 
     def kernel(batches):
         for pdf in batches:
@@ -78,12 +91,36 @@ def assign(vocabulary: DataFrame, centres: list[str], distance: str = "sliding")
             ids, dist = word_kernel.nearest(words, fixed, distance)
             yield pd.DataFrame({
                 "word": pdf["word"], "freq": pdf["freq"].astype("int64"),
-                "cluster_id": ids.astype("int32"),
+                "cluster_id": (ids + first_id).astype("int32"),
                 "centre": [fixed[i] for i in ids], "distance": dist})
 
     return vocabulary.select("word", "freq").mapInPandas(kernel, ASSIGNMENT_SCHEMA)
 
 
+def assign(vocabulary: DataFrame, centres: list[str], distance: str = "sliding",
+           max_centre_bytes: int = MAX_CENTRE_BYTES) -> DataFrame:
+    """Nearest centre of every word (ties to the lowest id) with the distance.
+
+    Centres whose total size is within ``max_centre_bytes`` travel with the
+    task closure.  Larger centre sets are cut into blocks of that size; each
+    block is matched in its own pass and the nearest over all blocks is the
+    minimum of (distance, cluster id) per word.
+    """
+    if not centres:
+        return vocabulary.sparkSession.createDataFrame([], ASSIGNMENT_SCHEMA)
+    ship_package(vocabulary.sparkSession)
+    blocks = _centre_blocks(list(centres), max_centre_bytes)
+    if len(blocks) == 1:
+        return _assign_block(vocabulary, blocks[0][1], 0, distance)
+    per_block = None
+    for first_id, block in blocks:
+        part = _assign_block(vocabulary, block, first_id, distance)
+        per_block = part if per_block is None else per_block.unionByName(part)
+    best = F.min(F.struct("distance", "cluster_id", "centre")).alias("b")
+    return (per_block.groupBy("word", "freq").agg(best)
+            .select("word", "freq", "b.cluster_id", "b.centre", "b.distance"))
+
+
 def stride_centres(assignment: DataFrame, prefix_len: int = 2) -> DataFrame:
     """New centre per non-empty cluster by the character-stride rule.
 

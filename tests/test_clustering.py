@@ -177,3 +177,13 @@ def test_summary_and_lines_match_assignment(spark, sf0001):
         assert s.longest_word == min((m.word for m in ms), key=lambda w: (-len(w), w.encode("utf-8")))
         words = sorted((m.word for m in ms), key=lambda w: w.encode("utf-8"))
         assert lines[cid] == run.entering[cid] + "\t" + " ".join(words)
+
+
+def test_centre_blocks_give_the_same_assignment(spark, sf0001):
+    vocab = P.page_vocabulary(spark.read.parquet(f"{sf0001}/wiki_pages.parquet"))
+    centres = C.centres_list(C.sample_centres(vocab, 40, 1))
+    whole = {r.word: (r.cluster_id, r.centre, r.distance) for r in C.assign(vocab, centres).collect()}
+    blocked = {r.word: (r.cluster_id, r.centre, r.distance)
+               for r in C.assign(vocab, centres, max_centre_bytes=30).collect()}
+    assert len(C._centre_blocks(centres, 30)) > 1
+    assert blocked == whole
