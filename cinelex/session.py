@@ -110,6 +110,10 @@ def ship_package(spark: SparkSession | None = None) -> None:
     if app in _SHIPPED:
         return
     root = os.path.dirname(os.path.abspath(__file__))
+    if not os.path.isdir(root):
+        # Imported from an archive: it was shipped with --py-files already.
+        _SHIPPED.add(app)
+        return
     target = os.path.join(tempfile.mkdtemp(prefix="cinelex-pyfiles-"), "cinelex.zip")
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, dirs, files in os.walk(root):
