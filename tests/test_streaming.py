@@ -134,3 +134,18 @@ def test_snapshots_keep_running_sums_exact(spark, odd_dir, scratch):
     views = ratings_streams.stream_employed_adult_views(spark, land_r, os.path.join(scratch, "v"),
                                                         snapshot_every=1)
     assert normalise(views.collect()) == normalise(ratings_jobs.employed_adult_views(spark, odd_dir).collect())
+
+
+def test_profile_batch_rewrites_only_affected_buckets(spark, odd_dir, scratch):
+    out = os.path.join(scratch, "store")
+    store = ProfileStore(spark, out, buckets=8)
+    viewers, films, ratings = T.viewers(spark, odd_dir), T.films(spark, odd_dir), T.film_ratings(spark, odd_dir)
+    store.apply("all-but-one", R.matched_ratings(viewers, films, ratings.where("user_id <> 1")))
+    before = store.manifest()["buckets"]
+    store.apply("user-1", R.matched_ratings(viewers, films, ratings.where("user_id = 1")))
+    after = store.manifest()["buckets"]
+    changed = {b for b in after if after[b] != before.get(b)}
+    assert len(changed) == 1
+    assert os.listdir(os.path.join(out, "data", after[changed.pop()])) != []
+    full = normalise(R.user_profiles(viewers, films, ratings).collect())
+    assert normalise(store.read().collect()) == full
