@@ -17,6 +17,11 @@ from cinelex.plans import text_jobs
 from cinelex.session import spread
 from cinelex.sources import tables as T
 
+# Relative standard error of the distinct-count sketches.  Per-title sketches
+# keep their registers in every group's aggregation buffer, so they use 0.02
+# (4096 registers, a quarter of the memory of 0.01), still well inside a 5%
+# error for 95% of titles; the single vocabulary count can afford 0.01.
+RSD_PER_GROUP = 0.02
 RSD = 0.01
 QUANTILE_ACCURACY = 10000
 
@@ -25,7 +30,7 @@ def approx_distinct_raters_per_title(spark: SparkSession, data_dir: str) -> Data
     rated = R.rated_titles(T.films(spark, data_dir), T.film_ratings(spark, data_dir))
     return rated.groupBy("title").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_ratings"),
-        F.approx_count_distinct("user_id", RSD).cast("double").alias("approx_users"))
+        F.approx_count_distinct("user_id", RSD_PER_GROUP).cast("double").alias("approx_users"))
 
 
 def approx_median_rating_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
