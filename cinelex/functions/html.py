@@ -22,8 +22,9 @@ from pyspark.sql.types import StringType
 from cinelex.session import ship_package
 
 # Script and style elements and comments, matched left to right in one pass.
-# The rest of a tag after its name: attributes, whose quoted values may hold '>'.
-_ATTRS = r"""(?:[^>"']|"[^"]*"|'[^']*')*>"""
+# The rest of a tag after its name: attributes, whose quoted values (after '=') may
+# hold '>'.  Possessive, so a stray '<' before a long text neither backtracks nor recurses.
+_ATTRS = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+>"""
 HIDDEN = (r"(?is)<!--.*?-->|<script\b" + _ATTRS + r".*?</script\s*>|<style\b" + _ATTRS
           + r".*?</style\s*>")
 DOCTYPE = r"(?i)<!doctype[^>]*>"
@@ -34,9 +35,9 @@ P_REST = (r"(?is)(?:</p\s*>|<(?:p|h[1-6]|div|table|ul|ol|li)(?=[\s>/])|"
 H2_OPEN = r"(?i)<h2(?=[\s>/])" + _ATTRS
 H2_TEXT = r"(?is)^(.*?)(?:</h2\s*>|\z)"
 ANY_TAG = r"<[a-zA-Z/!?]" + _ATTRS
-# Tags whose text is a separate block: replaced by one space when words are cut.
-BLOCK_TAG = (r"(?i)</?(?:p|br|div|h[1-6]|li|ul|ol|table|tr|td|th|title|head|body|html)"
-             r"(?=[\s>/])" + _ATTRS)
+# Every tag; group 1 is the name of one whose text is a separate block.
+MARKED_TAG = (r"(?i)<(?:/?(p|br|div|h[1-6]|li|ul|ol|table|tr|td|th|title|head|body|html)(?=[\s>/])"
+              r"|[a-z/!?])" + _ATTRS)
 
 
 @F.pandas_udf(StringType())
@@ -74,8 +75,10 @@ def paragraph_markup_text(chunk: Column) -> Column:
 def page_markup_text(html: Column) -> Column:
     """All text of a page (block tags become spaces, other tags vanish), references not yet decoded."""
     no_hidden = F.regexp_replace(visible_html(html), DOCTYPE, "")
-    spaced = F.regexp_replace(no_hidden, BLOCK_TAG, " ")
-    return F.regexp_replace(spaced, ANY_TAG, "")
+    # One pass finds all tags, so none can swallow another; each leaves a mark.
+    marked = F.regexp_replace(no_hidden, MARKED_TAG, "\u0000$1\u0001")
+    return F.regexp_replace(F.replace(marked, F.lit("\u0000\u0001"), F.lit("")),
+                            "\u0000[^\u0001]*\u0001", " ")
 
 
 def h2_headings(clean_html: Column) -> Column:

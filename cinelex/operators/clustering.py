@@ -32,7 +32,7 @@ from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType,
                                StructField, StructType)
 
 from cinelex.functions import word_kernel
-from cinelex.session import ship_package, spread
+from cinelex.session import checkpoint_root, ship_package, spread
 
 ASSIGNMENT_SCHEMA = StructType([
     StructField("word", StringType()), StructField("freq", LongType()),
@@ -80,45 +80,39 @@ def _centre_blocks(centres: list[str], limit: int) -> list[tuple[int, list[str]]
     return blocks
 
 
-def _assign_block(vocabulary: DataFrame, centres: list[str], first_id: int, distance: str) -> DataFrame:
-    fixed = list(centres)
-
+def _closer(best: DataFrame, centres: list[str], first_id: int, distance: str) -> DataFrame:
+    """``best`` with each word moved to one of ``centres`` where that is strictly nearer."""
     def kernel(batches):
         for pdf in batches:
             if pdf.empty:
                 continue
-            words = pdf["word"].tolist()
-            ids, dist = word_kernel.nearest(words, fixed, distance)
-            yield pd.DataFrame({
-                "word": pdf["word"], "freq": pdf["freq"].astype("int64"),
-                "cluster_id": (ids + first_id).astype("int32"),
-                "centre": [fixed[i] for i in ids], "distance": dist})
+            ids, dist = word_kernel.nearest(pdf["word"].tolist(), centres, distance)
+            keep = (pdf["distance"] <= dist).to_numpy()
+            pdf["cluster_id"] = pdf["cluster_id"].where(keep, ids + first_id).astype("int32")
+            pdf["centre"] = pdf["centre"].where(keep, [centres[i] for i in ids])
+            pdf["distance"] = pdf["distance"].where(keep, dist)
+            yield pdf
 
-    return vocabulary.select("word", "freq").mapInPandas(kernel, ASSIGNMENT_SCHEMA)
+    return best.mapInPandas(kernel, ASSIGNMENT_SCHEMA)
 
 
 def assign(vocabulary: DataFrame, centres: list[str], distance: str = "sliding",
            max_centre_bytes: int = MAX_CENTRE_BYTES) -> DataFrame:
     """Nearest centre of every word (ties to the lowest id) with the distance.
 
-    Centres whose total size is within ``max_centre_bytes`` travel with the
-    task closure.  Larger centre sets are cut into blocks of that size; each
-    block is matched in its own pass and the nearest over all blocks is the
-    minimum of (distance, cluster id) per word.
+    The centres travel with the task closures in blocks of ``max_centre_bytes``.
+    Each block is one narrow step that passes on the nearest centre so far, so
+    any number of centres takes one pass over the words and no shuffle.
     """
     if not centres:
         return vocabulary.sparkSession.createDataFrame([], ASSIGNMENT_SCHEMA)
     ship_package(vocabulary.sparkSession)
-    blocks = _centre_blocks(list(centres), max_centre_bytes)
-    if len(blocks) == 1:
-        return _assign_block(vocabulary, blocks[0][1], 0, distance)
-    per_block = None
-    for first_id, block in blocks:
-        part = _assign_block(vocabulary, block, first_id, distance)
-        per_block = part if per_block is None else per_block.unionByName(part)
-    best = F.min(F.struct("distance", "cluster_id", "centre")).alias("b")
-    return (per_block.groupBy("word", "freq").agg(best)
-            .select("word", "freq", "b.cluster_id", "b.centre", "b.distance"))
+    best = vocabulary.select("word", F.col("freq").cast("bigint").alias("freq"),
+                             F.lit(-1).alias("cluster_id"), F.lit("").alias("centre"),
+                             F.lit(float("inf")).alias("distance"))
+    for first_id, block in _centre_blocks(list(centres), max_centre_bytes):
+        best = _closer(best, block, first_id, distance)
+    return best
 
 
 def stride_centres(assignment: DataFrame, prefix_len: int = 2) -> DataFrame:
@@ -235,6 +229,7 @@ def checkpointed_vocabulary(vocabulary: DataFrame) -> DataFrame:
     It is spread over the cores first: every round compares each word with
     all K centres, so the work per word is large even when the table is small.
     """
+    checkpoint_root(vocabulary.sparkSession)
     return spread(vocabulary.select("word", "freq")).checkpoint(eager=True)
 
 

@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from cinelex.session import checkpoint_root
+
 DEFAULT_OCCUPATIONS = [2, 9, 10, 12, 15]
 DEFAULT_GENRES = ["Children's", "Documentary", "Film-Noir", "Horror", "Sci-Fi"]
 
-
 def pearson_from_counts(n: Column, a: Column, b: Column, c: Column) -> Column:
     """Pearson's r of two 0/1 flags from their counts; NULL if undefined."""
     n, a, b, c = (x.cast("double") for x in (n, a, b, c))
@@ -73,6 +74,7 @@ def occupation_genre_grid(spark: SparkSession, favourites: DataFrame,
     """
     # The contingency table is tiny (occupations × genres) but feeds four
     # branches; checkpointing it runs the favourites pipeline once.
+    checkpoint_root(spark)
     cells = (population(favourites).groupBy("occupation", "genre")
              .agg(F.count(F.lit(1)).cast("bigint").alias("c"))).checkpoint(eager=True)
     occ_margin = cells.groupBy("occupation").agg(F.sum("c").alias("a"))

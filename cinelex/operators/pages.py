@@ -113,16 +113,19 @@ def section_small_word_distribution(pages: DataFrame, skip: int = 1) -> DataFram
                                 (acc["total"] + c).alias("total")),
         lambda acc: acc["sums"])
     staged = pieces.select("page_id", "chunks", "headings", before.alias("before"))
-    paras = (staged.select("page_id", "before", "headings",
-                           F.posexplode("chunks").alias("idx", "chunk"))
-             .where(F.col("idx") >= 1 + skip)
-             .select("page_id",
-                     F.element_at("before", F.col("idx").cast("int")).alias("section_no"),
-                     "headings", H.paragraph_markup_text(F.col("chunk")).alias("raw"))
-             .select("page_id", "section_no", "headings", H.decode_references(F.col("raw")).alias("text")))
+    # Each piece takes its own section's number and heading along, not the page's lists.
+    sections = F.transform("before", lambda n: F.struct(
+        n.alias("section_no"), F.when(n > 0, F.get("headings", n - 1)).alias("heading_raw")))
+    # The section of piece i is the one that holds at the end of piece i - 1.
+    following = F.concat(F.slice(sections, 1, 1), sections)
+    paras = (staged.select("page_id", F.posexplode(F.arrays_zip(
+                 F.col("chunks").alias("chunk"), following.alias("section"))).alias("idx", "piece"))
+             .where((F.col("idx") >= 1 + skip) & F.col("piece.chunk").isNotNull())
+             .select("page_id", "piece.section.section_no", "piece.section.heading_raw",
+                     H.paragraph_markup_text(F.col("piece.chunk")).alias("raw"))
+             .select("page_id", "section_no", "heading_raw", H.decode_references(F.col("raw")).alias("text")))
     paras = paras.select(
-        "page_id", F.col("section_no").cast("int").alias("section_no"),
-        F.when(F.col("section_no") > 0, F.try_element_at("headings", F.col("section_no").cast("int"))).alias("heading_raw"),
+        "page_id", F.col("section_no").cast("int").alias("section_no"), "heading_raw",
         letter_words(F.col("text"), lower=True).alias("tokens"))
     counts = paras.groupBy("page_id", "section_no", "heading_raw").agg(*[
         F.sum(F.size(F.filter("tokens", _equals(s)))).alias(s) for s in SMALL_WORDS])

@@ -87,16 +87,16 @@ def user_profiles(viewers: DataFrame, films: DataFrame, film_ratings: DataFrame)
             .select("user_id", "gender", "age", "occupation", "ratings", "n_ratings"))
 
 
-def employed_adults(profiles: DataFrame) -> DataFrame:
-    """Profiles of employed adults with their number of matched ratings."""
-    return (profiles.where(employed_adult(F.col("age"), F.col("occupation")))
-            .select("user_id", "age", "occupation", "n_ratings"))
+def employed_adults(matched: DataFrame) -> DataFrame:
+    """Employed adults with their number of matched ratings."""
+    return (matched.where(employed_adult(F.col("age"), F.col("occupation")))
+            .groupBy("user_id", "age", "occupation")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("n_ratings")))
 
 
-def unnest_ratings(profiles: DataFrame) -> DataFrame:
-    """Profiles flattened back to one row per matched rating."""
-    return profiles.select("user_id", "gender", "age", "occupation",
-                           F.inline("ratings"))
+def unnest_ratings(matched: DataFrame) -> DataFrame:
+    """One row per matched rating with the user's columns, as flattened profiles have."""
+    return matched.select("user_id", "gender", "age", "occupation", "title", "rating", "genres")
 
 
 def avg_rating_by_group(matched: DataFrame, group: str | Column, name: str | None = None) -> DataFrame:
@@ -129,38 +129,41 @@ def movie_genres(films: DataFrame) -> DataFrame:
     return films.select("movie_id", F.explode(standard_genres(F.col("genres"))).alias("genre"))
 
 
-def top_titles_by_genre(films: DataFrame, film_ratings: DataFrame, k: int = 10) -> DataFrame:
-    """The k best-rated titles within each standard genre."""
-    rated = rated_titles(films, film_ratings).select("movie_id", "title", "rating")
-    per_genre = rated.join(movie_genres(films), "movie_id")
-    return top_titles(avg_rating_by_group(per_genre, "genre"), "genre", k)
+def per_genre(rated: DataFrame, *keys: str) -> DataFrame:
+    """Sum and count of the ratings per ``keys`` and standard genre of the film.
+
+    Ratings are first summed by the film's genre text, so only those few rows
+    are multiplied by their genres, and the films are not joined again.
+    """
+    by_text = rated.groupBy(*keys, "genres").agg(F.sum("rating").alias("s"),
+                                                 F.count(F.lit(1)).alias("c"))
+    split = by_text.select(*keys, F.explode(standard_genres(F.col("genres"))).alias("genre"), "s", "c")
+    return split.groupBy(*keys, "genre").agg(F.sum("s").alias("s"), F.sum("c").alias("c"))
 
 
-def genre_counts_by_user(matched: DataFrame, films: DataFrame, *keep: str) -> DataFrame:
-    """Matched rating rows per (user, standard genre); ``keep`` adds user columns."""
-    per_genre = matched.select("user_id", "movie_id", *keep).join(movie_genres(films), "movie_id")
-    return per_genre.groupBy("user_id", *keep, "genre").agg(F.count(F.lit(1)).alias("n"))
+def top_titles_by_genre(films: DataFrame, film_ratings: DataFrame, k: int = 10) -> DataFrame:
+    """The k best-rated titles within each standard genre."""
+    sums = per_genre(rated_titles(films, film_ratings), "title")
+    averages = sums.select("genre", "title", (F.col("s") / F.col("c")).alias("avg_rating"),
+                           F.col("c").cast("bigint").alias("n_ratings"))
+    return top_titles(averages, "genre", k)
 
 
-def favourite_genre(matched: DataFrame, films: DataFrame, *keep: str) -> DataFrame:
+def favourite_genre(matched: DataFrame, *keep: str) -> DataFrame:
     """Each user's most watched genre; ties go to the lowest name (byte order).
 
     The winner is the minimum of (-n, genre) per user, an ordinary aggregate
     with map-side combining rather than a sort of each user's genres.
     """
-    counts = genre_counts_by_user(matched, films, *keep)
-    best = F.min(F.struct((-F.col("n")).alias("neg_n"), F.col("genre").alias("genre")))
-    return (counts.groupBy("user_id", *keep).agg(best.alias("b"))
+    best = F.min(F.struct((-F.col("c")).alias("neg_n"), F.col("genre").alias("genre")))
+    return (per_genre(matched, "user_id", *keep).groupBy("user_id", *keep).agg(best.alias("b"))
             .select("user_id", *keep, F.col("b.genre").alias("genre"),
                     (-F.col("b.neg_n")).cast("bigint").alias("n")))
 
 
-def genre_avg_rating_by_age(matched: DataFrame, films: DataFrame) -> DataFrame:
+def genre_avg_rating_by_age(matched: DataFrame) -> DataFrame:
     """Mean rating, rows and distinct users per (age, standard genre)."""
-    per_genre = matched.select("user_id", "age", "movie_id", "rating").join(movie_genres(films), "movie_id")
-    per_user = per_genre.groupBy("age", "genre", "user_id").agg(
-        F.sum("rating").alias("s"), F.count(F.lit(1)).alias("c"))
-    return per_user.groupBy("age", "genre").agg(
+    return per_genre(matched, "age", "user_id").groupBy("age", "genre").agg(
         (F.sum("s") / F.sum("c")).alias("avg_rating"),
         F.sum("c").cast("bigint").alias("n_ratings"),
         F.count(F.lit(1)).cast("bigint").alias("n_users"))

@@ -3,8 +3,8 @@
 * distinct counts use HyperLogLog++ (``approx_count_distinct``), whose state
   per group is a few kilobytes whatever the group's size;
 * quantiles use Spark's mergeable quantile summaries (``percentile_approx``);
-* the top words are exact counts after map-side combining, which already
-  shrinks the shuffle to one row per distinct word per task.
+* the top words come from Spark's frequent-items sketch: each task sends a
+  list of bounded length, however many distinct words it has seen.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ from cinelex.sources import tables as T
 RSD_PER_GROUP = 0.02
 RSD = 0.01
 QUANTILE_ACCURACY = 10000
+# Counts are off by at most about 3.5 / TRACKED_WORDS of all tokens.
+TRACKED_WORDS = 16384
 
 
 def approx_distinct_raters_per_title(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +54,9 @@ def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_words(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """The k most frequent lower-cased paragraph tokens, ranked by count then word."""
-    counts = P.word_frequencies(text_jobs.tokenize_words(spark, data_dir).select("word"))
-    top = counts.orderBy(F.desc("freq"), F.asc("word")).limit(k)
+    tokens = text_jobs.tokenize_words(spark, data_dir).select("word")
+    top = tokens.agg(F.expr(f"approx_top_k(word, {k}, {TRACKED_WORDS})").alias("top"))
+    found = top.select(F.inline("top")).toDF("word", "freq")
     rank = F.row_number().over(Window.orderBy(F.desc("freq"), F.asc("word")))
-    return top.select(rank.cast("int").alias("rank"), "word", F.col("freq").alias("approx_freq"))
+    return found.select(rank.cast("int").alias("rank"), "word",
+                        F.col("freq").cast("bigint").alias("approx_freq"))

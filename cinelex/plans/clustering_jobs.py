@@ -94,7 +94,7 @@ def cluster_text_export(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def kmeans_sweep(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                  settings: list[tuple[int, float]] | None = None) -> DataFrame:
-    """Run k-means for each (K, epsilon) and save each result in its own ``k=K`` folder.
+    """Run k-means for each (K, epsilon) and save each result in its own folder.
 
     The vocabulary is built once.  A setting whose folder is complete is not
     run again, so a stopped sweep resumes with the settings not yet written.
@@ -103,17 +103,16 @@ def kmeans_sweep(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     settings = settings or SWEEP_SETTINGS
     vocab = None
     for k, epsilon in settings:
-        target = f"{out_dir}/k={k}"
+        target = f"{out_dir}/k={k}/epsilon={float(epsilon)}"
         if path_exists(spark, f"{target}/_SUCCESS"):
             continue
         vocab = vocab if vocab is not None else vocabulary(spark, data_dir)
         run = C.kmeans(vocab, k, epsilon, MAX_ROUNDS, SEED)
-        result = run.assignment.select(F.lit(float(epsilon)).alias("epsilon"), "cluster_id",
-                                       "centre", "word", "freq")
-        sinks.write_table(result, target)
+        sinks.write_table(run.assignment.select("cluster_id", "centre", "word", "freq"), target)
         run.assignment.unpersist()
-    done = spark.read.option("basePath", out_dir).parquet(*[f"{out_dir}/k={k}" for k, _ in settings])
-    return done.select(F.col("k").cast("int").alias("k"), "epsilon", "cluster_id", "centre", "word", "freq")
+    folders = dict.fromkeys(f"{out_dir}/k={k}/epsilon={float(epsilon)}" for k, epsilon in settings)
+    done = spark.read.option("basePath", out_dir).parquet(*folders)
+    return done.select(F.col("k").cast("int").alias("k"), F.col("epsilon").cast("double").alias("epsilon"), "cluster_id", "centre", "word", "freq")
 
 
 def assign_words_to_centres(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

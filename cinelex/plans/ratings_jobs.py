@@ -42,11 +42,11 @@ def employed_adult_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def employed_adults(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.employed_adults(user_profiles(spark, data_dir))
+    return R.employed_adults(_matched(spark, data_dir))
 
 
 def unnest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.unnest_ratings(user_profiles(spark, data_dir))
+    return R.unnest_ratings(_matched(spark, data_dir))
 
 
 def ratings_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,8 +89,7 @@ def movie_genres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def favourites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Favourite genre per user, carrying the user's occupation."""
-    viewers, films, ratings = _inputs(spark, data_dir)
-    return R.favourite_genre(R.matched_ratings(viewers, films, ratings), films, "occupation")
+    return R.favourite_genre(_matched(spark, data_dir), "occupation")
 
 
 def favourite_genre(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,8 +97,7 @@ def favourite_genre(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def genre_avg_rating_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
-    viewers, films, ratings = _inputs(spark, data_dir)
-    return R.genre_avg_rating_by_age(R.matched_ratings(viewers, films, ratings), films)
+    return R.genre_avg_rating_by_age(_matched(spark, data_dir))
 
 
 def favourite_genre_share_by_occupation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins at run time
 # (broadcasting a side only once its measured size is under the threshold, and
@@ -126,16 +126,15 @@ def ship_package(spark: SparkSession | None = None) -> None:
     _SHIPPED.add(app)
 
 
-def spread(df, per_core: int = 2):
-    """Give CPU-heavy row-wise work at least ``per_core`` tasks per core.
+def spread(df: DataFrame) -> DataFrame:
+    """Deal the rows of CPU-heavy work over as many tasks as the session is set to.
 
-    A table stored as a few large row groups is scanned by a few tasks, and
-    adaptive execution merges small shuffle outputs into one partition; for
-    work that is heavy per row (HTML extraction, the k-means kernel) that
-    leaves cores idle.  Inputs that already have enough partitions, as any
-    large table does, are returned unchanged, so no shuffle is added at scale.
+    A table stored as a few large row groups is scanned by a few tasks, which
+    leaves cores idle when each row takes long (HTML extraction, the k-means
+    kernel).  The number of tasks is ``spark.cinelex.spreadTasks``, or
+    ``spark.sql.shuffle.partitions`` where that is unset; 0 leaves the rows
+    where they are, which suits inputs that are stored in many files.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism * per_core
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
+    conf = df.sparkSession.conf
+    tasks = int(conf.get("spark.cinelex.spreadTasks", None) or conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(tasks) if tasks else df

@@ -134,13 +134,13 @@ def validate_lines(lines: DataFrame) -> DataFrame:
         "line_id", "file_name", "line", valid.alias("valid"),
         F.when(is_users | is_ratings, big(0)).alias("user_id"),
         F.when(is_users, _field(f, 1)).alias("gender"),
-        F.when(is_users, big(2).cast("int")).alias("age"),
-        F.when(is_users, big(3).cast("int")).alias("occupation"),
+        F.when(is_users, big(2).try_cast("int")).alias("age"),
+        F.when(is_users, big(3).try_cast("int")).alias("occupation"),
         F.when(is_users, _field(f, 4)).alias("zip"),
         F.when(is_movies, big(0)).when(is_ratings, big(1)).alias("movie_id"),
         F.when(is_movies, _field(f, 1)).alias("title"),
         F.when(is_movies, _field(f, 2)).alias("genres"),
-        F.when(is_ratings, big(2).cast("int")).alias("rating"),
+        F.when(is_ratings, big(2).try_cast("int")).alias("rating"),
         F.when(is_ratings, big(3)).alias("ts"))
 
 

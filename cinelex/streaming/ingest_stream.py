@@ -14,7 +14,7 @@ LINES_SCHEMA = "line_id bigint, file_name string, line string"
 
 
 def stream_ingest_dat_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                            files_per_trigger: int = 1) -> DataFrame:
+                            files_per_trigger: int | None = None) -> DataFrame:
     """Append typed rows, quarantined lines and verdicts per micro-batch, exactly once."""
     out_dir = out_dir or run_folder(spark, "stream_ingest_dat_lines")
     lines = table_stream(spark, data_dir, T.DAT_LINES, LINES_SCHEMA, files_per_trigger)

@@ -6,19 +6,18 @@ treated like any other, since no result depends on fetch time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from cinelex.operators import pages as P
 from cinelex.session import run_folder
 from cinelex.sources import tables as T
-from cinelex.streaming.partials import PartialSums
 from cinelex.streaming.sources import read_or_empty, run_to_end, table_stream
 
 PAGES_SCHEMA = "page_id bigint, url string, fetched_at timestamp, html string"
 
 
 def stream_paragraph_ratios(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                            files_per_trigger: int = 1) -> DataFrame:
+                            files_per_trigger: int | None = None) -> DataFrame:
     """Append each paragraph's small-word ratio to a Parquet sink exactly once.
 
     The file sink commits each micro-batch in its metadata log, so readers
@@ -35,29 +34,17 @@ def stream_paragraph_ratios(spark: SparkSession, data_dir: str, out_dir: str | N
                          "page_id bigint, para_no int, n_words int, n_small int, ratio double")
 
 
-def _word_counts(spark: SparkSession, out_dir: str, snapshot_every: int = 20) -> PartialSums:
-    return PartialSums(spark, f"{out_dir}/counts", "word string, freq bigint", ["word"], ["freq"],
-                       snapshot_every)
-
-
 def stream_page_vocabulary(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                           files_per_trigger: int = 1, snapshot_every: int = 20) -> DataFrame:
-    """Running word frequencies from per-batch counts and periodic snapshots."""
+                           files_per_trigger: int | None = None) -> DataFrame:
+    """Running word frequencies, kept in the streaming state and published after each batch."""
     out_dir = out_dir or run_folder(spark, "stream_page_vocabulary")
     pages = table_stream(spark, data_dir, T.WIKI_PAGES, PAGES_SCHEMA, files_per_trigger)
-    words = P.html_words(pages).select("word")
-    counts = _word_counts(spark, out_dir, snapshot_every)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        counts.write_batch(P.word_frequencies(batch), batch_id)
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out_dir}/vocabulary")
 
-    query = (words.writeStream.foreachBatch(write_batch)
+    query = (P.page_vocabulary(pages).writeStream.outputMode("complete").foreachBatch(publish)
              .option("checkpointLocation", f"{out_dir}/_checkpoint")
              .trigger(availableNow=True).start())
     run_to_end(query)
-    return vocabulary_so_far(spark, out_dir)
-
-
-def vocabulary_so_far(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The running vocabulary: the latest snapshot plus the batches after it."""
-    return _word_counts(spark, out_dir).current().select("word", F.col("freq").cast("bigint").alias("freq"))
+    return read_or_empty(spark, f"{out_dir}/vocabulary", "word string, freq bigint")

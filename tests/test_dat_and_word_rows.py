@@ -118,3 +118,13 @@ def test_word_rows_and_vocabulary_match_python(spark, odd_dir):
     assert got == {i: (w, len(w)) for i, w in want.items()}
     counts = collections.Counter(w for ws in want.values() for w in ws if w)
     assert {r.word: r.freq for r in text_jobs.word_rows_vocabulary(spark, odd_dir).collect()} == dict(counts)
+
+
+def test_numbers_too_large_for_their_column_are_quarantined(spark):
+    lines = spark.createDataFrame(
+        [(1, "ratings.dat", "1::2::99999999999::978300760"), (2, "users.dat", "1::F::99999999999::10::48067"),
+         (3, "users.dat", "1::F::1::99999999999::48067"), (4, "ratings.dat", "1::2::5::978300760")],
+        "line_id long, file_name string, line string")
+    rows = {row.line_id: row.valid for row in D.validate_lines(lines).collect()}
+    assert rows == {1: False, 2: False, 3: False, 4: True}
+    assert D.quarantine_rows(D.validate_lines(lines)).count() == 3

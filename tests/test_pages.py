@@ -131,3 +131,15 @@ def test_reference_decoding_matches_standard_decoder(spark):
     got = {r.i: r.d for r in df.select("i", decode_references(F.col("t")).alias("d")).collect()}
     for i, t in enumerate(REFERENCE_CASES):
         assert got[i] == (None if t is None else std.unescape(t)), t
+
+
+def test_stray_angle_brackets_neither_crash_nor_lose_words(spark):
+    lost = "<p>if x <y then</p><p>keep these words</p><p>a <b>bold</b> end</p>"
+    long = "<p>first</p><p>x <y " + "many words without an end " * 4000
+    pages = spark.createDataFrame([(1, lost), (2, long)], "page_id long, html string")
+    words = {}
+    for row in P.html_words(pages).orderBy("page_id", "pos").collect():
+        words.setdefault(row.page_id, []).append(row.word)
+    assert " ".join(words[1]).endswith("keep these words a bold end")
+    assert words[2][:2] == ["first", "x"] and len(words[2]) > 20_000
+    assert P.html_paragraphs(pages).count() == 3

@@ -44,7 +44,7 @@ def test_top_titles(tables):
 
 def test_favourites_and_correlation(spark, tables):
     viewers, films, ratings = tables
-    fav = R.favourite_genre(R.matched_ratings(viewers, films, ratings), films, "occupation")
+    fav = R.favourite_genre(R.matched_ratings(viewers, films, ratings), "occupation")
     assert {r.user_id: r.genre for r in fav.collect()} == {
         1: "Horror", 2: "Horror", 3: "Documentary", 4: "Documentary", 5: "Comedy"}
     grid = {(r.occupation, r.genre): r.corr for r in

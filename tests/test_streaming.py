@@ -4,11 +4,10 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from cinelex.plans import ingest_jobs, ratings_jobs, text_jobs
 from cinelex.streaming import ingest_stream, page_streams, ratings_streams
-from cinelex.streaming.profile_store import ProfileStore
-from cinelex.operators import ratings as R
-from cinelex.sources import tables as T
 from tests.compare import normalise
 
 
@@ -49,30 +48,57 @@ def test_stream_with_restart_equals_batch(spark, odd_dir, scratch):
     assert normalise(again) == normalise(profiles)
 
 
-def test_incremental_profiles_are_idempotent(spark, odd_dir, scratch):
-    out = os.path.join(scratch, "profiles")
-    first = ratings_streams.user_profiles_incremental(spark, odd_dir, out)
+def test_incremental_profiles_take_in_later_rows(spark, odd_dir, scratch):
+    land, out = os.path.join(scratch, "land"), os.path.join(scratch, "profiles")
+    for name in ("viewers", "films"):
+        _copy(spark, odd_dir, land, name)
+    ratings = spark.read.parquet(f"{odd_dir}/film_ratings.parquet")
+    halves = "pmod(hash(user_id, movie_id, ts), 2) = "
+    ratings.where(halves + "0").write.parquet(f"{land}/film_ratings.parquet")
+    first = normalise(ratings_streams.user_profiles_incremental(spark, land, out).collect())
+    assert first == normalise(ratings_jobs.user_profiles(spark, land).collect())
+    # Later rows belong to years that were applied before.
+    ratings.where(halves + "1").write.mode("append").parquet(f"{land}/film_ratings.parquet")
     want = normalise(ratings_jobs.user_profiles(spark, odd_dir).collect())
-    assert normalise(first.collect()) == want
-    store = ProfileStore(spark, out)
-    # Re-applying a recorded batch is a no-op.
-    matched = R.matched_ratings(T.viewers(spark, odd_dir), T.films(spark, odd_dir),
-                                T.film_ratings(spark, odd_dir).where("ts IS NULL"))
-    assert store.apply("ts=null", matched) is False
-    assert normalise(ratings_streams.user_profiles_incremental(spark, odd_dir, out).collect()) == want
+    assert want != first
+    assert normalise(ratings_streams.user_profiles_incremental(spark, land, out).collect()) == want
+    # Running again changes nothing and writes nothing.
+    versions = sorted(os.listdir(f"{out}/profiles"))
+    assert normalise(ratings_streams.user_profiles_incremental(spark, land, out).collect()) == want
+    assert sorted(os.listdir(f"{out}/profiles")) == versions
 
 
-def test_incremental_profiles_resume_after_a_stop(spark, odd_dir, scratch):
+def test_incremental_profiles_rewrite_only_changed_users(spark, odd_dir, scratch):
+    land, out = os.path.join(scratch, "land"), os.path.join(scratch, "profiles")
+    for name in ("viewers", "films", "film_ratings"):
+        _copy(spark, odd_dir, land, name)
+    before = ratings_streams.user_profiles_incremental(spark, land, out).collect()
+    versions = set(os.listdir(f"{out}/profiles"))
+    user, film = before[0].user_id, spark.read.parquet(f"{land}/films.parquet").first().movie_id
+    extra = spark.createDataFrame([(user, film, 4, 1_600_000_000)],
+                                  "user_id long, movie_id long, rating int, ts long")
+    extra.write.mode("append").parquet(f"{land}/film_ratings.parquet")
+    after = ratings_streams.user_profiles_incremental(spark, land, out)
+    assert normalise(after.collect()) == normalise(ratings_jobs.user_profiles(spark, land).collect())
+    [version] = set(os.listdir(f"{out}/profiles")) - versions
+    rewritten = spark.read.parquet(f"{out}/profiles/{version}").collect()
+    assert [row.user_id for row in rewritten] == [user]
+
+
+def test_incremental_profiles_resume_after_a_stop(spark, odd_dir, scratch, monkeypatch):
     out = os.path.join(scratch, "profiles")
-    store = ProfileStore(spark, out)
-    matched = R.matched_ratings(T.viewers(spark, odd_dir), T.films(spark, odd_dir),
-                                T.film_ratings(spark, odd_dir).where("ts IS NULL"))
-    store.apply("ts=null", matched)
-    # A stop after the data of the next batch was written but before its manifest:
-    # the half-written version folder is ignored and rewritten on resume.
-    half = R.matched_ratings(T.viewers(spark, odd_dir), T.films(spark, odd_dir),
-                             T.film_ratings(spark, odd_dir).where("ts IS NOT NULL").limit(50))
-    half.limit(0).write.mode("overwrite").parquet(f"{out}/data/v={2:012d}/bucket=0")
+    record, calls = ratings_streams.write_small_text, []
+
+    def stop_at_third(*args):
+        calls.append(args)
+        if len(calls) == 3:
+            raise KeyboardInterrupt
+        record(*args)
+
+    # The third batch's data is written when the job stops, but not recorded.
+    monkeypatch.setattr(ratings_streams, "write_small_text", stop_at_third)
+    with pytest.raises(KeyboardInterrupt):
+        ratings_streams.user_profiles_incremental(spark, odd_dir, out)
     result = ratings_streams.user_profiles_incremental(spark, odd_dir, out)
     assert normalise(result.collect()) == normalise(ratings_jobs.user_profiles(spark, odd_dir).collect())
 
@@ -114,38 +140,22 @@ def test_streams_before_any_file_lands(spark, odd_dir, scratch):
     assert ingest_stream.stream_ingest_dat_lines(spark, land, os.path.join(scratch, "i")).count() == 0
 
 
-def test_snapshots_keep_running_sums_exact(spark, odd_dir, scratch):
+def test_running_totals_continue_across_restarts(spark, odd_dir, scratch):
     land = os.path.join(scratch, "land")
     pages = spark.read.parquet(f"{odd_dir}/wiki_pages.parquet")
-    for i in range(3):
+    out = os.path.join(scratch, "vocab")
+    for i in range(4):
         pages.where(f"pmod(page_id, 4) = {i}").coalesce(1).write.mode("append").parquet(
             f"{land}/wiki_pages.parquet")
-    out = os.path.join(scratch, "vocab")
-    page_streams.stream_page_vocabulary(spark, land, out, snapshot_every=2)
-    assert os.path.exists(os.path.join(out, "counts", "snapshots", "upto=2", "_VISIBLE"))
-    pages.where("pmod(page_id, 4) = 3").coalesce(1).write.mode("append").parquet(f"{land}/wiki_pages.parquet")
-    vocab = page_streams.stream_page_vocabulary(spark, land, out, snapshot_every=2)
+        if i % 2:
+            vocab = page_streams.stream_page_vocabulary(spark, land, out, files_per_trigger=1)
     assert normalise(vocab.collect()) == normalise(text_jobs.page_vocabulary(spark, odd_dir).collect())
 
     land_r = os.path.join(scratch, "land_r")
     for name in ("viewers", "films"):
         _copy(spark, odd_dir, land_r, name)
     _landing(spark, odd_dir, land_r, "film_ratings", 3)
-    views = ratings_streams.stream_employed_adult_views(spark, land_r, os.path.join(scratch, "v"),
-                                                        snapshot_every=1)
-    assert normalise(views.collect()) == normalise(ratings_jobs.employed_adult_views(spark, odd_dir).collect())
-
-
-def test_profile_batch_rewrites_only_affected_buckets(spark, odd_dir, scratch):
-    out = os.path.join(scratch, "store")
-    store = ProfileStore(spark, out, buckets=8)
-    viewers, films, ratings = T.viewers(spark, odd_dir), T.films(spark, odd_dir), T.film_ratings(spark, odd_dir)
-    store.apply("all-but-one", R.matched_ratings(viewers, films, ratings.where("user_id <> 1")))
-    before = store.manifest()["buckets"]
-    store.apply("user-1", R.matched_ratings(viewers, films, ratings.where("user_id = 1")))
-    after = store.manifest()["buckets"]
-    changed = {b for b in after if after[b] != before.get(b)}
-    assert len(changed) == 1
-    assert os.listdir(os.path.join(out, "data", after[changed.pop()])) != []
-    full = normalise(R.user_profiles(viewers, films, ratings).collect())
-    assert normalise(store.read().collect()) == full
+    for folder, stream, batch in (("v", "stream_employed_adult_views", "employed_adult_views"),
+                                  ("p", "stream_user_profiles", "user_profiles")):
+        got = getattr(ratings_streams, stream)(spark, land_r, os.path.join(scratch, folder), 1)
+        assert normalise(got.collect()) == normalise(getattr(ratings_jobs, batch)(spark, odd_dir).collect())
