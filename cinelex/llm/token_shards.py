@@ -40,6 +40,7 @@ FINGERPRINT = -1  # seed, apart from those of the hash's levels
 # A single space between visible characters always starts a token, so the text
 # on either side encodes on its own and repeated words are encoded once.
 BETWEEN_WORDS = re.compile(r" (?<=\S )(?=\S)")
+SPACE = "Ġ"  # how byte-level vocabularies write a space
 CACHED_WORDS = 400_000
 CACHED_LENGTH = 64
 
@@ -53,18 +54,33 @@ class WordCachedEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.opens_word = np.array([str(self.tokenizer.id_to_token(id_)).startswith(SPACE)
+                                    for id_ in range(self.tokenizer.get_vocab_size())])
         self.words: dict[str, bytes] = {}
 
     def _tokenize(self, texts: list[str]) -> list[bytes]:
         return [np.array(encoding.ids, self.dtype).tobytes()
                 for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _tokenize_words(self, words: list[str]) -> list[bytes]:
+        """Ids of each word after a space.  The words go through the tokenizer as
+        one text, whose ids are cut where a token starts with a space."""
+        if not words:
+            return []
+        ids = np.array(self.tokenizer.encode_batch_fast(
+            [" " + " ".join(words)], add_special_tokens=False)[0].ids, self.dtype)
+        raw, cuts = ids.tobytes(), np.flatnonzero(self.opens_word[ids]) * ids.itemsize
+        return [raw[start:end] for start, end in zip(cuts, [*cuts[1:], len(raw)])]
+
     def encode(self, texts: list[str]) -> list[bytes]:
         if len(self.words) >= CACHED_WORDS:
             self.words.clear()
         split = [BETWEEN_WORDS.split(text) for text in texts]
         new = list({word for words in split for word in words[1:] if word not in self.words})
-        self.words.update(zip(new, self._tokenize([" " + word for word in new])))
+        plain = [word for word in new if " " not in word]
+        other = [word for word in new if " " in word]
+        self.words.update(zip(plain, self._tokenize_words(plain), strict=True))
+        self.words.update(zip(other, self._tokenize([" " + word for word in other])))
         starts = self._tokenize([words[0] for words in split])
         encoded = [start + b"".join(map(self.words.__getitem__, words[1:]))
                    for start, words in zip(starts, split)]
