@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelex.llm import byte_bpe, piece_counts, secret_scan, token_shards
-from cinelex.llm.common import documents
+from cinelex.llm import byte_bpe, mixing, piece_counts, secret_scan, sharding, token_shards
+from cinelex.llm.common import documents, word_count
 from cinelex.session import run_folder
 
 
@@ -59,3 +59,24 @@ def piece_token_counts(spark: SparkSession, data_dir: str,
     """Token count of every document under the unigram segmentation of a piece vocabulary."""
     pieces = piece_counts.read_pieces(_tokenizer("piece_bpe_32k.model", tokenizer_dir))
     return piece_counts.count_tokens(documents(spark, data_dir), pieces)
+
+
+MIX_WEIGHTS = [1, 2, 3]
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that a mixture of all sources, weighted 1, 2, 3 in turn, takes of every document."""
+    return mixing.mix(documents(spark, data_dir), word_count("text"), MIX_WEIGHTS).select(
+        "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"),
+        "source", "copies")
+
+
+def interleaved_shards(spark: SparkSession, data_dir: str, n_shards: int = 40) -> DataFrame:
+    """Shard and slot of every document; ``size`` counts 16 bytes a row for its header.
+
+    Shards hold equally many rows (law ``rows``), so adding a shard moves rows
+    between the others and ``grown_shard`` is null.
+    """
+    return sharding.assign_shards(documents(spark, data_dir), n_shards).select(
+        "doc_id", (F.col("size") + 16).alias("size"), "text_crc32", F.lit("rows").alias("law"), "shard",
+        "slot", F.lit(None).cast("int").alias("grown_shard"), "source")
