@@ -11,9 +11,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelex.llm import byte_bpe, mixing, piece_counts, secret_scan, sharding, token_shards
+from cinelex.llm import byte_bpe, mixing, piece_counts, secret_scan, sharding, token_shards, top_products
 from cinelex.llm.common import documents, word_count
 from cinelex.session import run_folder
+from cinelex.sources.tables import table_path
 
 
 def _tokenizer(name: str, folder: str | None) -> str:
@@ -80,3 +81,15 @@ def interleaved_shards(spark: SparkSession, data_dir: str, n_shards: int = 40) -
     return sharding.assign_shards(documents(spark, data_dir), n_shards).select(
         "doc_id", (F.col("size") + 16).alias("size"), "text_crc32", F.lit("rows").alias("law"), "shard",
         "slot", F.lit(None).cast("int").alias("grown_shard"), "source")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str, k: int = 5, every: int = 50) -> DataFrame:
+    """The k highest inner products of each ``every``-th vector with all others.
+
+    Components are turned into whole numbers, floor(256 x), so scores are exact.
+    """
+    vectors = (spark.read.parquet(table_path(data_dir, "embeddings"))
+               .select("vec_id", F.col("embedding").cast("array<double>").alias("vector"))
+               .where("forall(vector, x -> x is not null and not isnan(x) and abs(x) < double('Infinity'))")
+               .withColumn("vector", F.transform("vector", lambda x: F.floor(x * 256))))
+    return top_products.top_k(vectors.where(F.col("vec_id") % every == 0), vectors, k)
