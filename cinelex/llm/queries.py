@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelex.llm import byte_bpe, mixing, piece_counts, secret_scan, sharding, token_shards, top_products
+from cinelex.llm import (byte_bpe, mixing, piece_counts, repeated_passages, secret_scan, sharding,
+                         token_shards, top_products)
 from cinelex.llm.common import documents, word_count
 from cinelex.session import run_folder
 from cinelex.sources.tables import table_path
@@ -93,3 +94,9 @@ def nearest_vectors(spark: SparkSession, data_dir: str, k: int = 5, every: int =
                .where("forall(vector, x -> x is not null and not isnan(x) and abs(x) < double('Infinity'))")
                .withColumn("vector", F.transform("vector", lambda x: F.floor(x * 256))))
     return top_products.top_k(vectors.where(F.col("vec_id") % every == 0), vectors, k)
+
+
+def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words per document, how many lie in repeated 35-word passages, and a digest of the rest."""
+    return repeated_passages.remove_repeats(documents(spark, data_dir)).select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
