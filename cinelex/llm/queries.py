@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelex.llm import (byte_bpe, mixing, piece_counts, repeated_passages, secret_scan, sharding,
-                         token_shards, top_products)
+from cinelex.llm import (byte_bpe, mixing, piece_counts, quality_rules, repeated_passages,
+                         secret_scan, sharding, shingle_join, token_shards, top_products)
 from cinelex.llm.common import documents, word_count
 from cinelex.session import run_folder
 from cinelex.sources.tables import table_path
@@ -100,3 +100,15 @@ def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words per document, how many lie in repeated 35-word passages, and a digest of the rest."""
     return repeated_passages.remove_repeats(documents(spark, data_dir)).select(
         "doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and verdict of the quality rules for every document."""
+    return quality_rules.assess(documents(spark, data_dir)).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+        "kept", "log_perplexity")
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies of every document, by Jaccard similarity of 4-word shingles."""
+    return shingle_join.link_components(documents(spark, data_dir))
