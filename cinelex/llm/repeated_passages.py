@@ -8,7 +8,7 @@ run of words for each: the one with the lowest hash inside the window.  Equal
 windows hold equal runs at different positions, so a window's run is counted at
 least as often as the window: the sketch can only overestimate, and neighbours
 mostly share their run, which makes a fourteenth of the keys.  A second pass
-groups the windows that may be repeated by a 128-bit fingerprint of their words.
+groups the windows that may be repeated by a 96-bit fingerprint of their words.
 """
 
 from __future__ import annotations
@@ -80,35 +80,28 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, SLICE):
-                yield from per_slice(batch.slice(at, SLICE))
-
-    def per_slice(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        taken, places, prints = [], [], []
-        for row, (text, mark) in enumerate(zip(rows.column("text"), rows.column("mark").to_pylist())):
-            words = text.as_py().split()
-            if len(words) < window:
-                continue
-            hashes = word_hashes(words)
-            runs, lowest = _window_runs(hashes, window)
-            starts = np.flatnonzero(count_sketch.maybe_repeated(sketch.value, runs)[lowest])
-            if len(starts):
-                taken.append(np.full(len(starts), row))
-                places.append(starts + (mark << 32))
-                prints.append(run_hashes(hashes, window)[starts].view(np.int64))
-        if taken:
-            prints = np.concatenate(prints)
-            yield pa.RecordBatch.from_arrays(
-                [rows.column("key").take(pa.array(np.concatenate(taken))), pa.array(np.concatenate(places)),
-                 pa.array(prints[:, 0]), pa.array(prints[:, 1])], ["key", "place", "high", "low"])
+            taken, starts, prints = [], [], []
+            for row, text in enumerate(batch.column("text")):
+                words = text.as_py().split()
+                if len(words) < window:
+                    continue
+                hashes = word_hashes(words)
+                runs, lowest = _window_runs(hashes, window)
+                at = np.flatnonzero(count_sketch.maybe_repeated(sketch.value, runs)[lowest])
+                taken.append(np.full(len(at), row))
+                starts.append(at)
+                prints.append(run_hashes(hashes, window)[at])
+            if taken and sum(map(len, taken)):
+                yield _rows(batch, np.concatenate(taken), np.concatenate(starts), np.concatenate(prints))
 
     kind = key_type(docs, id_col)
-    windows = texts.mapInArrow(candidates, f"key {kind}, place long, high long, low long")
-    repeated = (windows.groupBy("high", "low").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    windows = texts.mapInArrow(candidates, f"key {kind}, mark int, first int, last int, high long, low int")
+    weight = F.when(F.col("first") < 0, 2).otherwise(1)
+    repeated = (windows.groupBy("high", "low").agg(F.sum(weight).alias("n")).where("n > 1")
                 .select("high", "low"))
-    starts = (windows.join(repeated, ["high", "low"])
-              .groupBy(F.col("key").alias("of_key"), F.shiftright("place", 32).cast("int").alias("of_mark"))
-              .agg(F.collect_list(F.col("place").bitwiseAND(0xFFFFFFFF).cast("int")).alias("starts")))
+    starts = (windows.where("first >= 0").join(repeated, ["high", "low"])
+              .groupBy(F.col("key").alias("of_key"), F.col("mark").alias("of_mark"))
+              .agg(F.collect_list(F.struct("first", "last")).alias("starts")))
 
     def without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -127,14 +120,41 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             .withColumn("kept", F.col("kept").cast("string")))
 
 
-def _kept(text: bytes, starts: pa.Array | None, window: int) -> tuple[int, int, bytes]:
+def _rows(batch: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray, prints: np.ndarray) -> pa.RecordBatch:
+    """The windows of a batch that may be repeated, as rows for the exact grouping.
+
+    A window that occurs once here is a row of its own.  Windows already found
+    repeated need no answer: each run of them is one row, under the fingerprint
+    of its first, and each distinct one adds a row without a position (``first``
+    is -1) that tells the other batches.
+    """
+    high, low = prints[:, 0].view(np.int64), prints[:, 1].astype(np.uint32).view(np.int32)
+    order = np.lexsort((low, high))
+    fresh = np.r_[True, (np.diff(high[order]) != 0) | (np.diff(low[order]) != 0)]
+    group = np.cumsum(fresh) - 1
+    several = np.bincount(group) > 1
+    known = np.zeros(len(rows), bool)
+    known[order] = several[group]
+    told = order[fresh][several]
+    follows = np.r_[False, known[1:] & known[:-1] & (np.diff(rows) == 0) & (np.diff(starts) == 1)]
+    heads = np.flatnonzero(~follows)
+    lasts = starts[np.r_[heads[1:], len(rows)] - 1]
+    at = np.concatenate([heads, told])
+    source = pa.array(rows[at])
+    return pa.RecordBatch.from_arrays(
+        [batch.column("key").take(source), batch.column("mark").take(source),
+         pa.array(np.r_[starts[heads], np.full(len(told), -1)].astype(np.int32)),
+         pa.array(np.r_[lasts, np.full(len(told), -1)].astype(np.int32)), pa.array(high[at]), pa.array(low[at])],
+        ["key", "mark", "first", "last", "high", "low"])
+
+
+def _kept(text: bytes, starts: pa.StructArray | None, window: int) -> tuple[int, int, bytes]:
     """Number of words, of removed words, and the text that is left."""
     words = text.split()
     if starts is None:
         return len(words), 0, b" ".join(words)
     edges = np.zeros(len(words) + 1, np.int64)
-    at = np.unique(starts.to_numpy())
-    edges[at] += 1
-    edges[at + window] -= 1
+    np.add.at(edges, starts.field("first").to_numpy(), 1)
+    np.add.at(edges, starts.field("last").to_numpy() + window, -1)
     left = np.flatnonzero(np.cumsum(edges[:-1]) == 0).tolist()
     return len(words), len(words) - len(left), b" ".join([words[i] for i in left])

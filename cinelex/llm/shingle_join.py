@@ -102,6 +102,35 @@ def _difference(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .mapInArrow(compare, "a long, b long, n_a long, n_b long, differ long"))
 
 
+def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) that link."""
+    return (_difference(pairs, sets).where(_linked(F.col("differ"), F.col("n_a") + F.col("n_b")))
+            .select("a", "b"))
+
+
+def _apart(pairs: DataFrame, links: DataFrame) -> DataFrame:
+    """The pairs (a, b, ...) that ``links`` do not connect."""
+    labels = smallest_reachable(links)
+    for end in ("a", "b"):
+        pairs = (pairs.join(labels.select(F.col("id").alias(end), F.col("label").alias(f"label_{end}")), end, "left")
+                 .withColumn(f"label_{end}", F.coalesce(f"label_{end}", end)))
+    return pairs.where("label_a <> label_b").drop("label_a", "label_b")
+
+
+def _members(pairs: DataFrame, end: str, grouped: DataFrame) -> DataFrame:
+    """Put every member of ``grouped`` in the place of its head at one end of ``pairs``."""
+    return pairs.join(grouped.select(F.col("head").alias(end), F.col("id").alias(f"id_{end}"),
+                                     F.col("off").alias(f"off_{end}"), F.col("n").alias(f"n_{end}")), end)
+
+
+def _possible(members: DataFrame) -> DataFrame:
+    """Pairs of members that may link by their sizes and by their distances to their heads."""
+    sizes = F.col("n_a") + F.col("n_b")
+    return members.where(_linked(F.col("differ") - F.col("off_a") - F.col("off_b"), sizes)
+                         & _linked(F.abs(F.col("n_a") - F.col("n_b")), sizes)).select(
+        F.col("id_a").alias("a"), F.col("id_b").alias("b"))
+
+
 def link_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The group of every document that links connect: one row per input row.
 
@@ -127,8 +156,7 @@ def link_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     proposed = (entries.join(leaders.where("sets > 1"), ["token", "block"]).where("id <> a")
                 .groupBy(F.col("id").alias("b"), "a").agg(F.count(F.lit(1)).alias("times"))
                 .groupBy("b").agg(F.max_by("a", F.struct("times", -F.col("a"))).alias("a")))
-    first = (_difference(proposed, sets).where(_linked(F.col("differ"), F.col("n_a") + F.col("n_b")))
-             .select("a", "b").checkpoint())
+    first = _links(proposed, sets).checkpoint()
 
     groups = smallest_reachable(first)
     grouped = (sets.select("id", "n").join(groups, "id", "left")
@@ -151,23 +179,29 @@ def link_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     heads = _difference(meetings, sets).checkpoint()
     linked_heads = heads.where(_linked(F.col("differ"), F.col("n_a") + F.col("n_b"))).select("a", "b")
 
+    links = first.union(linked_heads)
     reach = grouped.groupBy("head").agg(F.max("off").alias("off"), F.max("n").alias("n"))
-    apart = heads.where(~_linked(F.col("differ"), F.col("n_a") + F.col("n_b"))).select("a", "b", "differ")
+    bounds = heads.where(~_linked(F.col("differ"), F.col("n_a") + F.col("n_b"))).select("a", "b", "differ")
     for end in ("a", "b"):
-        apart = apart.join(reach.select(F.col("head").alias(end), F.col("off").alias(f"off_{end}"),
-                                        F.col("n").alias(f"n_{end}")), end)
+        bounds = bounds.join(reach.select(F.col("head").alias(end), F.col("off").alias(f"off_{end}"),
+                                          F.col("n").alias(f"n_{end}")), end)
     # Fewest shingles in which members can differ, by what is known of their heads.
     least = F.col("differ") - F.col("off_a") - F.col("off_b")
-    close = apart.where(_linked(least, F.col("n_a") + F.col("n_b"))).select("a", "b", "differ")
-    for end in ("a", "b"):
-        close = close.join(grouped.select(F.col("head").alias(end), F.col("id").alias(f"id_{end}"),
-                                          F.col("off").alias(f"off_{end}"), F.col("n").alias(f"n_{end}")), end)
-    possible = close.where(_linked(least, F.col("n_a") + F.col("n_b"))
-                           & _linked(F.abs(F.col("n_a") - F.col("n_b")), F.col("n_a") + F.col("n_b")))
-    rest = (_difference(possible.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")), sets)
-            .where(_linked(F.col("differ"), F.col("n_a") + F.col("n_b"))).select("a", "b"))
-
-    labels = smallest_reachable(first.union(linked_heads).union(rest))
+    close = bounds.where(_linked(least, F.col("n_a") + F.col("n_b"))
+                         & (F.col("off_a") + F.col("off_b") > 0)).select("a", "b", "differ")
+
+    # Groups that are connected by now need no further answer.  One head against the
+    # other group's members settles most of the rest; all members meet in what is left.
+    close = _apart(close, links).checkpoint()
+    if not close.isEmpty():
+        only_heads = grouped.where("id = head")
+        halves = [_possible(_members(_members(close, "a", one), "b", other))
+                  for one, other in ((only_heads, grouped), (grouped, only_heads))]
+        links = links.union(_links(halves[0].union(halves[1]).distinct(), sets)).checkpoint()
+        close = _apart(close, links).checkpoint()
+    if not close.isEmpty():
+        links = links.union(_links(_possible(_members(_members(close, "a", grouped), "b", grouped)), sets))
+    labels = smallest_reachable(links)
     components = (classes.join(labels, "id", "left")
                   .select("high", "low", F.coalesce("label", "id").alias("component")))
     return (members.join(components, ["high", "low"], "left")
