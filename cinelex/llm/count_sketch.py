@@ -1,7 +1,7 @@
 """A count-min sketch that tells which 64-bit keys may occur more than once.
 
-Counts stop at two, so the merged sketch is one bit a cell: DEPTH rows of CELLS
-bits, 16 MB, however long the input is.  A key whose cells are all set may be
+Counts stop at two, so the merged sketch is one bit a cell: CELLS bits in one or
+more rows, 32 MB, however long the input is.  A key whose cells are all set may be
 repeated; one with an unset cell certainly is not.  A sketch that is small for
 its input only says "maybe" more often.
 """
@@ -17,21 +17,21 @@ from pyspark.sql import DataFrame
 from cinelex.llm.minimal_hash import mix
 from cinelex.session import ship_package
 
-DEPTH = 2
-CELLS = 1 << 26
+CELLS = 1 << 28
 SEGMENT = 1 << 20
 FLUSH_KEYS = 1 << 21
 
 
-def _cells(keys: np.ndarray) -> np.ndarray:
+def _cells(keys: np.ndarray, rows: int) -> np.ndarray:
     """The cell of every key in each row, numbered through all rows."""
-    return np.concatenate([(mix(keys, row) % np.uint64(CELLS)).astype(np.int64) + row * CELLS
-                           for row in range(DEPTH)])
+    width = CELLS // rows
+    return np.concatenate([(mix(keys, row) % np.uint64(width)).astype(np.int64) + row * width
+                           for row in range(rows)])
 
 
-def _partial(keys: list[np.ndarray]) -> pa.RecordBatch:
+def _partial(keys: list[np.ndarray], rows: int) -> pa.RecordBatch:
     """One sketch of many keys, as the cells that were hit, twice where hit more than once."""
-    cells, counts = np.unique(_cells(np.concatenate(keys)), return_counts=True)
+    cells, counts = np.unique(_cells(np.concatenate(keys), rows), return_counts=True)
     cells = np.repeat(cells, np.minimum(counts, 2))
     segments, starts = np.unique(cells // SEGMENT, return_index=True)
     parts = np.split((cells % SEGMENT).astype(np.uint32), starts[1:])
@@ -44,15 +44,22 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add up the partial sketches of each segment of this partition."""
     counts: dict[int, np.ndarray] = {}
     for row in (row for batch in batches for row in batch.to_pylist()):
-        hits = np.bincount(np.frombuffer(row["cells"], np.uint32), minlength=SEGMENT)
-        counts[row["segment"]] = np.minimum(counts.get(row["segment"], 0) + hits, 2).astype(np.uint8)
+        count = counts.setdefault(row["segment"], np.zeros(SEGMENT, np.uint8))
+        cells = np.frombuffer(row["cells"], np.uint32)
+        again = np.r_[False, cells[1:] == cells[:-1]]
+        for hit in (cells[~again], cells[again]):
+            count[hit] = np.minimum(count[hit] + 1, 2)
     for segment, count in counts.items():
         yield pa.RecordBatch.from_pylist([{"segment": segment, "cells": np.packbits(count > 1).tobytes()}],
                                          pa.schema([("segment", pa.int32()), ("cells", pa.binary())]))
 
 
-def repeated_cells(texts: DataFrame, keys_of: Callable[[bytes], np.ndarray]) -> np.ndarray:
-    """Sketch the keys of all ``texts`` (column ``text``): a bit for every cell hit twice."""
+def repeated_cells(texts: DataFrame, keys_of: Callable[[bytes], np.ndarray],
+                   rows: int = 2) -> np.ndarray:
+    """Sketch the keys of all ``texts`` (column ``text``): a bit for every cell hit twice.
+
+    More rows mistake fewer keys as long as most cells are free, and cost as much more traffic.
+    """
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, held = [], 0
         for batch in batches:
@@ -60,23 +67,23 @@ def repeated_cells(texts: DataFrame, keys_of: Callable[[bytes], np.ndarray]) ->
                 keys.append(keys_of(text.as_py()))
                 held += len(keys[-1])
                 if held >= FLUSH_KEYS:
-                    yield _partial(keys)
+                    yield _partial(keys, rows)
                     keys, held = [], 0
         if held:
-            yield _partial(keys)
+            yield _partial(keys, rows)
 
     ship_package(texts.sparkSession)
     partial = texts.select("text").mapInArrow(sketch, "segment int, cells binary")
     merged = partial.repartition("segment").mapInArrow(_merge, "segment int, cells binary")
-    bits = np.zeros(DEPTH * CELLS // 8, np.uint8)
+    bits = np.zeros(CELLS // 8, np.uint8)
     for row in merged.toLocalIterator():
         start = row.segment * SEGMENT // 8
         bits[start:start + SEGMENT // 8] = np.frombuffer(row.cells, np.uint8)
     return bits
 
 
-def maybe_repeated(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+def maybe_repeated(bits: np.ndarray, keys: np.ndarray, rows: int = 2) -> np.ndarray:
     """Whether each key may occur more than once in what was sketched."""
-    cells = _cells(keys)
+    cells = _cells(keys, rows)
     found = (bits[cells // 8] >> (7 - cells % 8).astype(np.uint8)) & 1
-    return found.reshape(DEPTH, -1).all(axis=0)
+    return found.reshape(rows, -1).all(axis=0)

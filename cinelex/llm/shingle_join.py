@@ -9,7 +9,8 @@ the join reuses what is known about a similar set instead of comparing all:
   share a shingle within their first 15 %; a set that starts with single ones
   is in no list.  Lists are cut into blocks by set size, and a set only looks
   into its own and the neighbouring blocks, at entries early enough in order.
-* Each set is first compared with one leader from its lists.  The groups that
+* Each set is first compared with one leader from its lists: the set with the
+  fewest single shingles, which is what edited copies were made from.  The groups that
   arise meet through their heads: with d(x, y) the number of differing
   shingles, members can only link if d(heads) is at most their own difference
   plus their distances to the heads.  Only members for which that holds are
@@ -54,14 +55,14 @@ def _sets(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Size and fingerprint of every document's set; of those that may link, also the
     shingles and the list entries (with the number of shingles from there on)."""
     texts = keyed_texts(docs, id_col, text_col).withColumn("key", F.col("key").cast("long"))
-    sketch = docs.sparkSession.sparkContext.broadcast(count_sketch.repeated_cells(texts, shingles))
+    sketch = docs.sparkSession.sparkContext.broadcast(count_sketch.repeated_cells(texts, shingles, rows=1))
 
     def per_slice(rows: pa.RecordBatch) -> pa.RecordBatch:
         found = []
         for key, text in zip(rows.column("key").to_pylist(), rows.column("text")):
             own = shingles(text.as_py())
             high, low = np.frombuffer(xxhash.xxh3_128_digest(own.tobytes()), np.int64).tolist()
-            shared = count_sketch.maybe_repeated(sketch.value, own)
+            shared = count_sketch.maybe_repeated(sketch.value, own, rows=1)
             first = len(own) * 3 // 20 + 1
             single = len(own) - int(shared.sum())
             listed = own[shared][:max(0, first - single)].view(np.int64).tolist()
@@ -146,21 +147,25 @@ def link_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     classes = members.where("n > 0").groupBy("high", "low").agg(F.min("key").alias("id"))
     sets = (read.where("tokens is not null and key is not null").groupBy("high", "low")
             .agg(F.min_by(F.struct(F.col("key").alias("id"), "n", "tokens", "shingles"), "key").alias("set"))
-            .select("set.*").checkpoint())
+            .select("set.*", (F.col("set.n") - F.get("set.tokens", F.lit(0)).left).alias("single")).checkpoint())
 
     # Sizes of linked sets differ by less than a factor 1 / ALIKE: at most one block.
     block = F.floor(F.log("n") / F.lit(-np.log(ALIKE))).cast("int")
-    entries = sets.select("id", "n", block.alias("block"), F.inline("tokens"))
+    entries = sets.select("id", "n", "single", block.alias("block"), F.inline("tokens"))
 
-    leaders = entries.groupBy("token", "block").agg(F.min("id").alias("a"), F.count(F.lit(1)).alias("sets"))
+    leaders = (entries.groupBy("token", "block")
+               .agg(F.min(F.struct("single", "id")).alias("leader"), F.count(F.lit(1)).alias("sets"))
+               .select("token", "block", "sets", F.col("leader.id").alias("a")))
     proposed = (entries.join(leaders.where("sets > 1"), ["token", "block"]).where("id <> a")
                 .groupBy(F.col("id").alias("b"), "a").agg(F.count(F.lit(1)).alias("times"))
                 .groupBy("b").agg(F.max_by("a", F.struct("times", -F.col("a"))).alias("a")))
     first = _links(proposed, sets).checkpoint()
 
     groups = smallest_reachable(first)
-    grouped = (sets.select("id", "n").join(groups, "id", "left")
-               .select("id", "n", F.coalesce("label", "id").alias("head")))
+    labelled = sets.select("id", "n", "single").join(groups, "id", "left").withColumn(
+        "label", F.coalesce("label", "id"))
+    chosen = labelled.groupBy("label").agg(F.min(F.struct("single", "id")).alias("head"))
+    grouped = labelled.join(chosen, "label").select("id", "n", F.col("head.id").alias("head"))
     to_head = _difference(grouped.where("id <> head").select(F.col("head").alias("a"), F.col("id").alias("b")),
                           sets).select(F.col("b").alias("id"), F.col("differ").alias("off"))
     grouped = (grouped.join(to_head, "id", "left")
