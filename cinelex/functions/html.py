@@ -14,6 +14,7 @@ div, body or html.
 from __future__ import annotations
 
 import html as _html
+import re
 
 import pandas as pd
 from pyspark.sql import Column, functions as F
@@ -39,6 +40,9 @@ ANY_TAG = r"<[a-zA-Z/!?]" + _ATTRS
 MARKED_TAG = (r"(?i)<(?:/?(p|br|div|h[1-6]|li|ul|ol|table|tr|td|th|title|head|body|html)(?=[\s>/])"
               r"|[a-z/!?])" + _ATTRS)
 
+_TAG_PARTS = re.compile(r"<(/?)([a-zA-Z!?/][^\s/>=]*)(" + _ATTRS + ")", re.ASCII)
+_ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]*))?""", re.ASCII)
+
 
 @F.pandas_udf(StringType())
 def _decode_batch(text: pd.Series) -> pd.Series:
@@ -62,6 +66,42 @@ def visible_html(html: Column) -> Column:
     return F.regexp_replace(html, HIDDEN, "")
 
 
+def _has_id(attributes: str, wanted: str) -> bool:
+    for name, value in _ATTRIBUTE.findall(attributes):
+        if name.lower() == "id":
+            return _html.unescape(value[1:-1] if value[:1] in ("'", '"') else value) == wanted
+    return False
+
+
+def _first_div(page: str, wanted: str) -> str | None:
+    start, depth = None, 0
+    for tag in _TAG_PARTS.finditer(page):
+        closing, name, attributes = tag.groups()
+        if name.lower() != "div":
+            continue
+        if start is not None:
+            depth += -1 if closing else 1
+            if depth == 0:
+                return page[start:tag.start()]
+        elif not closing and _has_id(attributes, wanted):
+            start, depth = tag.end(), 1
+    return None if start is None else page[start:]
+
+
+def div_content(clean_html: Column, block_id: str) -> Column:
+    """Markup inside the first div with this id, nested divs included; NULL without one.
+
+    A div that is never closed runs to the end of the page.  Regular expressions
+    cannot pair nested tags, so a scan of the tags runs over Arrow batches.
+    """
+    @F.pandas_udf(StringType())
+    def content(pages: pd.Series) -> pd.Series:
+        return pages.map(lambda page: None if page is None else _first_div(page, block_id))
+
+    ship_package()
+    return content(clean_html)
+
+
 def paragraph_chunks(clean_html: Column) -> Column:
     """Pieces of the page split at ``<p>`` start tags; piece 0 precedes the first."""
     return F.split(clean_html, P_OPEN, -1)

@@ -27,7 +27,7 @@ from dataclasses import dataclass, field
 
 import pandas as pd
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType,
                                StructField, StructType)
 
@@ -286,3 +286,32 @@ def cluster_lines(assignment: DataFrame, prefix_len: int = 2) -> DataFrame:
              .agg(F.sort_array(F.collect_list(F.struct("bucket", "piece"))).alias("p")))
     body = F.array_join(F.transform("p", lambda x: x["piece"]), " ")
     return lines.select("cluster_id", F.concat(F.col("centre"), F.lit("\t"), body).alias("line"))
+
+
+def compare_settings(clusters: DataFrame, section_words: DataFrame) -> DataFrame:
+    """Per (k, epsilon): clusters with words, the largest one's token share, and section match.
+
+    Section match is the share of token pairs of one section that share a
+    cluster, divided by that share among all token pairs.  Pairs are counted
+    from group sizes, never listed.  NULL where either share is undefined or 0.
+    """
+    setting = ["k", "epsilon"]
+
+    def pairs(n: Column) -> Column:
+        return n.cast("double") * (n - 1) / 2
+
+    def same_share(sizes: DataFrame, *place: str) -> DataFrame:
+        per_place = sizes.groupBy(*setting, *place).agg(
+            F.sum(pairs(F.col("n"))).alias("same"), pairs(F.sum("n")).alias("all"))
+        return per_place.groupBy(*setting).agg(F.try_divide(F.sum("same"), F.sum("all")).alias("share"))
+
+    sizes = clusters.groupBy(*setting, "cluster_id").agg(F.sum("freq").alias("tokens"))
+    report = sizes.groupBy(*setting).agg(
+        F.count(F.lit(1)).alias("n_clusters"), (F.max("tokens") / F.sum("tokens")).alias("largest_share"))
+    placed = (section_words.join(clusters.select(*setting, "cluster_id", "word"), "word")
+              .groupBy(*setting, "cluster_id", "page_id", "section_no").agg(F.sum("n").alias("n")))
+    near = same_share(placed, "page_id", "section_no").withColumnRenamed("share", "near")
+    anywhere = same_share(placed.groupBy(*setting, "cluster_id").agg(F.sum("n").alias("n")))
+    return (report.join(near, setting, "left").join(anywhere, setting, "left")
+            .select(*setting, "n_clusters", "largest_share",
+                    F.try_divide("near", "share").alias("section_match")))

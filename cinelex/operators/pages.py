@@ -13,11 +13,17 @@ from cinelex.functions import html as H
 from cinelex.functions.text import SMALL_WORDS, count_small, letter_words
 
 
-def html_paragraphs(pages: DataFrame, skip: int = 1) -> DataFrame:
-    """Paragraph texts of every page in document order; numbers below ``skip`` dropped."""
-    chunks = H.paragraph_chunks(H.visible_html(F.col("html")))
-    raw = (pages.where(F.col("html").isNotNull())
-           .select("page_id", F.posexplode(chunks).alias("idx", "chunk"))
+def html_paragraphs(pages: DataFrame, skip: int = 1, block_id: str | None = None) -> DataFrame:
+    """Paragraph texts of every page in document order; numbers below ``skip`` dropped.
+
+    With ``block_id``, only the paragraphs inside the div of that id count (and
+    are numbered); pages without such a div give no rows.
+    """
+    clean = (pages.where(F.col("html").isNotNull())
+             .select("page_id", H.visible_html(F.col("html")).alias("clean")))
+    if block_id is not None:
+        clean = clean.select("page_id", H.div_content(F.col("clean"), block_id).alias("clean"))
+    raw = (clean.select("page_id", F.posexplode(H.paragraph_chunks(F.col("clean"))).alias("idx", "chunk"))
            .where(F.col("idx") >= 1 + skip)
            .select("page_id", (F.col("idx") - 1).cast("int").alias("para_no"),
                    H.paragraph_markup_text(F.col("chunk")).alias("raw")))
@@ -43,9 +49,9 @@ def page_vocabulary(pages: DataFrame) -> DataFrame:
     return word_frequencies(html_words(pages))
 
 
-def paragraph_tokens(paragraphs: DataFrame) -> DataFrame:
+def paragraph_tokens(paragraphs: DataFrame, *keep: str) -> DataFrame:
     """Paragraphs with their lower-cased letter-only tokens as an array."""
-    return paragraphs.select("page_id", "para_no",
+    return paragraphs.select("page_id", "para_no", *keep,
                              letter_words(F.col("text"), lower=True).alias("tokens"))
 
 
@@ -56,12 +62,12 @@ def tokenize_words(paragraphs: DataFrame) -> DataFrame:
             .select("page_id", "para_no", F.col("pos").cast("int").alias("pos"), "word"))
 
 
-def small_word_ratio(paragraphs: DataFrame) -> DataFrame:
+def small_word_ratio(paragraphs: DataFrame, *keep: str) -> DataFrame:
     """Per paragraph: tokens, small-word tokens and their ratio (NULL without tokens)."""
-    tokens = paragraph_tokens(paragraphs)
+    tokens = paragraph_tokens(paragraphs, *keep)
     n_words = F.size("tokens").cast("int")
     n_small = count_small(F.col("tokens")).cast("int")
-    return tokens.select("page_id", "para_no", n_words.alias("n_words"), n_small.alias("n_small"),
+    return tokens.select("page_id", "para_no", *keep, n_words.alias("n_words"), n_small.alias("n_small"),
                          F.try_divide(n_small.cast("double"), n_words.cast("double")).alias("ratio"))
 
 
@@ -93,8 +99,8 @@ def _equals(word: str):
     return lambda w: w == word
 
 
-def section_small_word_distribution(pages: DataFrame, skip: int = 1) -> DataFrame:
-    """Distribution of the small words within each h2 section of each page.
+def section_paragraphs(pages: DataFrame, skip: int = 1) -> DataFrame:
+    """Paragraph texts with the number and raw heading of their h2 section.
 
     A paragraph belongs to the section of the nearest h2 before it (section 0
     before the first).  The h2 count before each paragraph is a prefix sum
@@ -122,11 +128,22 @@ def section_small_word_distribution(pages: DataFrame, skip: int = 1) -> DataFram
                  F.col("chunks").alias("chunk"), following.alias("section"))).alias("idx", "piece"))
              .where((F.col("idx") >= 1 + skip) & F.col("piece.chunk").isNotNull())
              .select("page_id", "piece.section.section_no", "piece.section.heading_raw",
-                     H.paragraph_markup_text(F.col("piece.chunk")).alias("raw"))
-             .select("page_id", "section_no", "heading_raw", H.decode_references(F.col("raw")).alias("text")))
-    paras = paras.select(
-        "page_id", F.col("section_no").cast("int").alias("section_no"), "heading_raw",
-        letter_words(F.col("text"), lower=True).alias("tokens"))
+                     H.paragraph_markup_text(F.col("piece.chunk")).alias("raw")))
+    return paras.select("page_id", F.col("section_no").cast("int").alias("section_no"), "heading_raw",
+                        H.decode_references(F.col("raw")).alias("text"))
+
+
+def section_word_counts(pages: DataFrame, skip: int = 1) -> DataFrame:
+    """Occurrences of each word, case kept, in each h2 section of each page."""
+    words = section_paragraphs(pages, skip).select(
+        "page_id", "section_no", F.explode(letter_words(F.col("text"))).alias("word"))
+    return words.groupBy("page_id", "section_no", "word").agg(F.count(F.lit(1)).alias("n"))
+
+
+def section_small_word_distribution(pages: DataFrame, skip: int = 1) -> DataFrame:
+    """Distribution of the small words within each h2 section of each page."""
+    paras = section_paragraphs(pages, skip).select(
+        "page_id", "section_no", "heading_raw", letter_words(F.col("text"), lower=True).alias("tokens"))
     counts = paras.groupBy("page_id", "section_no", "heading_raw").agg(*[
         F.sum(F.size(F.filter("tokens", _equals(s)))).alias(s) for s in SMALL_WORDS])
     total = sum((F.col(s) for s in SMALL_WORDS[1:]), F.col(SMALL_WORDS[0]))

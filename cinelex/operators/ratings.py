@@ -124,6 +124,31 @@ def top_titles(averages: DataFrame, group: str, k: int = 10) -> DataFrame:
             .orderBy(group, "rank"))
 
 
+def signature_titles(matched: DataFrame, group: str, k: int = 10) -> DataFrame:
+    """The k titles whose viewing correlates most with belonging to each group.
+
+    Over all users with a group, the phi coefficient of "is in the group" with
+    "rated the title"; only positive ones are ranked, compared to 9 decimals.
+    Users count once however often they rated a title.
+    """
+    viewed = matched.where(F.col(group).isNotNull()).select("user_id", group, "title").distinct()
+    groups = (viewed.select("user_id", group).distinct()
+              .groupBy(group).agg(F.count(F.lit(1)).alias("n_group")))
+    population = groups.agg(F.sum("n_group")).scalar().cast("double")
+    both = (viewed.groupBy(group, "title").agg(F.count(F.lit(1)).alias("n_both"))
+            .withColumn("n_viewers", F.sum("n_both").over(Window.partitionBy("title"))))
+    counts = both.join(groups, group).withColumn("n", population)
+    g, v, n = F.col("n_group"), F.col("n_viewers"), F.col("n")
+    corr = F.try_divide(n * F.col("n_both") - g.cast("double") * v,
+                        F.sqrt(g * (n - g) * v * (n - v)))
+    order = Window.partitionBy(group).orderBy(
+        F.desc(F.round("corr", 9)), F.desc("n_viewers"), F.asc("title"))
+    return (counts.withColumn("corr", corr).where("corr > 0")
+            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+            .select(group, F.col("rank").cast("int").alias("rank"), "title",
+                    "n_group", "n_viewers", "n_both", "corr"))
+
+
 def movie_genres(films: DataFrame) -> DataFrame:
     """One row per (movie_id, standard genre)."""
     return films.select("movie_id", F.explode(standard_genres(F.col("genres"))).alias("genre"))

@@ -115,6 +115,15 @@ def kmeans_sweep(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     return done.select(F.col("k").cast("int").alias("k"), F.col("epsilon").cast("double").alias("epsilon"), "cluster_id", "centre", "word", "freq")
 
 
+def kmeans_sweep_report(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                        settings: list[tuple[int, float]] | None = None) -> DataFrame:
+    """Compare the sweep's settings: clusters left, largest one's token share, match with sections."""
+    clusters = kmeans_sweep(spark, data_dir, out_dir, settings)
+    folder = run_folder(spark, "section_words")
+    sinks.write_table(P.section_word_counts(spread(T.wiki_pages(spark, data_dir))), folder)
+    return C.compare_settings(clusters, sinks.read_table(spark, folder))
+
+
 def assign_words_to_centres(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train clusters on the page vocabulary, save the model, score the word rows' words."""
     out_dir = out_dir or run_folder(spark, "word_cluster_model")

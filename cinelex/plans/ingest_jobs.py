@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cinelex.operators import ratings as R
 from cinelex.session import run_folder
 from cinelex.sources import dat_files as D
 from cinelex.sources import sinks, tables as T
+from cinelex.sources.text_files import read_dat_files
 
 
 def scan_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,3 +50,24 @@ def ingest_dat_files(spark: SparkSession, data_dir: str, out_dir: str | None = N
     write_ingest(validated, out_dir)
     sinks.write_table(D.line_counts(validated), f"{out_dir}/report")
     return sinks.read_table(spark, f"{out_dir}/verdicts")
+
+
+def profiles_from_dat_files(spark: SparkSession, folder: str, out_dir: str | None = None,
+                            encoding: str = "UTF-8") -> DataFrame:
+    """Write user profiles built from the raw users, movies and ratings files of ``folder``.
+
+    Invalid lines go to a quarantine table unchanged.  Nothing is deduplicated:
+    a repeated rating counts again, a repeated film id repeats its ratings and
+    a repeated user id gives a further profile row.
+    """
+    out_dir = out_dir or run_folder(spark, "profiles_from_dat_files")
+    sinks.write_table(D.validate_lines(read_dat_files(spark, folder, encoding)), f"{out_dir}/_validated")
+    validated = sinks.read_table(spark, f"{out_dir}/_validated")
+    sinks.write_table(D.quarantine_rows(validated), f"{out_dir}/quarantine")
+    users, films, ratings = (D.typed_rows(validated, name)
+                             for name in (D.USERS_FILE, D.MOVIES_FILE, D.RATINGS_FILE))
+    bags = R.ratings_by_user(R.rated_titles(films, ratings))
+    profiles = users.join(bags, "user_id").select(
+        "user_id", "gender", "age", "occupation", "ratings", "n_ratings")
+    sinks.write_table(profiles, f"{out_dir}/profiles")
+    return sinks.read_table(spark, f"{out_dir}/profiles")

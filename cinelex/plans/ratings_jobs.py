@@ -67,6 +67,18 @@ def top_movies_by_age(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
     return R.top_titles(R.avg_rating_by_group(_matched(spark, data_dir), "age"), "age", k)
 
 
+def top_movies_by_age_min_ratings(spark: SparkSession, data_dir: str, k: int = 10,
+                                  min_ratings: int = 20) -> DataFrame:
+    """Top lists per age band without titles that the band has rated only a few times."""
+    averages = avg_rating_by_group(spark, data_dir).where(F.col("n_ratings") >= min_ratings)
+    return R.top_titles(averages, "age", k)
+
+
+def signature_titles_by_occupation(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """What each occupation watches more than others do."""
+    return R.signature_titles(_matched(spark, data_dir), "occupation", k)
+
+
 def top_movies_by_occupation(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     matched = _matched(spark, data_dir).where(F.col("occupation").isNotNull())
     return R.top_titles(R.avg_rating_by_group(matched, "occupation"), "occupation", k)

@@ -31,10 +31,10 @@ fav AS (SELECT user_id, occupation, genre, n FROM (
 """
 
 
-def _top(group_expr: str, group_name: str, where: str = "TRUE") -> str:
+def _top(group_expr: str, group_name: str, where: str = "TRUE", min_ratings: int = 1) -> str:
     return _MATCHED + f"""
 , a AS (SELECT {group_expr} AS {group_name}, title, avg(rating) AS avg_rating, count(*)::BIGINT AS n_ratings
-        FROM m WHERE {where} GROUP BY ALL)
+        FROM m WHERE {where} GROUP BY ALL HAVING count(*) >= {min_ratings})
 SELECT {group_name}, rk::INTEGER AS rank, title, avg_rating, n_ratings FROM (
   SELECT *, row_number() OVER (PARTITION BY {group_name} ORDER BY avg_rating DESC, n_ratings DESC, title) AS rk
   FROM a) WHERE rk <= 10
@@ -46,6 +46,7 @@ SELECT age, title, avg(rating) AS avg_rating, count(*)::BIGINT AS n_ratings FROM
 """
 
 TOP_TITLES_BY_AGE = _top("age", "age")
+TOP_TITLES_BY_AGE_RATED_20_TIMES = _top("age", "age", min_ratings=20)
 TOP_TITLES_BY_OCCUPATION = _top("occupation", "occupation", "occupation IS NOT NULL")
 TOP_TITLES_BY_GENDER = _top("upper(trim(gender))", "gender", "upper(trim(gender)) IN ('M', 'F')")
 
@@ -220,3 +221,17 @@ SELECT r.user_id,
 FROM film_ratings r JOIN films f ON f.movie_id = r.movie_id
 WHERE r.rating BETWEEN 1 AND 5 GROUP BY r.user_id
 """
+
+SIGNATURE_TITLES_BY_OCCUPATION = _MATCHED + """
+, p AS (SELECT DISTINCT user_id, occupation, title FROM m WHERE occupation IS NOT NULL),
+n AS (SELECT count(DISTINCT user_id)::DOUBLE AS n FROM p),
+g AS (SELECT occupation, count(DISTINCT user_id) AS n_group FROM p GROUP BY occupation),
+t AS (SELECT title, count(*) AS n_viewers FROM p GROUP BY title),
+b AS (SELECT occupation, title, count(*) AS n_both FROM p GROUP BY ALL),
+c AS (SELECT *, (n * n_both - n_group::DOUBLE * n_viewers)
+          / sqrt(nullif(n_group * (n - n_group) * n_viewers * (n - n_viewers), 0)) AS corr
+      FROM b JOIN g USING (occupation) JOIN t USING (title), n)
+SELECT occupation, rk::INTEGER AS rank, title, n_group, n_viewers, n_both, corr FROM (
+  SELECT *, row_number() OVER (PARTITION BY occupation ORDER BY round(corr, 9) DESC, n_viewers DESC, title) AS rk
+  FROM c WHERE corr > 0) WHERE rk <= 10
+"""

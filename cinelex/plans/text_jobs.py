@@ -10,6 +10,7 @@ from cinelex.operators import pages as P
 from cinelex.session import run_folder, spread
 from cinelex.sources import sinks, tables as T
 from cinelex.sources import word_rows as W
+from cinelex.sources.text_files import numbered, read_lines
 
 SUBSTITUTION_LETTERS = ["a", "e", "i"]
 
@@ -39,6 +40,14 @@ def small_word_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.small_word_ratio(html_paragraphs(spark, data_dir))
 
 
+def article_small_word_ratios(spark: SparkSession, data_dir: str, block_id: str = "article-text",
+                              skip: int = 1) -> DataFrame:
+    """Text and small-word ratio of the paragraphs inside each page's article body."""
+    paragraphs = P.html_paragraphs(_pages(spark, data_dir), skip, block_id)
+    return P.small_word_ratio(paragraphs, "text").select(
+        "page_id", "para_no", "text", "n_words", "n_small", "ratio")
+
+
 def paragraph_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.paragraph_stats(small_word_ratio(spark, data_dir))
 
@@ -76,6 +85,14 @@ def word_rows_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None
     return W.roundtrip(scan_word_rows(spark, data_dir).select("line_id", "words"), out_dir)
 
 
+def word_file_save_and_reload(spark: SparkSession, path: str, out_dir: str | None = None,
+                              encoding: str = "UTF-8") -> DataFrame:
+    """Word rows of a raw ``;``-separated text file, saved as a table and loaded from it."""
+    out_dir = out_dir or run_folder(spark, "word_file")
+    rows = W.scan_word_rows(numbered(read_lines(spark, path, encoding)))
+    return W.roundtrip(rows, out_dir).select("words", F.size("words").cast("int").alias("n_words"))
+
+
 def change_letter(spark: SparkSession, data_dir: str, letter: str = "e", seed: int = 0) -> DataFrame:
     rows = scan_word_rows(spark, data_dir)
     return rows.select("line_id", change_letter_expr(F.col("words"), F.col("line_id"), letter, seed).alias("words"))

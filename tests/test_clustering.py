@@ -187,3 +187,22 @@ def test_centre_blocks_give_the_same_assignment(spark, sf0001):
                for r in C.assign(vocab, centres, max_centre_bytes=30).collect()}
     assert len(C._centre_blocks(centres, 30)) > 1
     assert blocked == whole
+
+
+def test_settings_compared_by_counting_pairs(spark):
+    import itertools
+
+    tokens = [(1, 0, "a"), (1, 0, "b"), (1, 0, "a"), (1, 1, "c"), (2, 0, "c"), (2, 0, "b"), (2, 0, "d")]
+    cluster = {"a": 0, "b": 0, "c": 1, "d": 1}
+    words = spark.createDataFrame(tokens, "page_id long, section_no int, word string").groupBy(
+        "page_id", "section_no", "word").count().withColumnRenamed("count", "n")
+    clusters = spark.createDataFrame([(2, 0.5, c, w, 1 + c) for w, c in cluster.items()],
+                                     "k int, epsilon double, cluster_id int, word string, freq long")
+    pairs = [(x[:2] == y[:2], cluster[x[2]] == cluster[y[2]]) for x, y in itertools.combinations(tokens, 2)]
+    near = [same for together, same in pairs if together]
+    want = (sum(near) / len(near)) / (sum(same for _, same in pairs) / len(pairs))
+    row, = C.compare_settings(clusters, words).collect()
+    assert (row.k, row.n_clusters, round(row.largest_share, 9)) == (2, 2, round(4 / 6, 9))
+    assert abs(row.section_match - want) < 1e-12
+    alone, = C.compare_settings(clusters, words.where("word = 'none'")).collect()
+    assert alone.section_match is None

@@ -143,3 +143,22 @@ def test_stray_angle_brackets_neither_crash_nor_lose_words(spark):
     assert " ".join(words[1]).endswith("keep these words a bold end")
     assert words[2][:2] == ["first", "x"] and len(words[2]) > 20_000
     assert P.html_paragraphs(pages).count() == 3
+
+
+def test_article_body_only(spark):
+    # Made-up pages: nested divs, an id inside another attribute's value, a body never closed.
+    body = '<p>drop</p><div><p>The end</p></div><a title="</div>">x</a><p>last one'
+    rows = [(1, "u", None, f'<p>menu</p><DIV class=a ID="article-text">{body}</div><p>footer</p>'),
+            (2, "u", None, f"<div title='id=article-text'><p>no</p></div><div id=article-text>{body}"),
+            (3, "u", None, "<div data-id='article-text'><p>a</p><p>b</p></div>"), (4, "u", None, None),
+            (5, "u", None, f"<div id='article-text'>{body}</div><div id='article-text'><p>a<p>b</div>")]
+    got = P.html_paragraphs(_pages(spark, rows), 1, "article-text").collect()
+    assert sorted((r.page_id, r.para_no, r.text) for r in got) == [
+        (page, number, text) for page in (1, 2, 5) for number, text in ((1, "The end"), (2, "last one"))]
+
+
+def test_article_ratios_follow_paragraph_ratios(spark, sf0001):
+    rows = text_jobs.article_small_word_ratios(spark, sf0001).collect()
+    paragraphs = collections.Counter(r.text for r in text_jobs.html_paragraphs(spark, sf0001, skip=0).collect())
+    assert rows and not collections.Counter(r.text for r in rows) - paragraphs
+    assert all(r.ratio == (r.n_small / r.n_words if r.n_words else None) for r in rows)
