@@ -11,10 +11,10 @@ the join reuses what is known about a similar set instead of comparing all:
   into its own and the neighbouring blocks, at entries early enough in order.
 * Each set is first compared with one leader from its lists: the set with the
   fewest single shingles, which is what edited copies were made from.  The groups that
-  arise meet through their heads: with d(x, y) the number of differing
-  shingles, members can only link if d(heads) is at most their own difference
-  plus their distances to the heads.  Only members for which that holds are
-  compared themselves.
+  arise meet through their heads.  Shingles that occur in one set only always
+  differ; with d(x, y) the number of all other differing shingles, members a and
+  b of heads A and B have d(a, b) >= d(A, B) - d(a, A) - d(b, B).  Only members
+  that may link by this bound are compared themselves.
 """
 
 from __future__ import annotations
@@ -121,13 +121,13 @@ def _apart(pairs: DataFrame, links: DataFrame) -> DataFrame:
 def _members(pairs: DataFrame, end: str, grouped: DataFrame) -> DataFrame:
     """Put every member of ``grouped`` in the place of its head at one end of ``pairs``."""
     return pairs.join(grouped.select(F.col("head").alias(end), F.col("id").alias(f"id_{end}"),
-                                     F.col("off").alias(f"off_{end}"), F.col("n").alias(f"n_{end}")), end)
+                                     F.col("reach").alias(f"reach_{end}"), F.col("n").alias(f"n_{end}")), end)
 
 
 def _possible(members: DataFrame) -> DataFrame:
     """Pairs of members that may link by their sizes and by their distances to their heads."""
     sizes = F.col("n_a") + F.col("n_b")
-    return members.where(_linked(F.col("differ") - F.col("off_a") - F.col("off_b"), sizes)
+    return members.where(_linked(F.col("apart") - F.col("reach_a") - F.col("reach_b"), sizes)
                          & _linked(F.abs(F.col("n_a") - F.col("n_b")), sizes)).select(
         F.col("id_a").alias("a"), F.col("id_b").alias("b"))
 
@@ -165,11 +165,14 @@ def link_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     labelled = sets.select("id", "n", "single").join(groups, "id", "left").withColumn(
         "label", F.coalesce("label", "id"))
     chosen = labelled.groupBy("label").agg(F.min(F.struct("single", "id")).alias("head"))
-    grouped = labelled.join(chosen, "label").select("id", "n", F.col("head.id").alias("head"))
+    grouped = labelled.join(chosen, "label").select("id", "n", "single", "head.id", "head.single").toDF(
+        "id", "n", "single", "head", "head_single")
     to_head = _difference(grouped.where("id <> head").select(F.col("head").alias("a"), F.col("id").alias("b")),
                           sets).select(F.col("b").alias("id"), F.col("differ").alias("off"))
+    # How many shingles closer than its head, single ones of both aside, a member can be to other sets.
+    reach = F.coalesce(F.col("off") - F.col("head_single") - F.col("single"), F.lit(0)) - F.col("single")
     grouped = (grouped.join(to_head, "id", "left")
-               .select("id", "n", "head", F.coalesce("off", F.lit(0)).alias("off")).checkpoint())
+               .select("id", "n", "single", "head", reach.alias("reach")).checkpoint())
 
     # Lists of groups instead of sets: a group has one entry in each block of a list.
     listed = (entries.join(grouped.select("id", "head"), "id").groupBy("token", "block", "head")
@@ -185,18 +188,18 @@ def link_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     linked_heads = heads.where(_linked(F.col("differ"), F.col("n_a") + F.col("n_b"))).select("a", "b")
 
     links = first.union(linked_heads)
-    reach = grouped.groupBy("head").agg(F.max("off").alias("off"), F.max("n").alias("n"))
+    furthest = grouped.groupBy("head").agg(F.max("reach").alias("reach"), F.max("n").alias("n"),
+                                           F.min("single").alias("single"), F.count(F.lit(1)).alias("size"))
     bounds = heads.where(~_linked(F.col("differ"), F.col("n_a") + F.col("n_b"))).select("a", "b", "differ")
     for end in ("a", "b"):
-        bounds = bounds.join(reach.select(F.col("head").alias(end), F.col("off").alias(f"off_{end}"),
-                                          F.col("n").alias(f"n_{end}")), end)
-    # Fewest shingles in which members can differ, by what is known of their heads.
-    least = F.col("differ") - F.col("off_a") - F.col("off_b")
-    close = bounds.where(_linked(least, F.col("n_a") + F.col("n_b"))
-                         & (F.col("off_a") + F.col("off_b") > 0)).select("a", "b", "differ")
+        bounds = bounds.join(furthest.select(F.col("head").alias(end), *(
+            F.col(c).alias(f"{c}_{end}") for c in ("reach", "n", "single", "size"))), end)
+    bounds = bounds.withColumn("apart", F.col("differ") - F.col("single_a") - F.col("single_b"))
+    close = bounds.where(_linked(F.col("apart") - F.col("reach_a") - F.col("reach_b"), F.col("n_a") + F.col("n_b"))
+                         & (F.col("size_a") + F.col("size_b") > 2)).select("a", "b", "apart")
 
     # Groups that are connected by now need no further answer.  One head against the
-    # other group's members settles most of the rest; all members meet in what is left.
+    # other group's members settles most of the rest; the other members meet in what is left.
     close = _apart(close, links).checkpoint()
     if not close.isEmpty():
         only_heads = grouped.where("id = head")
@@ -205,7 +208,8 @@ def link_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         links = links.union(_links(halves[0].union(halves[1]).distinct(), sets)).checkpoint()
         close = _apart(close, links).checkpoint()
     if not close.isEmpty():
-        links = links.union(_links(_possible(_members(_members(close, "a", grouped), "b", grouped)), sets))
+        others = grouped.where("id <> head")
+        links = links.union(_links(_possible(_members(_members(close, "a", others), "b", others)), sets))
     labels = smallest_reachable(links)
     components = (classes.join(labels, "id", "left")
                   .select("high", "low", F.coalesce("label", "id").alias("component")))

@@ -61,6 +61,23 @@ def test_matches_brute_force_around_the_threshold(spark):
     assert got == want
 
 
+def test_edits_of_one_text_that_share_changes(spark):
+    random.seed(5)
+    base = [f"w{i}" for i in range(150)]
+    changes = [(random.randrange(150), f"c{i}") for i in range(12)]
+    texts = []
+    for _ in range(150):
+        # Some changes recur between copies, so copies far from the text can still link with each other.
+        words = edited(base, random.choice([0, 1, 2, 3]))
+        for at, word in random.sample(changes, random.choice([0, 2, 4, 5])):
+            words[at] = word
+        texts.append(" ".join(words))
+    rows = list(enumerate(texts))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {row.doc_id: (row.n_shingles, row.component_id) for row in link_components(docs).collect()}
+    assert got == brute_force(rows)
+
+
 def test_rows_without_keys_repeated_rows_and_empty_tables(spark, odd_documents):
     rows = link_components(odd_documents).collect()
     assert len(rows) == odd_documents.count()
