@@ -52,8 +52,8 @@ def _linked(differ: Column, sizes: Column) -> Column:
 
 
 def _sets(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Size and fingerprint of every document's set; of those that may link, also the
-    shingles and the list entries (with the number of shingles from there on)."""
+    """Size and fingerprint of every document's set; of those that may link, also the shingles
+    that other sets may hold and the list entries (with the number of shingles from there on)."""
     texts = keyed_texts(docs, id_col, text_col).withColumn("key", F.col("key").cast("long"))
     sketch = docs.sparkSession.sparkContext.broadcast(count_sketch.repeated_cells(texts, shingles, rows=1))
 
@@ -69,7 +69,7 @@ def _sets(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
             found.append({"key": key, "n": len(own), "high": high, "low": low,
                           "tokens": [{"token": token, "left": len(own) - single - at}
                                      for at, token in enumerate(listed)] or None,
-                          "shingles": own.tobytes() if listed else None})
+                          "shingles": own[shared].tobytes() if listed else None})
         return pa.RecordBatch.from_pylist(found, pa.schema([
             ("key", pa.int64()), ("n", pa.int64()), ("high", pa.int64()), ("low", pa.int64()),
             ("tokens", pa.list_(pa.struct([("token", pa.int64()), ("left", pa.int32())]))),
@@ -87,20 +87,18 @@ def _difference(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """``pairs`` (a, b) with the sizes ``n_a``, ``n_b`` and ``differ``, the shingles only one has."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            differ, n_a, n_b = [], [], []
-            for one, other in zip(batch.column("of_a"), batch.column("of_b")):
-                a, b = np.frombuffer(one.as_py(), np.uint64), np.frombuffer(other.as_py(), np.uint64)
-                n_a.append(len(a))
-                n_b.append(len(b))
-                differ.append(len(a) + len(b) - 2 * len(np.intersect1d(a, b, assume_unique=True)))
+            common = [len(np.intersect1d(np.frombuffer(one.as_py(), np.uint64), np.frombuffer(other.as_py(), np.uint64),
+                                         assume_unique=True))
+                      for one, other in zip(batch.column("of_a"), batch.column("of_b"))]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("a"), batch.column("b"), *(pa.array(x, pa.int64()) for x in (n_a, n_b, differ))],
-                ["a", "b", "n_a", "n_b", "differ"])
+                [*(batch.column(c) for c in ("a", "b", "n_a", "n_b")), pa.array(common, pa.int64())],
+                ["a", "b", "n_a", "n_b", "common"])
 
-    of_a = sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a"))
-    of_b = sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b"))
-    return (pairs.join(of_a, "a").join(of_b, "b").select("a", "b", "of_a", "of_b")
-            .mapInArrow(compare, "a long, b long, n_a long, n_b long, differ long"))
+    of_a, of_b = (sets.select(F.col("id").alias(end), F.col("n").alias(f"n_{end}"), F.col("shingles").alias(f"of_{end}"))
+                  for end in ("a", "b"))
+    return (pairs.join(of_a, "a").join(of_b, "b").select("a", "b", "n_a", "n_b", "of_a", "of_b")
+            .mapInArrow(compare, "a long, b long, n_a long, n_b long, common long")
+            .select("a", "b", "n_a", "n_b", (F.col("n_a") + F.col("n_b") - 2 * F.col("common")).alias("differ")))
 
 
 def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -196,19 +194,21 @@ def link_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             F.col(c).alias(f"{c}_{end}") for c in ("reach", "n", "single", "size"))), end)
     bounds = bounds.withColumn("apart", F.col("differ") - F.col("single_a") - F.col("single_b"))
     close = bounds.where(_linked(F.col("apart") - F.col("reach_a") - F.col("reach_b"), F.col("n_a") + F.col("n_b"))
-                         & (F.col("size_a") + F.col("size_b") > 2)).select("a", "b", "apart")
+                         & (F.col("size_a") + F.col("size_b") > 2)).select(
+        "a", "b", "apart", (F.least("size_a", "size_b") > 1).alias("several"))
 
     # Groups that are connected by now need no further answer.  One head against the
     # other group's members settles most of the rest; the other members meet in what is left.
-    close = _apart(close, links).checkpoint()
+    close = _apart(close, linked_heads).checkpoint()
     if not close.isEmpty():
         only_heads = grouped.where("id = head")
-        halves = [_possible(_members(_members(close, "a", one), "b", other))
-                  for one, other in ((only_heads, grouped), (grouped, only_heads))]
+        halves = [_possible(_members(_members(close, one, only_heads), other, grouped))
+                  for one, other in (("a", "b"), ("b", "a"))]
         links = links.union(_links(halves[0].union(halves[1]).distinct(), sets)).checkpoint()
-        close = _apart(close, links).checkpoint()
+        close = close.where("several")
     if not close.isEmpty():
         others = grouped.where("id <> head")
+        close = _apart(close, links)
         links = links.union(_links(_possible(_members(_members(close, "a", others), "b", others)), sets))
     labels = smallest_reachable(links)
     components = (classes.join(labels, "id", "left")
