@@ -3,7 +3,8 @@
 A text that a language's spelling model finds far more surprising than most is
 noise, code or another language; one far less surprising repeats a few common
 words.  The band of each language reaches from a fraction to a multiple of its
-median perplexity, so no set share of the texts has to fail.
+median perplexity, so no set share of the texts has to fail.  The models learn
+from noise as well, so texts full of symbols fail by a rule of their own.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ SPACES = " \t\n\r\x0b\x0c"
 LEAST_WORDS = 50
 MOST_REPEATED = 0.5
 REPEAT_WORDS = 3
+MOST_SYMBOLS = 0.2  # for each word
 BELOW, ABOVE = 0.6, 2.2  # perplexity as a multiple of the language's median
 
 STATS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -82,10 +84,11 @@ def assess(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     failed = ((F.col("n_words") < LEAST_WORDS)
               | (F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words")))
     judged = scored.withColumn("base_failed", failed).checkpoint()
+    noisy = F.col("n_symbols") > MOST_SYMBOLS * F.col("n_words")
     # One row for each language.
-    bands = judged.where("not base_failed").groupBy("lang").agg(
+    bands = judged.where(~F.col("base_failed") & ~noisy).groupBy("lang").agg(
         F.percentile_approx("log_perplexity", 0.5).alias("median"))
     inside = F.exp(F.col("log_perplexity") - F.col("median")).between(BELOW, ABOVE)
     return judged.join(F.broadcast(bands), "lang", "left").select(
         F.col("key").alias(id_col), *STATS, "log_perplexity", "base_failed",
-        (~F.col("base_failed") & F.coalesce(inside, F.lit(False))).alias("kept"))
+        (~F.col("base_failed") & ~noisy & F.coalesce(inside, F.lit(False))).alias("kept"))

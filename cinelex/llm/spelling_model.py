@@ -7,8 +7,8 @@ the discounted share of the n-gram and ``rest`` what its context leaves to
 shorter ones.  Both are stored by 64-bit hash in sorted arrays.
 
 A text may quote another language, so a word's probability is the mean of those
-under its text's language and under a model of all languages together.  Texts
-full of symbols are scored but not learned from, or noise would look familiar.
+under its text's language and under a model of all languages together.  The
+models learn from every text, so tables, markup and code are known to them too.
 
 N-grams rarer than LEAST_SHARE of their language's are left to the shorter
 contexts, so a language has at most ORDER / LEAST_SHARE entries (about 50 MB)
@@ -33,7 +33,6 @@ LEAST_SHARE = 1e-6
 UNSEEN = 1e-6  # probability of a character that its language never uses
 EVERY = "*"  # the model of all languages
 SYMBOLS = b"#*$%&|<>"
-MOST_SYMBOLS = 0.1  # for each word of a text to learn from
 SYMBOLS_EACH = [SYMBOLS[i:i + 1] for i in range(len(SYMBOLS))]
 START, END = "\x02", "\x03"
 CACHED_WORDS = 300_000
@@ -66,9 +65,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         words: dict[str, Counter] = {}
         for text, lang in zip(batch.column("text"), batch.column("lang").to_pylist()):
-            found = text.as_py().split()
-            if sum(map(text.as_py().count, SYMBOLS_EACH)) <= MOST_SYMBOLS * len(found):
-                words.setdefault(lang, Counter()).update(found)
+            words.setdefault(lang, Counter()).update(text.as_py().split())
         words[EVERY] = sum(words.values(), Counter())
         for lang, counts in words.items():
             if not counts:

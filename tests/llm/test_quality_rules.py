@@ -11,7 +11,7 @@ import pytest
 
 from cinelex.llm.quality_rules import assess
 from cinelex.llm.queries import quality_verdicts
-from cinelex.llm.spelling_model import END, ORDER, START, UNSEEN, train
+from cinelex.llm.spelling_model import END, ORDER, START, UNSEEN, count_grams, train
 
 
 def plain_stats(text):
@@ -65,3 +65,10 @@ def test_probabilities_sum_to_one(spark, context):
     # What the characters of the language leave is shared by all 1 / UNSEEN that might follow.
     total = sum(map(chance, [*characters, END])) + chance("Ω") * (1 / UNSEEN - len(characters) - 1)
     assert math.isclose(total, 1.0, abs_tol=1e-4)
+
+
+def test_texts_full_of_symbols_are_learned_from(spark):
+    texts = ["plain words only", "| name | size |\n| zebra | 7 |"]
+    grams = count_grams(spark.createDataFrame([("en", text.encode()) for text in texts], "lang string, text binary"))
+    counts = {row.gram: row.n for row in grams.where(f"lang = 'en' and order = {ORDER}").collect()}
+    assert counts["zebr"] == 1 and counts[START * (ORDER - 1) + "|"] == 6
