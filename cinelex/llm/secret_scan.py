@@ -31,6 +31,9 @@ ASSIGNED_CHARS = 12
 
 # Strings that may be keys; they must also hold a letter and a digit.
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=.-])[A-Za-z0-9+/_=.-]{20,}")
+CANDIDATE_CHARS = 20
+# Names before a value; "=" at the end of a string is padding.
+NAMES = re.compile(r"(?:[A-Za-z_.-][A-Za-z0-9_.-]*=+(?=[^=]))+")
 LETTER, DIGIT = re.compile("[A-Za-z]"), re.compile("[0-9]")
 SENSITIVE = re.compile(r"(?ai)key|secret|token|passw|passphrase|credential|bearer|auth|private|"
                        r"signature|login")
@@ -80,18 +83,32 @@ def find_spans(text: str, novelty: float = 0.9) -> list[tuple[str, int, int]]:
     return sorted(found, key=lambda span: (span[1], KINDS.index(span[0])))
 
 
-def _novel(text: str, novelty: float, taken: list[tuple[int, int]]) -> Iterator[tuple[str, int, int]]:
+def _candidates(text: str) -> Iterator[tuple[int, int, int]]:
+    """(start of its context, start, end) of every string that may be a key.
+
+    Of ``NAME=value`` only the value is one, and the name belongs to its context.
+    """
     for match in CANDIDATE.finditer(text):
         start, end = match.span()
-        if not (DIGIT.search(match[0]) and LETTER.search(match[0])):
+        context = max(0, start - CONTEXT_CHARS)
+        names = NAMES.match(match[0])
+        if names and len(match[0]) - names.end() >= CANDIDATE_CHARS:
+            start += names.end()
+        yield context, start, end
+
+
+def _novel(text: str, novelty: float, taken: list[tuple[int, int]]) -> Iterator[tuple[str, int, int]]:
+    for context, start, end in _candidates(text):
+        string = text[start:end]
+        if not (DIGIT.search(string) and LETTER.search(string)):
             continue
-        if not SENSITIVE.search(text, max(0, start - CONTEXT_CHARS), start):
+        if not SENSITIVE.search(text, context, start):
             continue
         if any(start < other_end and other_start < end for other_start, other_end in taken):
             continue
-        added = new_bytes(match[0], text[max(0, start - SURROUNDING_CHARS):start],
+        added = new_bytes(string, text[max(0, start - SURROUNDING_CHARS):start],
                           text[end:end + SURROUNDING_CHARS])
-        if added >= novelty * len(match[0]):
+        if added >= novelty * len(string):
             yield "novel", start, end
 
 
