@@ -38,6 +38,12 @@ LETTER, DIGIT = re.compile("[A-Za-z]"), re.compile("[0-9]")
 SENSITIVE = re.compile(r"(?ai)key|secret|token|passw|passphrase|credential|bearer|auth|private|"
                        r"signature|login")
 CONTEXT_CHARS = 48
+# Between the lines of a key that is broken over several, quoted or escaped ones too.
+BREAK = r"""(?:["'+,;\\\x20\t]*\r?\n["'+>#*\s]*|["']?\\(?:r\\)?(?=n))"""
+LINE_BREAK = re.compile(BREAK)
+# The last line of a key block, if too short for a candidate: padded or before an end mark.
+TAIL = re.compile(BREAK + r"(?:[A-Za-z0-9+/]{1,18}={1,2}(?![A-Za-z0-9+/_=.-])"
+                  r"|[A-Za-z0-9+/]{1,19}(?=" + BREAK + r"n?(?:=[A-Za-z0-9+/]{4}" + BREAK + r"n?)?-----END))")
 SURROUNDING_CHARS = 2048
 
 # Words that code and configuration use in names, priming the compressor.
@@ -98,11 +104,14 @@ def _candidates(text: str) -> Iterator[tuple[int, int, int]]:
 
 
 def _novel(text: str, novelty: float, taken: list[tuple[int, int]]) -> Iterator[tuple[str, int, int]]:
+    before = None  # end of the last string near a sensitive word; the next line shares its context
     for context, start, end in _candidates(text):
         string = text[start:end]
-        if not (DIGIT.search(string) and LETTER.search(string)):
+        follows = before is not None and LINE_BREAK.fullmatch(text, before, start)
+        if not (follows or SENSITIVE.search(text, context, start)):
             continue
-        if not SENSITIVE.search(text, context, start):
+        before = end
+        if not (DIGIT.search(string) and LETTER.search(string)):
             continue
         if any(start < other_end and other_start < end for other_start, other_end in taken):
             continue
@@ -110,6 +119,8 @@ def _novel(text: str, novelty: float, taken: list[tuple[int, int]]) -> Iterator[
                           text[end:end + SURROUNDING_CHARS])
         if added >= novelty * len(string):
             yield "novel", start, end
+            if tail := TAIL.match(text, end):
+                yield "novel", LINE_BREAK.match(text, end).end(), tail.end()
 
 
 def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
