@@ -3,13 +3,18 @@
 Three patterns find assigned, access-key and hexadecimal secrets.  Beyond
 these, a string near a word such as "key" or "auth" is reported when it is new
 to a compressor that already knows the text around it and common identifiers:
-names and prose repeat what surrounds them, random keys do not.
+names and prose repeat what surrounds them, random keys do not.  Other copies of
+the string itself do not count as known, and the bytes that it adds are compared
+with those of a random string of its length and alphabet.
 """
 
 from __future__ import annotations
 
+import random
 import re
 from collections.abc import Iterator
+from functools import lru_cache
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 import pandas as pd
 import pyarrow as pa
@@ -39,12 +44,14 @@ SENSITIVE = re.compile(r"(?ai)key|secret|token|passw|passphrase|credential|beare
                        r"signature|login")
 CONTEXT_CHARS = 48
 # Between the lines of a key that is broken over several, quoted or escaped ones too.
-BREAK = r"""(?:["'+,;\\\x20\t]*\r?\n["'+>#*\s]*|["']?\\(?:r\\)?(?=n))"""
+BREAK = r"""(?:["'+,;\\\x20\t]*\r?\n["'>#*\s]*|["']?\\(?:r\\)?(?=n))"""
 LINE_BREAK = re.compile(BREAK)
 # The last line of a key block, if too short for a candidate: padded or before an end mark.
 TAIL = re.compile(BREAK + r"(?:[A-Za-z0-9+/]{1,18}={1,2}(?![A-Za-z0-9+/_=.-])"
                   r"|[A-Za-z0-9+/]{1,19}(?=" + BREAK + r"n?(?:=[A-Za-z0-9+/]{4}" + BREAK + r"n?)?-----END))")
 SURROUNDING_CHARS = 2048
+ALPHABETS = [digits + "ABCDEF", digits + "abcdef", digits + ascii_uppercase, digits + ascii_lowercase,
+             digits + ascii_letters]
 
 # Words that code and configuration use in names, priming the compressor.
 IDENTIFIERS = (
@@ -75,11 +82,32 @@ def new_bytes(string: str, before: str, after: str) -> int:
     return len(compressor.compress(string.encode())) - len(compressor.compress(b""))
 
 
+def _surroundings(text: str, start: int, end: int) -> tuple[str, str]:
+    """The text before and after a string, with other copies of the string blanked out."""
+    string, reach = text[start:end], SURROUNDING_CHARS + end - start  # holds copies on the edge whole
+    before, after = (part.replace(string, "\n" * len(string))
+                     for part in (text[max(0, start - reach):start], text[end:end + reach]))
+    return before[-SURROUNDING_CHARS:], after[:SURROUNDING_CHARS]
+
+
+@lru_cache(maxsize=4096)
+def _random_bytes(alphabet: str, length: int) -> int:
+    """Compressed bytes that a random string adds, at most its length."""
+    return min(length, new_bytes("".join(random.Random(length).choices(alphabet, k=length)), "", ""))
+
+
+def _alphabet(string: str) -> str:
+    """The smallest usual alphabet of keys that has all characters of ``string``."""
+    used = set(string.rstrip("="))
+    return next((letters for letters in ALPHABETS if used <= set(letters)),
+                ALPHABETS[-1] + "".join(sorted(used - set(ALPHABETS[-1]))))
+
+
 def find_spans(text: str, novelty: float = 0.9) -> list[tuple[str, int, int]]:
     """(kind, start, end) of every secret, by start and then kind; ends are exclusive.
 
-    ``novelty`` is the share of a string's length that must be left after
-    compression.  Strings that overlap a pattern's match are not reported again.
+    ``novelty`` is the least size of a compressed string, as a share of that of a
+    random one.  Strings that overlap a pattern's match are not reported again.
     """
     found = [("assign", m.start(), m.end()) for m in ASSIGN.finditer(text)
              if len(m[2]) >= ASSIGNED_CHARS]
@@ -107,17 +135,16 @@ def _novel(text: str, novelty: float, taken: list[tuple[int, int]]) -> Iterator[
     before = None  # end of the last string near a sensitive word; the next line shares its context
     for context, start, end in _candidates(text):
         string = text[start:end]
-        follows = before is not None and LINE_BREAK.fullmatch(text, before, start)
-        if not (follows or SENSITIVE.search(text, context, start)):
+        line_break = before is not None and LINE_BREAK.match(text, before)
+        if not (line_break and line_break.end() == start or SENSITIVE.search(text, context, start)):
             continue
         before = end
         if not (DIGIT.search(string) and LETTER.search(string)):
             continue
         if any(start < other_end and other_start < end for other_start, other_end in taken):
             continue
-        added = new_bytes(string, text[max(0, start - SURROUNDING_CHARS):start],
-                          text[end:end + SURROUNDING_CHARS])
-        if added >= novelty * len(string):
+        added = new_bytes(string, *_surroundings(text, start, end))
+        if added >= novelty * _random_bytes(_alphabet(string), len(string)):
             yield "novel", start, end
             if tail := TAIL.match(text, end):
                 yield "novel", LINE_BREAK.match(text, end).end(), tail.end()
