@@ -1,12 +1,12 @@
 """Exact Jaccard join of documents on their word shingles.
 
-Two documents link when their sets share at least 85 % of their union, that is,
-when at most 3 / 37 of both sizes together differ.  Copies make most links, so
+Two documents link when their sets share at least a part s of their union, that
+is, when at most (1 - s) / (1 + s) of both sizes together differ.  Copies make most links, so
 the join reuses what is known about a similar set instead of comparing all:
 
 * Equal sets are one set from the start.
 * Shingles are ordered so that those which occur once come first.  Linked sets
-  share a shingle within their first 15 %; a set that starts with single ones
+  share a shingle within their first part 1 - s; a set that starts with single ones
   is in no list.  Lists are cut into blocks by set size, and a set only looks
   into its own and the neighbouring blocks, at entries early enough in order.
 * Each set is first compared with one leader from its lists: the set with the
@@ -19,7 +19,9 @@ the join reuses what is known about a similar set instead of comparing all:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -47,23 +49,25 @@ def shingles(text: bytes, words: int = WORDS) -> np.ndarray:
     return np.unique(run_hashes(word_hashes(found)[:, 0], min(words, len(found))))
 
 
-def _linked(differ: Column, sizes: Column) -> Column:
-    return 37 * differ <= 3 * sizes
+def _linked(alike: Fraction, differ: Column, sizes: Column) -> Column:
+    return ((alike.denominator + alike.numerator) * differ
+            <= (alike.denominator - alike.numerator) * sizes)
 
 
-def _sets(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+def _sets(docs: DataFrame, id_col: str, text_col: str, words: int, alike: Fraction) -> DataFrame:
     """Size and fingerprint of every document's set; of those that may link, also the shingles
     that other sets may hold and the list entries (with the number of shingles from there on)."""
     texts = keyed_texts(docs, id_col, text_col).withColumn("key", F.col("key").cast("long"))
-    sketch = docs.sparkSession.sparkContext.broadcast(count_sketch.repeated_cells(texts, shingles, rows=1))
+    sketch = docs.sparkSession.sparkContext.broadcast(count_sketch.repeated_cells(
+        texts, partial(shingles, words=words), rows=1))
 
     def per_slice(rows: pa.RecordBatch) -> pa.RecordBatch:
         found = []
         for key, text in zip(rows.column("key").to_pylist(), rows.column("text")):
-            own = shingles(text.as_py())
+            own = shingles(text.as_py(), words)
             high, low = np.frombuffer(xxhash.xxh3_128_digest(own.tobytes()), np.int64).tolist()
             shared = count_sketch.maybe_repeated(sketch.value, own, rows=1)
-            first = len(own) * 3 // 20 + 1
+            first = int(len(own) * (1 - alike)) + 1
             single = len(own) - int(shared.sum())
             listed = own[shared][:max(0, first - single)].view(np.int64).tolist()
             found.append({"key": key, "n": len(own), "high": high, "low": low,
@@ -101,9 +105,9 @@ def _difference(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .select("a", "b", "n_a", "n_b", (F.col("n_a") + F.col("n_b") - 2 * F.col("common")).alias("differ")))
 
 
-def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _links(pairs: DataFrame, sets: DataFrame, linked: Callable[[Column, Column], Column]) -> DataFrame:
     """The pairs (a, b) that link."""
-    return (_difference(pairs, sets).where(_linked(F.col("differ"), F.col("n_a") + F.col("n_b")))
+    return (_difference(pairs, sets).where(linked(F.col("differ"), F.col("n_a") + F.col("n_b")))
             .select("a", "b"))
 
 
@@ -122,33 +126,37 @@ def _members(pairs: DataFrame, end: str, grouped: DataFrame) -> DataFrame:
                                      F.col("reach").alias(f"reach_{end}"), F.col("n").alias(f"n_{end}")), end)
 
 
-def _possible(members: DataFrame) -> DataFrame:
+def _possible(members: DataFrame, linked: Callable[[Column, Column], Column]) -> DataFrame:
     """Pairs of members that may link by their sizes and by their distances to their heads."""
     sizes = F.col("n_a") + F.col("n_b")
-    return members.where(_linked(F.col("apart") - F.col("reach_a") - F.col("reach_b"), sizes)
-                         & _linked(F.abs(F.col("n_a") - F.col("n_b")), sizes)).select(
+    return members.where(linked(F.col("apart") - F.col("reach_a") - F.col("reach_b"), sizes)
+                         & linked(F.abs(F.col("n_a") - F.col("n_b")), sizes)).select(
         F.col("id_a").alias("a"), F.col("id_b").alias("b"))
 
 
-def link_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def link_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                    words: int = WORDS, alike: float = ALIKE) -> DataFrame:
     """The group of every document that links connect: one row per input row.
 
     Returns ``id_col``, ``n_shingles`` and ``component_id``, the smallest key in
-    reach.  Keys are integers.  Texts without words link with nothing; a row
+    reach.  Documents link from the Jaccard similarity ``alike`` of their shingles
+    of ``words`` words on.  Keys are integers.  Texts without words link with nothing; a row
     without a key belongs to no component; rows that share a key but not a text
     are judged by their own text.
     """
     ship_package(docs.sparkSession)
     checkpoint_root(docs.sparkSession)
-    read = _sets(docs, id_col, text_col).checkpoint()
+    part = Fraction(str(alike))
+    linked = partial(_linked, part)
+    read = _sets(docs, id_col, text_col, words, part).checkpoint()
     members = read.select("key", "n", "high", "low")
     classes = members.where("n > 0").groupBy("high", "low").agg(F.min("key").alias("id"))
     sets = (read.where("tokens is not null and key is not null").groupBy("high", "low")
             .agg(F.min_by(F.struct(F.col("key").alias("id"), "n", "tokens", "shingles"), "key").alias("set"))
             .select("set.*", (F.col("set.n") - F.get("set.tokens", F.lit(0)).left).alias("single")).checkpoint())
 
-    # Sizes of linked sets differ by less than a factor 1 / ALIKE: at most one block.
-    block = F.floor(F.log("n") / F.lit(-np.log(ALIKE))).cast("int")
+    # Sizes of linked sets differ by less than a factor 1 / alike: at most one block.
+    block = F.floor(F.log("n") / F.lit(-np.log(alike))).cast("int")
     entries = sets.select("id", "n", "single", block.alias("block"), F.inline("tokens"))
 
     leaders = (entries.groupBy("token", "block")
@@ -157,7 +165,7 @@ def link_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     proposed = (entries.join(leaders.where("sets > 1"), ["token", "block"]).where("id <> a")
                 .groupBy(F.col("id").alias("b"), "a").agg(F.count(F.lit(1)).alias("times"))
                 .groupBy("b").agg(F.max_by("a", F.struct("times", -F.col("a"))).alias("a")))
-    first = _links(proposed, sets).checkpoint()
+    first = _links(proposed, sets, linked).checkpoint()
 
     groups = smallest_reachable(first)
     labelled = sets.select("id", "n", "single").join(groups, "id", "left").withColumn(
@@ -179,21 +187,22 @@ def link_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     other = listed.select("token", F.explode(F.array(*(F.col("block") + i for i in (-1, 0, 1)))).alias("block"),
                           *(F.col(c).alias(f"{c}_b") for c in ("head", "least", "left")))
     # From its first shared shingle on, each linked set must hold all that they share.
-    enough = 37 * F.least("left_a", "left_b") >= 17 * (F.col("least_a") + F.col("least_b"))
+    enough = ((part.denominator + part.numerator) * F.least("left_a", "left_b").cast("long")
+              >= part.numerator * (F.col("least_a") + F.col("least_b")))
     meetings = (one.join(other, ["token", "block"]).where((F.col("head_a") < F.col("head_b")) & enough)
                 .select(F.col("head_a").alias("a"), F.col("head_b").alias("b")).distinct())
     heads = _difference(meetings, sets).checkpoint()
-    linked_heads = heads.where(_linked(F.col("differ"), F.col("n_a") + F.col("n_b"))).select("a", "b")
+    linked_heads = heads.where(linked(F.col("differ"), F.col("n_a") + F.col("n_b"))).select("a", "b")
 
     links = first.union(linked_heads)
     furthest = grouped.groupBy("head").agg(F.max("reach").alias("reach"), F.max("n").alias("n"),
                                            F.min("single").alias("single"), F.count(F.lit(1)).alias("size"))
-    bounds = heads.where(~_linked(F.col("differ"), F.col("n_a") + F.col("n_b"))).select("a", "b", "differ")
+    bounds = heads.where(~linked(F.col("differ"), F.col("n_a") + F.col("n_b"))).select("a", "b", "differ")
     for end in ("a", "b"):
         bounds = bounds.join(furthest.select(F.col("head").alias(end), *(
             F.col(c).alias(f"{c}_{end}") for c in ("reach", "n", "single", "size"))), end)
     bounds = bounds.withColumn("apart", F.col("differ") - F.col("single_a") - F.col("single_b"))
-    close = bounds.where(_linked(F.col("apart") - F.col("reach_a") - F.col("reach_b"), F.col("n_a") + F.col("n_b"))
+    close = bounds.where(linked(F.col("apart") - F.col("reach_a") - F.col("reach_b"), F.col("n_a") + F.col("n_b"))
                          & (F.col("size_a") + F.col("size_b") > 2)).select(
         "a", "b", "apart", (F.least("size_a", "size_b") > 1).alias("several"))
 
@@ -202,14 +211,14 @@ def link_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     close = _apart(close, linked_heads).checkpoint()
     if not close.isEmpty():
         only_heads = grouped.where("id = head")
-        halves = [_possible(_members(_members(close, one, only_heads), other, grouped))
+        halves = [_possible(_members(_members(close, one, only_heads), other, grouped), linked)
                   for one, other in (("a", "b"), ("b", "a"))]
-        links = links.union(_links(halves[0].union(halves[1]).distinct(), sets)).checkpoint()
+        links = links.union(_links(halves[0].union(halves[1]).distinct(), sets, linked)).checkpoint()
         close = close.where("several")
     if not close.isEmpty():
         others = grouped.where("id <> head")
         close = _apart(close, links)
-        links = links.union(_links(_possible(_members(_members(close, "a", others), "b", others)), sets))
+        links = links.union(_links(_possible(_members(_members(close, "a", others), "b", others), linked), sets, linked))
     labels = smallest_reachable(links)
     components = (classes.join(labels, "id", "left")
                   .select("high", "low", F.coalesce("label", "id").alias("component")))

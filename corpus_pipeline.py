@@ -26,7 +26,7 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first document of every group of near copies."""
-    first = shingle_join.link_components(docs).where("doc_id = component_id").select("doc_id")
+    first = shingle_join.link_components(docs, words=5, alike=0.8).where("doc_id = component_id").select("doc_id")
     return docs.join(first, "doc_id", "left_semi")
 
 

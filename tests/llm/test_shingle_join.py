@@ -4,17 +4,18 @@ from __future__ import annotations
 
 import random
 
+from corpus_pipeline import keep_one_of_near_copies
 from cinelex.llm.components import smallest_reachable
 from cinelex.llm.queries import near_copies
 from cinelex.llm.shingle_join import link_components
 
 
-def brute_force(texts):
+def brute_force(texts, length=4, percent=85):
     """{key: (set size, smallest key in reach)} from all pairs."""
     sets = {}
     for key, text in texts:
         words = (text or "").encode().lower().split()
-        size = min(4, len(words))
+        size = min(length, len(words))
         sets[key] = {tuple(words[i:i + size]) for i in range(len(words) - size + 1)} if words else set()
     label = {key: key for key in sets}
 
@@ -26,10 +27,10 @@ def brute_force(texts):
     keys = sorted((key for key in sets if sets[key]), key=lambda key: len(sets[key]))
     for i, a in enumerate(keys):
         for b in keys[i + 1:]:
-            if 100 * len(sets[a]) < 85 * len(sets[b]):
+            if 100 * len(sets[a]) < percent * len(sets[b]):
                 break
             shared = len(sets[a] & sets[b])
-            if 100 * shared >= 85 * (len(sets[a]) + len(sets[b]) - shared):
+            if 100 * shared >= percent * (len(sets[a]) + len(sets[b]) - shared):
                 low, high = sorted((root(a), root(b)))
                 label[high] = low
     return {key: (len(sets[key]), root(key)) for key in sets}
@@ -61,6 +62,23 @@ def test_matches_brute_force_around_the_threshold(spark):
     assert got == want
 
 
+def test_other_lengths_and_similarities(spark):
+    random.seed(3)
+    base = [f"w{i}" for i in range(1000)]
+    texts = [base, base + [f"n{i}" for i in range(200)]]
+    for group in range(12):
+        words = [f"g{group}w{i}" for i in range(random.choice([6, 40, 90]))]
+        texts += [words := edited(words, random.choice([0, 1, 1, 2, 3])) for _ in range(6)]
+    rows = [(key, " ".join(words)) for key, words in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {row.doc_id: (row.n_shingles, row.component_id)
+           for row in link_components(docs, words=5, alike=0.8).collect()}
+    assert got == brute_force(rows, 5, 80)
+    assert got[1][1] == 0
+    kept = {row.doc_id for row in keep_one_of_near_copies(spark, docs, "").collect()}
+    assert kept == {label for _, label in got.values()}
+
+
 def test_edits_of_one_text_that_share_changes(spark):
     random.seed(5)
     base = [f"w{i}" for i in range(150)]
