@@ -9,8 +9,6 @@ from noise as well, so texts full of symbols fail by a rule of their own.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cinelex.llm.common import key_type, keyed_texts
 from cinelex.llm.repeated_passages import run_hashes, word_hashes
-from cinelex.llm.spelling_model import SYMBOLS_EACH, train
+from cinelex.llm.spelling_model import SYMBOLS_EACH, PartModel, score_texts
 from cinelex.session import checkpoint_root
 
 SPACES = " \t\n\r\x0b\x0c"
@@ -64,22 +62,20 @@ def assess(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     texts = keyed_texts(docs.withColumn("__key", F.struct(F.col(id_col).alias("id"), F.coalesce(
         F.col(lang_col).cast("string"), F.lit("")).alias("lang"))), "__key", text_col).select(
         F.col("key.id").alias("key"), F.col("key.lang").alias("lang"), "text")
-    model = spark.sparkContext.broadcast(train(texts.select("lang", "text")))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for text, lang in zip(batch.column("text"), batch.column("lang").to_pylist()):
-                words = text.as_py().split()
-                stats = text_stats(text.as_py(), words)
-                rows.append((*stats, model.value.surprise(lang, words, stats[1])))
-            columns = [pa.array(column, pa.int64()) for column in list(zip(*rows))[:-1]]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("key"), batch.column("lang"), *columns, pa.array([row[-1] for row in rows], pa.float64())],
-                ["key", "lang", *STATS, "log_perplexity"])
+    def score(part: pa.Table, model: PartModel) -> pa.Table:
+        rows = []
+        for text, lang in zip(part.column("text"), part.column("lang").to_pylist()):
+            words = text.as_py().split()
+            stats = text_stats(text.as_py(), words)
+            rows.append((*stats, model.surprise(lang, words, stats[1])))
+        columns = [pa.array(column, pa.int64()) for column in list(zip(*rows))[:-1]]
+        return pa.table([part.column("key"), part.column("lang"), *columns,
+                         pa.array([row[-1] for row in rows], pa.float64())],
+                        ["key", "lang", *STATS, "log_perplexity"])
 
     checkpoint_root(spark)
-    scored = texts.mapInArrow(score, f"key {kind}, lang string, {' long, '.join(STATS)} long, "
+    scored = score_texts(texts, score, f"key {kind}, lang string, {' long, '.join(STATS)} long, "
                                      "log_perplexity double")
     failed = ((F.col("n_words") < LEAST_WORDS)
               | (F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words")))

@@ -4,38 +4,40 @@ Spark counts the n-grams of characters inside words and smooths them by
 modified Kneser-Ney.  In its interpolated form the probability of a character
 is, from the shortest context to the longest, ``p = own + rest * p``: ``own`` is
 the discounted share of the n-gram and ``rest`` what its context leaves to
-shorter ones.  Both are stored by 64-bit hash in sorted arrays.
+shorter ones.
 
 A text may quote another language, so a word's probability is the mean of those
 under its text's language and under a model of all languages together.  The
 models learn from every text, so tables, markup and code are known to them too.
 
-N-grams rarer than LEAST_SHARE of their language's are left to the shorter
-contexts, so a language has at most ORDER / LEAST_SHARE entries (about 50 MB)
-whatever the size of the corpus, and the arrays can be sent to every task.
+No task holds a whole model, as it grows with the corpus.  Texts are packed into
+parts of a few megabytes; each part lists its n-grams once, Spark joins these
+with their probabilities, and a part is scored with what it has listed.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelex.llm.repeated_passages import FACTOR
-from cinelex.session import checkpoint_root, ship_package
+from cinelex.session import checkpoint_root, run_folder, ship_package
 
 ORDER = 4
-LEAST_SHARE = 1e-6
 UNSEEN = 1e-6  # probability of a character that its language never uses
-EVERY = "*"  # the model of all languages
+EVERY = "\x02"  # the model of all languages
 SYMBOLS = b"#*$%&|<>"
 SYMBOLS_EACH = [SYMBOLS[i:i + 1] for i in range(len(SYMBOLS))]
 START, END = "\x02", "\x03"
-CACHED_WORDS = 300_000
+PART_BYTES = 8_000_000
+PARTS = "part long, lang string, gram string, n long, texts binary"
 
 
 def _codes(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -45,6 +47,12 @@ def _codes(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return codes, np.flatnonzero(codes != ord(START))
 
 
+def _cut(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[int]]:
+    """``_codes`` of UTF-8 words, and how many positions each word has."""
+    decoded = [word.decode("utf-8", "replace").replace(START, END) for word in words]
+    return *_codes(decoded), [len(word) + 1 for word in decoded]
+
+
 def _hashes(codes: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
     """Hash of the ``length`` characters that end at each position."""
     total = np.full(len(at), length, np.uint64)
@@ -54,39 +62,64 @@ def _hashes(codes: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
     return total
 
 
-def _hash_texts(texts: list[str], length: int) -> np.ndarray:
-    codes = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32)
-    return _hashes(codes, np.arange(length - 1, len(codes), length), length) if length else \
-        np.zeros(len(texts), np.uint64)
+def _hash_grams(grams: list[str]) -> np.ndarray:
+    codes = np.frombuffer("".join(grams).encode("utf-32-le", "surrogatepass"), np.uint32)
+    return _hashes(codes, np.arange(ORDER - 1, len(codes), ORDER), ORDER)
+
 
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Consecutive rows of ``batch`` with about PART_BYTES of text each."""
+    ends = np.cumsum(pc.binary_length(batch.column("text")).to_numpy(zero_copy_only=False).astype(np.int64))
+    starts = np.flatnonzero(np.diff(ends // PART_BYTES, prepend=-1)).tolist()
+    for start, end in zip(starts, [*starts[1:], batch.num_rows]):
+        yield batch.slice(start, end - start)
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """N-grams of each batch with their counts; every distinct word is cut up once."""
-    for batch in batches:
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each part's texts as one row, and its n-grams with their counts; every distinct word is cut up once."""
+    for batch in (part for batch in batches if batch.num_rows for part in _slices(batch)):
+        part, sink = uuid.uuid4().int >> 65, pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+            stream.write_batch(batch)
+        yield _rows(part, texts=[sink.getvalue().to_pybytes()])
         words: dict[str, Counter] = {}
         for text, lang in zip(batch.column("text"), batch.column("lang").to_pylist()):
             words.setdefault(lang, Counter()).update(text.as_py().split())
-        words[EVERY] = sum(words.values(), Counter())
         for lang, counts in words.items():
             if not counts:
                 continue
-            decoded = [word.decode("utf-8", "replace").replace(START, END) for word in counts]
-            codes, at = _codes(decoded)
-            of_word = np.repeat(np.arange(len(decoded)), [len(word) + 1 for word in decoded])
-            weights = np.fromiter(counts.values(), np.int64, len(counts))[of_word]
+            codes, at, lengths = _cut(list(counts))
+            weights = np.repeat(np.fromiter(counts.values(), np.int64, len(counts)), lengths)
             _, first, same = np.unique(_hashes(codes, at, ORDER), return_index=True, return_inverse=True)
             grams = codes[at[first][:, None] + np.arange(1 - ORDER, 1)].tobytes().decode("utf-32-le", "replace")
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(first)), pa.array([grams[i:i + ORDER] for i in range(0, len(grams), ORDER)]),
-                 pa.array(np.bincount(same, weights).astype(np.int64))], ["lang", "gram", "n"])
-
-
-def count_grams(texts: DataFrame) -> DataFrame:
-    """(order, lang, gram, n): occurrences of the longest n-grams of ``texts`` (lang, text),
-    and for shorter ones the number of different characters seen before them."""
-    ship_package(texts.sparkSession)
-    checkpoint_root(texts.sparkSession)
-    longest = (texts.mapInArrow(_count, "lang string, gram string, n long")
+            yield _rows(part, lang=[lang] * len(first), gram=[grams[i:i + ORDER] for i in range(0, len(grams), ORDER)],
+                        n=np.bincount(same, weights).astype(np.int64))
+
+
+def _rows(part: int, **columns) -> pa.RecordBatch:
+    """Rows of PARTS; columns that are not given are null."""
+    size = len(next(iter(columns.values())))
+    kinds = {"part": pa.int64(), "lang": pa.string(), "gram": pa.string(), "n": pa.int64(), "texts": pa.binary()}
+    columns["part"] = [part] * size
+    return pa.RecordBatch.from_arrays([pa.array(columns.get(name, [None] * size), kind)
+                                       for name, kind in kinds.items()], list(kinds))
+
+
+def packed(texts: DataFrame) -> DataFrame:
+    """``texts`` (lang, text as UTF-8 bytes and any others) in parts, written once: columns of PARTS."""
+    spark = texts.sparkSession
+    ship_package(spark)
+    folder = run_folder(spark, "spelling-parts")
+    texts.mapInArrow(_pack, PARTS).write.parquet(folder)
+    return spark.read.schema(PARTS).parquet(folder)
+
+
+def count_grams(parts: DataFrame) -> DataFrame:
+    """(order, lang, gram, n): occurrences of the longest n-grams of ``parts``, and for
+    shorter ones the number of different characters seen before them."""
+    checkpoint_root(parts.sparkSession)
+    by_lang = parts.where("gram is not null").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    longest = (by_lang.select(F.explode(F.array("lang", F.lit(EVERY))).alias("lang"), "gram", "n")
                .groupBy("lang", "gram").agg(F.sum("n").alias("n")).checkpoint())
     table, tables = longest, [longest.withColumn("order", F.lit(ORDER))]
     for order in range(ORDER - 1, 0, -1):
@@ -104,7 +137,7 @@ def smoothed(grams: DataFrame) -> tuple[DataFrame, DataFrame]:
     context, rest)."""
     per_order = ["order", "lang"]
     times = {i: F.count_if(F.col("n") == i) for i in (1, 2, 3, 4)}
-    seen = grams.groupBy(*per_order).agg(*(n.alias(f"n{i}") for i, n in times.items()), F.sum("n").alias("all"))
+    seen = grams.groupBy(*per_order).agg(*(n.alias(f"n{i}") for i, n in times.items()))
     y = F.coalesce(F.try_divide(F.col("n1"), F.col("n1") + 2 * F.col("n2")), F.lit(0.5))
 
     def discount(i: int):
@@ -112,76 +145,78 @@ def smoothed(grams: DataFrame) -> tuple[DataFrame, DataFrame]:
         return F.greatest(F.lit(0.1), F.least(F.lit(i - 0.1), i - (i + 1) * y * ratio)).alias(f"d{i}")
 
     # One row for each order and language.
-    discounts = F.broadcast(seen.select(*per_order, "all", *(discount(i) for i in (1, 2, 3))))
+    discounts = F.broadcast(seen.select(*per_order, *(discount(i) for i in (1, 2, 3))))
     cut = (grams.join(discounts, per_order)
            .withColumn("context", F.expr("left(gram, order - 1)"))
            .withColumn("d", F.when(F.col("n") == 1, F.col("d1")).when(F.col("n") == 2, F.col("d2"))
                        .otherwise(F.col("d3"))))
     contexts = cut.groupBy(*per_order, "context").agg(
-        F.sum("n").alias("total"), (F.sum("d") / F.sum("n")).alias("rest"), F.first("all").alias("all"))
-    kept = F.col("n") >= LEAST_SHARE * F.col("all")
-    own = (cut.where(kept).join(contexts.select(*per_order, "context", "total"), [*per_order, "context"])
+        F.sum("n").alias("total"), (F.sum("d") / F.sum("n")).alias("rest")).checkpoint()
+    own = (cut.join(contexts.select(*per_order, "context", "total"), [*per_order, "context"])
            .select(*per_order, "gram", ((F.col("n") - F.col("d")) / F.col("total")).alias("own")))
-    return own, contexts.where(F.col("total") >= LEAST_SHARE * F.col("all")).select(
-        *per_order, "context", "rest")
-
-
-class SpellingModel:
-    """The models of all languages as sorted arrays, and the scores of words seen so far."""
-
-    def __init__(self, own: pa.Table, rest: pa.Table):
-        self.arrays = {}
-        for kind, table, name, shorter in (("own", own, "gram", 0), ("rest", rest, "context", 1)):
-            groups: dict[tuple, tuple[list, list]] = {}
-            for row in table.to_pylist():
-                texts, values = groups.setdefault((kind, row["lang"], row["order"]), ([], []))
-                texts.append(row[name])
-                values.append(row[kind])
-            for key, (texts, values) in groups.items():
-                hashes = _hash_texts(texts, key[2] - shorter)
-                order = np.argsort(hashes)
-                self.arrays[key] = hashes[order], np.array(values, np.float32)[order]
-        self.words: dict[tuple[str, bytes], float] = {}
-
-    def _find(self, kind: str, lang: str, order: int, hashes: np.ndarray, missing: float) -> np.ndarray:
-        keys, values = self.arrays.get((kind, lang, order), (np.zeros(0, np.uint64), np.zeros(0)))
-        if not len(keys):
-            return np.full(len(hashes), missing)
-        at = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
-        return np.where(keys[at] == hashes, values[at], missing)
-
-    def _chances(self, lang: str, codes: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """Probability of every character under one language's model."""
-        chance = np.full(len(at), UNSEEN)
-        for order in range(1, ORDER + 1):
-            context = _hashes(codes, at - 1, order - 1) if order > 1 else np.zeros(len(at), np.uint64)
-            chance = (self._find("own", lang, order, _hashes(codes, at, order), 0.0)
-                      + self._find("rest", lang, order, context, 1.0) * chance)
-        return np.maximum(chance, UNSEEN**2)
-
-    def _score(self, lang: str, words: list[bytes]) -> np.ndarray:
-        """Negative log-probability of each word, its end included."""
-        decoded = [word.decode("utf-8", "replace").replace(START, END) for word in words]
-        codes, at = _codes(decoded)
-        starts = np.cumsum([0] + [len(word) + 1 for word in decoded[:-1]])
-        own, every = (np.add.reduceat(np.log(self._chances(name, codes, at)), starts)
-                      for name in (lang, EVERY))
-        return np.log(2) - np.logaddexp(own, every)
+    return own.checkpoint(), contexts.select(*per_order, "context", "rest")
+
+
+def chances(wanted: DataFrame, own: DataFrame, rest: DataFrame, order: int = ORDER) -> DataFrame:
+    """(lang, gram, chance): how likely the last character of each distinct n-gram of ``wanted``
+    (lang, gram) is after the others, by the tables of ``smoothed``."""
+    found = (wanted.withColumn("context", F.expr(f"left(gram, {order - 1})"))
+             .join(own.where(F.col("order") == order).drop("order"), ["lang", "gram"], "left")
+             .join(rest.where(F.col("order") == order).drop("order"), ["lang", "context"], "left"))
+    shorter = F.lit(UNSEEN)
+    if order > 1:
+        suffix = F.substring("gram", 2, order - 1)
+        below = chances(wanted.select("lang", suffix.alias("gram")).distinct(), own, rest, order - 1)
+        found = found.withColumn("suffix", suffix).join(
+            below.select("lang", F.col("gram").alias("suffix"), F.col("chance").alias("shorter")), ["lang", "suffix"])
+        shorter = F.col("shorter")
+    return found.select("lang", "gram", (F.coalesce("own", F.lit(0.0))
+                                         + F.coalesce("rest", F.lit(1.0)) * shorter).alias("chance"))
+
+
+class PartModel:
+    """Scores of the words of one part, from the probabilities of its n-grams."""
+
+    def __init__(self, grams: pa.Table):
+        self.grams, self.words = {}, {}
+        langs = grams.column("lang")
+        for lang in langs.unique().to_pylist():
+            rows = grams.filter(pc.equal(langs, lang))
+            hashes = _hash_grams(rows.column("gram").to_pylist())
+            order = np.argsort(hashes)
+            self.grams[lang] = hashes[order], *(np.log(np.maximum(rows.column(name).to_numpy(), UNSEEN**2))[order]
+                                                for name in ("own", "every"))
+
+    def learn(self, lang: str, words: set[bytes]) -> None:
+        """Negative log-probability of each new word, its end included."""
+        new = [word for word in words if (lang, word) not in self.words]
+        if new:
+            codes, at, lengths = _cut(new)
+            hashes, own, every = self.grams[lang]
+            found = np.searchsorted(hashes, _hashes(codes, at, ORDER))
+            starts = np.cumsum([0, *lengths[:-1]])
+            scores = np.log(2) - np.logaddexp(np.add.reduceat(own[found], starts), np.add.reduceat(every[found], starts))
+            self.words.update(zip(((lang, word) for word in new), scores.tolist()))
 
     def surprise(self, lang: str, words: list[bytes], characters: int) -> float | None:
         """Log-perplexity per character of a text in ``lang``; None without words."""
         if not words:
             return None
-        if len(self.words) >= CACHED_WORDS:
-            self.words.clear()
-        known = self.words
-        new = list({word for word in words if (lang, word) not in known})
-        if new:
-            known.update(zip(((lang, word) for word in new), self._score(lang, new).tolist()))
-        return sum([known[lang, word] for word in words]) / (characters + len(words))
+        self.learn(lang, set(words))
+        return sum([self.words[lang, word] for word in words]) / (characters + len(words))
+
+
+def score_texts(texts: DataFrame, score: Callable[[pa.Table, PartModel], pa.Table], schema: str) -> DataFrame:
+    """Fit a model to every language of ``texts`` and apply ``score`` to each part with its own share of it."""
+    parts = packed(texts)
+    grams = count_grams(parts)
+    chance = chances(grams.where(F.col("order") == ORDER).select("lang", "gram"), *smoothed(grams)).checkpoint()
+    every = chance.where(F.col("lang") == EVERY).select("gram", F.col("chance").alias("every"))
+    both = chance.where(F.col("lang") != EVERY).withColumnRenamed("chance", "own").join(every, "gram")
+    needed = parts.where("gram is not null").select("part", "lang", "gram").join(both, ["lang", "gram"])
 
+    def per_part(packs: pa.Table, known: pa.Table) -> pa.Table:
+        return score(pa.ipc.open_stream(packs.column("texts")[0].as_py()).read_all(), PartModel(known))
 
-def train(texts: DataFrame) -> SpellingModel:
-    """Fit a model to every language of ``texts`` (lang, text as UTF-8 bytes)."""
-    own, rest = smoothed(count_grams(texts))
-    return SpellingModel(own.toArrow(), rest.toArrow())
+    return (parts.where("texts is not null").select(F.col("part").alias("pack"), "texts").groupBy("pack")
+            .cogroup(needed.groupBy("part")).applyInArrow(per_part, schema))

@@ -6,12 +6,12 @@ import math
 import re
 from collections import Counter
 
-import numpy as np
 import pytest
 
 from cinelex.llm.quality_rules import assess
 from cinelex.llm.queries import quality_verdicts
-from cinelex.llm.spelling_model import END, ORDER, START, UNSEEN, count_grams, train
+from cinelex.llm.spelling_model import (END, ORDER, PARTS, START, UNSEEN, chances, count_grams,
+                                        packed, smoothed)
 
 
 def plain_stats(text):
@@ -55,12 +55,14 @@ def test_odd_documents(spark, odd_documents):
 @pytest.mark.parametrize("context", ["", "a", "ab", "th"])
 def test_probabilities_sum_to_one(spark, context):
     texts = ["abba the that then abacus tab bath", "the theme of the bath abba a b t"]
-    model = train(spark.createDataFrame([("en", text.encode()) for text in texts], "lang string, text binary"))
+    model = smoothed(count_grams(packed(
+        spark.createDataFrame([("en", text.encode()) for text in texts], "lang string, text binary"))))
     characters = sorted(set("".join(texts)) - {" "})
 
-    def chance(char):
-        codes = np.frombuffer((START * (ORDER - 1) + context + char).encode("utf-32-le"), np.uint32)
-        return float(model._chances("en", codes, np.array([len(codes) - 1]))[0])
+    before = (START * (ORDER - 1) + context)[1 - ORDER:]
+    wanted = spark.createDataFrame([("en", before + char) for char in [*characters, END, "Ω"]], "lang string, gram string")
+    found = {row.gram[-1]: row.chance for row in chances(wanted, *model).collect()}
+    chance = found.__getitem__
 
     # What the characters of the language leave is shared by all 1 / UNSEEN that might follow.
     total = sum(map(chance, [*characters, END])) + chance("Ω") * (1 / UNSEEN - len(characters) - 1)
@@ -69,6 +71,14 @@ def test_probabilities_sum_to_one(spark, context):
 
 def test_texts_full_of_symbols_are_learned_from(spark):
     texts = ["plain words only", "| name | size |\n| zebra | 7 |"]
-    grams = count_grams(spark.createDataFrame([("en", text.encode()) for text in texts], "lang string, text binary"))
+    grams = count_grams(packed(
+        spark.createDataFrame([("en", text.encode()) for text in texts], "lang string, text binary")))
     counts = {row.gram: row.n for row in grams.where(f"lang = 'en' and order = {ORDER}").collect()}
     assert counts["zebr"] == 1 and counts[START * (ORDER - 1) + "|"] == 6
+
+
+def test_rare_characters_stay_in_the_model_of_a_large_corpus(spark):
+    parts = spark.createDataFrame([(1, "en", "then", 10**10, None), (1, "en", "zebr", 1, None)], PARTS)
+    own, rest = smoothed(count_grams(parts))
+    assert {row.gram for row in own.where(f"lang = 'en' and order = {ORDER}").collect()} == {"then", "zebr"}
+    assert rest.where(f"lang = 'en' and context = 'zeb' and order = {ORDER}").count() == 1
