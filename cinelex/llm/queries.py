@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelex.llm import (byte_bpe, mixing, piece_counts, quality_rules, repeated_passages,
-                         secret_scan, sharding, shingle_join, token_shards, top_products)
+from cinelex.llm import (byte_bpe, grid_join, importance, middle_fill, mixing, piece_counts, quality_rules,
+                         repeated_passages, secret_scan, sharding, shingle_join, token_shards, top_products)
 from cinelex.llm.common import documents, word_count
 from cinelex.session import run_folder
 from cinelex.sources.tables import table_path
@@ -112,3 +112,23 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies of every document, by Jaccard similarity of 4-word shingles."""
     return shingle_join.link_components(documents(spark, data_dir))
+
+
+def resembling_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Importance weight of every document against the benchmark texts, and the tenth that is drawn."""
+    target = spark.read.parquet(table_path(data_dir, "benchmark"))
+    return importance.resample(documents(spark, data_dir), target)
+
+
+def middle_filling_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill-in-the-middle form of every document; digests of the result and of the text restored from it."""
+    return middle_fill.rearrange(documents(spark, data_dir)).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+        F.sha2(middle_fill.original("output", "form").cast("binary"), 256).alias("restored_sha256"))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near duplicates of every embedding, whatever its label; the first of each group is kept."""
+    found = grid_join.near_duplicates(spark.read.parquet(table_path(data_dir, "embeddings")))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
