@@ -40,6 +40,11 @@ ANY_TAG = r"<[a-zA-Z/!?]" + _ATTRS
 MARKED_TAG = (r"(?i)<(?:/?(p|br|div|h[1-6]|li|ul|ol|table|tr|td|th|title|head|body|html)(?=[\s>/])"
               r"|[a-z/!?])" + _ATTRS)
 
+A_TAG = r"(?i)^<a[\s/>]"
+# Group 1 is the value of the first href attribute of a tag, quotes included.
+HREF = (r"""(?i)^<a(?:[\s/]*+(?!href[\s=/>])[^\s/>=]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+)*+"""
+        r"""[\s/]*+href\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s>]++)""")
+
 _TAG_PARTS = re.compile(r"<(/?)([a-zA-Z!?/][^\s/>=]*)(" + _ATTRS + ")", re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]*))?""", re.ASCII)
 
@@ -126,3 +131,9 @@ def h2_headings(clean_html: Column) -> Column:
     pieces = F.split(clean_html, H2_OPEN, -1)
     after = F.filter(pieces, lambda p, i: i > 0)
     return F.transform(after, lambda p: F.regexp_extract(p, H2_TEXT, 1))
+
+
+def link_references(clean_html: Column) -> Column:
+    """The href values of all ``<a>`` start tags of a page, in order, references not yet decoded."""
+    tags = F.filter(F.regexp_extract_all(clean_html, F.lit(f"({ANY_TAG})")), lambda tag: tag.rlike(A_TAG))
+    return F.transform(tags, lambda tag: F.regexp_replace(F.regexp_extract(tag, HREF, 1), r"""^["']|["']$""", ""))

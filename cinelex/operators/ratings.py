@@ -149,6 +149,31 @@ def signature_titles(matched: DataFrame, group: str, k: int = 10) -> DataFrame:
                     "n_group", "n_viewers", "n_both", "corr"))
 
 
+def watched_together(matched: DataFrame, least_share: float) -> DataFrame:
+    """Ordered pairs of titles that at least ``least_share`` of all users have both watched.
+
+    Only titles that enough users watched can be part of such a pair, so each
+    user's other titles are dropped before any pair is made.
+    """
+    watched = matched.select("user_id", "title").distinct()
+    users = watched.agg(F.count_distinct("user_id")).scalar()
+    least = F.ceil(users * least_share - 1e-9)  # a share such as 0.05 is not exact
+    popular = watched.groupBy("title").agg(F.count(F.lit(1)).alias("n_title")).where(F.col("n_title") >= least)
+    bags = (watched.join(popular, "title").groupBy("user_id")
+            .agg(F.sort_array(F.collect_list("title")).alias("titles")))
+    pairs = (bags.select(F.posexplode("titles").alias("at", "one"), "titles")
+             .select("one", F.explode(F.expr("slice(titles, at + 2, size(titles))")).alias("other"))
+             .groupBy("one", "other").agg(F.count(F.lit(1)).alias("n_both")).where(F.col("n_both") >= least))
+    both = pairs.select(F.explode(F.array(F.struct(F.col("one").alias("title"), F.col("other").alias("also_watched")),
+                                          F.struct(F.col("other").alias("title"), F.col("one").alias("also_watched")))
+                                  ).alias("pair"), "n_both").select("pair.*", "n_both")
+    also = popular.select(F.col("title").alias("also_watched"), F.col("n_title").alias("n_also"))
+    confidence = F.col("n_both") / F.col("n_title")
+    return both.join(popular, "title").join(also, "also_watched").select(
+        "title", "also_watched", "n_title", "n_both", confidence.alias("confidence"),
+        (confidence * users / F.col("n_also")).alias("lift"))
+
+
 def movie_genres(films: DataFrame) -> DataFrame:
     """One row per (movie_id, standard genre)."""
     return films.select("movie_id", F.explode(standard_genres(F.col("genres"))).alias("genre"))
