@@ -38,3 +38,13 @@ def standard_genres(genres: Column) -> Column:
             lookup, F.lower(F.regexp_replace(p, r"(?U)^\s+|\s+$", ""))),
     )
     return F.array_distinct(F.filter(mapped, lambda g: g.isNotNull()))
+
+
+def genre_bits(genres: Column) -> Column:
+    """The standard genres of a pipe-joined string as one bit each, the first of the list lowest."""
+    places = F.create_map(*(F.lit(value) for at, name in enumerate(STANDARD_GENRES) for value in (name, 1 << at)))
+    return F.aggregate(standard_genres(genres), F.lit(0), lambda bits, name: bits.bitwiseOR(places[name]))
+
+
+def has_genre(bits: Column, name: str) -> Column:
+    return bits.bitwiseAND(1 << STANDARD_GENRES.index(name)) != 0

@@ -7,10 +7,11 @@ until words are counted across pages (a map-side combined aggregation).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from cinelex.functions import html as H
 from cinelex.functions.text import SMALL_WORDS, count_small, letter_words
+from cinelex.session import checkpoint_root
 
 
 def html_paragraphs(pages: DataFrame, skip: int = 1, block_id: str | None = None) -> DataFrame:
@@ -157,3 +158,30 @@ def section_small_word_distribution(pages: DataFrame, skip: int = 1) -> DataFram
                     F.expr(f"stack({len(SMALL_WORDS)}, {stacked}) as (word, n)"))
             .select("page_id", "section_no", "heading", "word", F.col("n").cast("bigint").alias("n"),
                     F.try_divide(F.col("n").cast("double"), F.col("total").cast("double")).alias("share")))
+
+
+def word_collocations(paragraphs: DataFrame, least_pairs: int = 5, least_score: float = 10.83) -> DataFrame:
+    """Neighbouring words of a paragraph that stand together more often than chance explains.
+
+    ``score`` is the log-likelihood ratio of the pair's two-by-two table; from
+    10.83 on, chance is below 0.1 %.
+    """
+    checkpoint_root(paragraphs.sparkSession)
+    tokens = paragraph_tokens(paragraphs)
+    neighbours = F.arrays_zip(F.slice("tokens", F.lit(1), F.size("tokens") - 1).alias("first_word"),
+                              F.slice("tokens", F.lit(2), F.size("tokens") - 1).alias("second_word"))
+    pairs = (tokens.where(F.size("tokens") > 1).select(F.inline(neighbours)).groupBy("first_word", "second_word")
+             .agg(F.count(F.lit(1)).alias("n_pair")).checkpoint())
+    total = pairs.agg(F.sum("n_pair")).scalar().cast("double")
+    first = pairs.groupBy("first_word").agg(F.sum("n_pair").alias("n_first"))
+    second = pairs.groupBy("second_word").agg(F.sum("n_pair").alias("n_second"))
+    both, one, other, n = F.col("n_pair"), F.col("n_first"), F.col("n_second"), F.col("n")
+
+    def cell(observed: Column, row: Column, column: Column) -> Column:
+        return F.when(observed > 0, observed * F.log(observed * n / (row * column))).otherwise(0.0)
+
+    score = 2 * (cell(both, one, other) + cell(one - both, one, n - other) + cell(other - both, n - one, other)
+                 + cell(n - one - other + both, n - one, n - other))
+    return (pairs.where(both >= least_pairs).join(first, "first_word").join(second, "second_word").withColumn("n", total)
+            .where(both * n > one * other).withColumn("score", score).where(F.col("score") >= least_score)
+            .select("first_word", "second_word", "n_pair", "n_first", "n_second", "score"))

@@ -17,7 +17,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from cinelex.functions.genres import standard_genres
+from cinelex.functions.genres import STANDARD_GENRES, genre_bits, has_genre, standard_genres
+from cinelex.functions.numbering import numbered
 
 # Occupation codes excluded from the employed-adult cohort: other, homemaker,
 # K-12 student, retired, unemployed.
@@ -50,9 +51,15 @@ def rated_titles(films: DataFrame, film_ratings: DataFrame) -> DataFrame:
 
 
 def matched_ratings(viewers: DataFrame, films: DataFrame, film_ratings: DataFrame) -> DataFrame:
-    """Valid ratings joined to their film and to one row of their viewer."""
+    """Valid ratings joined to their film and to one row of their viewer.
+
+    ``genre_bits`` holds the film's genres as ``genre_bits`` reads them: once per
+    film, and only in jobs that use them.
+    """
     users = one_row_per_viewer(viewers).select("user_id", "gender", "age", "occupation")
-    return rated_titles(films, film_ratings).join(users, "user_id", "inner")
+    catalogue = films.select("movie_id", "title", "genres", genre_bits(F.col("genres")).alias("genre_bits"))
+    return (valid_ratings(film_ratings).select("user_id", "movie_id", "rating", "ts")
+            .join(catalogue, "movie_id").join(users, "user_id"))
 
 
 def employed_adult(age: Column, occupation: Column) -> Column:
@@ -149,6 +156,30 @@ def signature_titles(matched: DataFrame, group: str, k: int = 10) -> DataFrame:
                     "n_group", "n_viewers", "n_both", "corr"))
 
 
+def rating_cube(matched: DataFrame) -> DataFrame:
+    """Ratings, users and mean rating by gender, age and occupation, with all subtotals.
+
+    ``all_...`` is true where a row sums over that column, which is then null.
+    Every user is one row before the eight groupings multiply the rows.
+    """
+    per_user = (matched.groupBy("user_id", F.upper(F.trim("gender")).alias("gender"), "age", "occupation")
+                .agg(F.sum("rating").alias("s"), F.count(F.lit(1)).alias("c")))
+    return per_user.cube("gender", "age", "occupation").agg(
+        *((F.grouping(name) == 1).alias(f"all_{name}s") for name in ("gender", "age", "occupation")),
+        F.sum("c").alias("n_ratings"), F.count(F.lit(1)).alias("n_users"), (F.sum("s") / F.sum("c")).alias("avg_rating")
+    ).where("n_ratings > 0")
+
+
+def rating_sessions(film_ratings: DataFrame, gap: int = 3600) -> DataFrame:
+    """Each user's ratings in sittings: at most ``gap`` seconds lie between one rating and the next."""
+    # Session windows end before the gap is over; half a second more takes in ratings exactly ``gap`` apart.
+    sitting = F.session_window(F.timestamp_seconds("ts"), f"{gap} seconds 500 milliseconds")
+    return (valid_ratings(film_ratings).where(F.col("ts").isNotNull()).groupBy("user_id", sitting)
+            .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count(F.lit(1)).alias("n_ratings"),
+                 F.size(F.collect_set("movie_id")).cast("long").alias("n_films"), F.avg("rating").alias("avg_rating"))
+            .drop("session_window"))
+
+
 def watched_together(matched: DataFrame, least_share: float) -> DataFrame:
     """Ordered pairs of titles that at least ``least_share`` of all users have both watched.
 
@@ -158,20 +189,19 @@ def watched_together(matched: DataFrame, least_share: float) -> DataFrame:
     watched = matched.select("user_id", "title").distinct()
     users = watched.agg(F.count_distinct("user_id")).scalar()
     least = F.ceil(users * least_share - 1e-9)  # a share such as 0.05 is not exact
-    popular = watched.groupBy("title").agg(F.count(F.lit(1)).alias("n_title")).where(F.col("n_title") >= least)
+    popular = numbered(watched.groupBy("title").agg(F.count(F.lit(1)).alias("n_title")).where(F.col("n_title") >= least))
     bags = (watched.join(popular, "title").groupBy("user_id")
-            .agg(F.sort_array(F.collect_list("title")).alias("titles")))
-    pairs = (bags.select(F.posexplode("titles").alias("at", "one"), "titles")
-             .select("one", F.explode(F.expr("slice(titles, at + 2, size(titles))")).alias("other"))
+            .agg(F.sort_array(F.collect_list("number")).alias("numbers")))
+    pairs = (bags.select(F.posexplode("numbers").alias("at", "one"), "numbers")
+             .select("one", F.explode(F.expr("slice(numbers, at + 2, size(numbers))")).alias("other"))
              .groupBy("one", "other").agg(F.count(F.lit(1)).alias("n_both")).where(F.col("n_both") >= least))
-    both = pairs.select(F.explode(F.array(F.struct(F.col("one").alias("title"), F.col("other").alias("also_watched")),
-                                          F.struct(F.col("other").alias("title"), F.col("one").alias("also_watched")))
-                                  ).alias("pair"), "n_both").select("pair.*", "n_both")
-    also = popular.select(F.col("title").alias("also_watched"), F.col("n_title").alias("n_also"))
+    both = pairs.union(pairs.select("other", "one", "n_both"))
+    title, also = (popular.select(F.col("number").alias(key), F.col("title").alias(name), F.col("n_title").alias(count))
+                   for key, name, count in (("one", "title", "n_title"), ("other", "also_watched", "n_also")))
     confidence = F.col("n_both") / F.col("n_title")
-    return both.join(popular, "title").join(also, "also_watched").select(
+    return both.join(title, "one").join(also, "other").select(
         "title", "also_watched", "n_title", "n_both", confidence.alias("confidence"),
-        (confidence * users / F.col("n_also")).alias("lift"))
+        (confidence / (F.col("n_also") / users)).alias("lift"))
 
 
 def movie_genres(films: DataFrame) -> DataFrame:
@@ -199,24 +229,34 @@ def top_titles_by_genre(films: DataFrame, film_ratings: DataFrame, k: int = 10)
     return top_titles(averages, "genre", k)
 
 
-def favourite_genre(matched: DataFrame, *keep: str) -> DataFrame:
-    """Each user's most watched genre; ties go to the lowest name (byte order).
+def genre_counts(matched: DataFrame, *keys: str) -> DataFrame:
+    """``counts`` per ``keys``: matched rating rows of each standard genre, in list order.
 
-    The winner is the minimum of (-n, genre) per user, an ordinary aggregate
-    with map-side combining rather than a sort of each user's genres.
+    All genres are counted side by side, so a rating stays one row and a user one group.
     """
-    best = F.min(F.struct((-F.col("c")).alias("neg_n"), F.col("genre").alias("genre")))
-    return (per_genre(matched, "user_id", *keep).groupBy("user_id", *keep).agg(best.alias("b"))
-            .select("user_id", *keep, F.col("b.genre").alias("genre"),
-                    (-F.col("b.neg_n")).cast("bigint").alias("n")))
+    counts = [F.count_if(has_genre(F.col("genre_bits"), name)) for name in STANDARD_GENRES]
+    return matched.groupBy(*keys).agg(F.array(*counts).alias("counts"))
+
+
+def favourite_genre(matched: DataFrame, *keep: str) -> DataFrame:
+    """Each user's most watched genre; ties go to the lowest name (the list is in byte order)."""
+    most = F.array_max("counts")
+    names = F.array(*map(F.lit, STANDARD_GENRES))
+    return (genre_counts(matched, "user_id", *keep).where(most > 0)
+            .select("user_id", *keep, F.element_at(names, F.array_position("counts", most).cast("int")).alias("genre"),
+                    most.alias("n")))
 
 
 def genre_avg_rating_by_age(matched: DataFrame) -> DataFrame:
     """Mean rating, rows and distinct users per (age, standard genre)."""
-    return per_genre(matched, "age", "user_id").groupBy("age", "genre").agg(
-        (F.sum("s") / F.sum("c")).alias("avg_rating"),
-        F.sum("c").cast("bigint").alias("n_ratings"),
-        F.count(F.lit(1)).cast("bigint").alias("n_users"))
+    per_user = matched.groupBy("age", "user_id").agg(*(
+        F.sum(F.when(has_genre(F.col("genre_bits"), name), F.lit(1) if part == "c" else F.col("rating"))).alias(f"{part}{at}")
+        for at, name in enumerate(STANDARD_GENRES) for part in ("s", "c")))
+    per_age = per_user.groupBy("age").agg(F.array(*(
+        F.struct(F.lit(name).alias("genre"), F.sum(f"s{at}").alias("s"), F.sum(f"c{at}").alias("c"), F.count(f"c{at}").alias("n_users"))
+        for at, name in enumerate(STANDARD_GENRES))).alias("genres"))
+    return per_age.select("age", F.inline("genres")).where("c > 0").select(
+        "age", "genre", (F.col("s") / F.col("c")).alias("avg_rating"), F.col("c").alias("n_ratings"), "n_users")
 
 
 def favourite_genre_share_by_occupation(favourites: DataFrame) -> DataFrame:

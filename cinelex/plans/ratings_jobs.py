@@ -189,3 +189,14 @@ def ratings_text_export(spark: SparkSession, data_dir: str, out_dir: str | None
 def rating_activity_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings, raters, films and mean rating per UTC calendar year."""
     return R.rating_activity_by_year(T.film_ratings(spark, data_dir))
+
+
+def rating_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean rating by gender, age band and occupation in every combination, with subtotals."""
+    return R.rating_cube(_matched(spark, data_dir)).select(
+        "gender", "age", "occupation", "all_genders", "all_ages", "all_occupations", "n_ratings", "n_users", "avg_rating")
+
+
+def rating_sessions(spark: SparkSession, data_dir: str, gap: int = 3600) -> DataFrame:
+    """How many films people rate in one go, and for how long."""
+    return R.rating_sessions(T.film_ratings(spark, data_dir), gap)

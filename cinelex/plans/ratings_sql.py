@@ -235,3 +235,30 @@ SELECT occupation, rk::INTEGER AS rank, title, n_group, n_viewers, n_both, corr
   SELECT *, row_number() OVER (PARTITION BY occupation ORDER BY round(corr, 9) DESC, n_viewers DESC, title) AS rk
   FROM c WHERE corr > 0) WHERE rk <= 10
 """
+
+MEAN_RATING_CUBE = _MATCHED + """
+SELECT upper(trim(gender)) AS gender, age, occupation, grouping(upper(trim(gender))) = 1 AS all_genders,
+       grouping(age) = 1 AS all_ages, grouping(occupation) = 1 AS all_occupations,
+       count(*)::BIGINT AS n_ratings, count(DISTINCT user_id)::BIGINT AS n_users, avg(rating) AS avg_rating
+FROM m GROUP BY CUBE (upper(trim(gender)), age, occupation)
+"""
+
+SITTINGS_PER_USER = """
+WITH r AS (SELECT *, ts - lag(ts) OVER (PARTITION BY user_id ORDER BY ts) AS pause FROM film_ratings
+           WHERE rating BETWEEN 1 AND 5 AND ts IS NOT NULL),
+s AS (SELECT *, sum((coalesce(pause, 3601) > 3600)::INT) OVER (PARTITION BY user_id ORDER BY ts) AS sitting FROM r)
+SELECT user_id, min(ts) AS first_ts, max(ts) AS last_ts, count(*)::BIGINT AS n_ratings,
+       count(DISTINCT movie_id)::BIGINT AS n_films, avg(rating) AS avg_rating
+FROM s GROUP BY user_id, sitting
+"""
+
+TITLES_WATCHED_BY_THE_SAME_USERS = _MATCHED + """,
+w AS (SELECT DISTINCT user_id, title FROM m), t AS (SELECT title, count(*) AS n FROM w GROUP BY title),
+n AS (SELECT count(DISTINCT user_id) AS users FROM w),
+p AS (SELECT a.title, b.title AS also_watched, count(*)::BIGINT AS n_both
+      FROM w a JOIN w b ON a.user_id = b.user_id AND a.title <> b.title
+      GROUP BY ALL HAVING 20 * count(*) >= (SELECT users FROM n))
+SELECT p.title, also_watched, t.n::BIGINT AS n_title, n_both, n_both / t.n AS confidence,
+       n_both / t.n / (o.n / users) AS lift
+FROM p JOIN t ON t.title = p.title JOIN t o ON o.title = also_watched, n
+"""
