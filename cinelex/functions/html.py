@@ -66,9 +66,26 @@ def decode_references(text: Column) -> Column:
     return F.coalesce(_decode_batch(F.when(F.instr(text, "&") > 0, text)), text)
 
 
+def _cut_after_last(text: Column, mark: str) -> tuple[Column, Column]:
+    """``text`` up to its last ``mark``, and the rest (all of it without one)."""
+    rest = F.substring_index(text, mark, -1)
+    return F.left(text, F.length(text) - F.length(rest)), rest
+
+
 def visible_html(html: Column) -> Column:
-    """The page without script and style elements and comments."""
-    return F.regexp_replace(html, HIDDEN, "")
+    """The page without script and style elements and comments.
+
+    A comment that never ends is none.  Its start gets a reference for one of its
+    dashes, so that no search for an end runs through the rest of the page again and again.
+    """
+    ended, rest = _cut_after_last(html, "-->")
+    return F.regexp_replace(F.concat(ended, F.replace(rest, F.lit("<!--"), F.lit("<!-&#45;"))), HIDDEN, "")
+
+
+def _closed_tags(markup: Column) -> Column:
+    """``markup`` with every '<' after its last '>' as a reference: no tag can start there."""
+    closed, rest = _cut_after_last(markup, ">")
+    return F.concat(closed, F.replace(rest, F.lit("<"), F.lit("&lt;")))
 
 
 def _has_id(attributes: str, wanted: str) -> bool:
@@ -109,19 +126,21 @@ def div_content(clean_html: Column, block_id: str) -> Column:
 
 def paragraph_chunks(clean_html: Column) -> Column:
     """Pieces of the page split at ``<p>`` start tags; piece 0 precedes the first."""
-    return F.split(clean_html, P_OPEN, -1)
+    closed, rest = _cut_after_last(clean_html, ">")
+    pieces = F.split(closed, P_OPEN, -1)
+    return F.concat(F.slice(pieces, F.lit(1), F.size(pieces) - 1), F.array(F.concat(F.element_at(pieces, -1), rest)))
 
 
 def paragraph_markup_text(chunk: Column) -> Column:
     """Text of a paragraph from the piece following its start tag, references not yet decoded."""
-    return F.regexp_replace(F.regexp_replace(chunk, P_REST, ""), ANY_TAG, "")
+    return F.regexp_replace(_closed_tags(F.regexp_replace(chunk, P_REST, "")), ANY_TAG, "")
 
 
 def page_markup_text(html: Column) -> Column:
     """All text of a page (block tags become spaces, other tags vanish), references not yet decoded."""
     no_hidden = F.regexp_replace(visible_html(html), DOCTYPE, "")
     # One pass finds all tags, so none can swallow another; each leaves a mark.
-    marked = F.regexp_replace(no_hidden, MARKED_TAG, "\u0000$1\u0001")
+    marked = F.regexp_replace(_closed_tags(no_hidden), MARKED_TAG, "\u0000$1\u0001")
     return F.regexp_replace(F.replace(marked, F.lit("\u0000\u0001"), F.lit("")),
                             "\u0000[^\u0001]*\u0001", " ")
 

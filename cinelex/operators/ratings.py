@@ -180,6 +180,26 @@ def rating_sessions(film_ratings: DataFrame, gap: int = 3600) -> DataFrame:
             .drop("session_window"))
 
 
+def week_of(ts: Column) -> Column:
+    """The Monday (UTC) of the week that holds epoch seconds."""
+    day = F.floor(ts / 86400)
+    # Day 0 was a Thursday.
+    return F.date_from_unix_date((day - F.pmod(day + 3, F.lit(7))).cast("int"))
+
+
+def rising_titles(weekly: DataFrame, k: int = 10) -> DataFrame:
+    """The k titles of each week whose ``n_ratings`` rose most over the week before.
+
+    ``weekly`` holds (week, title, n_ratings); a title missing in a week has none.
+    """
+    before = weekly.select(F.date_add("week", 7).alias("week"), "title", F.col("n_ratings").alias("before"))
+    rise = F.col("n_ratings") - F.coalesce("before", F.lit(0))
+    order = Window.partitionBy("week").orderBy(F.desc("rise"), F.desc("n_ratings"), "title")
+    return (weekly.join(before, ["week", "title"], "left").withColumn("rise", rise).where("rise > 0")
+            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+            .select("week", "rank", "title", "n_ratings", "rise"))
+
+
 def watched_together(matched: DataFrame, least_share: float) -> DataFrame:
     """Ordered pairs of titles that at least ``least_share`` of all users have both watched.
 

@@ -262,3 +262,14 @@ SELECT p.title, also_watched, t.n::BIGINT AS n_title, n_both, n_both / t.n AS co
        n_both / t.n / (o.n / users) AS lift
 FROM p JOIN t ON t.title = p.title JOIN t o ON o.title = also_watched, n
 """
+
+TITLES_RISING_IN_EACH_WEEK = """
+WITH r AS (SELECT date_trunc('week', make_timestamp(r.ts * 1000000))::DATE AS week, f.title, count(*)::BIGINT AS n
+           FROM film_ratings r JOIN films f ON f.movie_id = r.movie_id
+           WHERE r.rating BETWEEN 1 AND 5 AND r.ts IS NOT NULL GROUP BY ALL),
+d AS (SELECT r.week, r.title, r.n, r.n - coalesce(b.n, 0) AS rise
+      FROM r LEFT JOIN r b ON b.title = r.title AND b.week = r.week - 7)
+SELECT week, rk::INTEGER AS rank, title, n AS n_ratings, rise FROM (
+  SELECT *, row_number() OVER (PARTITION BY week ORDER BY rise DESC, n DESC, title) AS rk FROM d WHERE rise > 0)
+WHERE rk <= 10
+"""

@@ -68,6 +68,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders directly in the folder ``path``."""
+    fs, hpath = _fs(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(hpath)]
+
+
 def read_small_text(spark: SparkSession, path: str) -> str | None:
     """Contents of a small marker or manifest file, or None when absent."""
     if not path_exists(spark, path):
@@ -131,10 +137,9 @@ def spread(df: DataFrame) -> DataFrame:
 
     A table stored as a few large row groups is scanned by a few tasks, which
     leaves cores idle when each row takes long (HTML extraction, the k-means
-    kernel).  The number of tasks is ``spark.cinelex.spreadTasks``, or
-    ``spark.sql.shuffle.partitions`` where that is unset; 0 leaves the rows
-    where they are, which suits inputs that are stored in many files.
+    kernel).  ``spark.cinelex.spreadTasks`` sets the number of tasks for such
+    inputs.  Where it is unset or 0 the rows stay where they are, which suits
+    tables stored in many files and spares a shuffle of all page text.
     """
-    conf = df.sparkSession.conf
-    tasks = int(conf.get("spark.cinelex.spreadTasks", None) or conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(df.sparkSession.conf.get("spark.cinelex.spreadTasks", None) or 0)
     return df.repartition(tasks) if tasks else df

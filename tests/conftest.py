@@ -19,7 +19,7 @@ def spark():
     ckpt = tempfile.mkdtemp(prefix="cinelex-test-ckpt-")
     session = build_session("local[8]", 8, "cinelex-tests",
                             extra={"spark.checkpoint.dir": ckpt,
-                                   "spark.driver.memory": "8g"})
+                                   "spark.driver.memory": "8g", "spark.cinelex.spreadTasks": "8"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import time
 
 import pytest
 
@@ -162,3 +163,26 @@ def test_article_ratios_follow_paragraph_ratios(spark, sf0001):
     paragraphs = collections.Counter(r.text for r in text_jobs.html_paragraphs(spark, sf0001, skip=0).collect())
     assert rows and not collections.Counter(r.text for r in rows) - paragraphs
     assert all(r.ratio == (r.n_small / r.n_words if r.n_words else None) for r in rows)
+
+
+@pytest.mark.parametrize("start", ["<!--", "<a ", "<p ", "<", "<b x='"])
+def test_unclosed_markup_takes_linear_time(spark, start):
+    # Made-up page: one megabyte of tags or comments that never end.
+    unclosed = start * (1_000_000 // len(start))
+    pages = spark.createDataFrame([(1, f"<p>a &lt; b</p><p>c {unclosed}")], "page_id long, html string")
+    began = time.perf_counter()
+    texts = [row.text for row in P.html_paragraphs(pages, skip=0).collect()]
+    words = P.html_words(pages).count()
+    assert time.perf_counter() - began < 20
+    assert texts[0] == "a < b" and texts[1].startswith("c ") and words > 0
+    assert texts[1] == ("c " if start == "<p " else f"c {unclosed}")
+
+
+def test_pages_are_not_shuffled_by_default(spark, sf0001):
+    spread = spark.conf.get("spark.cinelex.spreadTasks")
+    spark.conf.unset("spark.cinelex.spreadTasks")
+    try:
+        plan = text_jobs.html_paragraphs(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.cinelex.spreadTasks", spread)
+    assert "Exchange" not in plan

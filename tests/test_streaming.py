@@ -8,7 +8,9 @@ import pytest
 
 from cinelex.plans import ingest_jobs, ratings_jobs, text_jobs
 from cinelex.streaming import ingest_stream, page_streams, ratings_streams
-from tests.compare import normalise
+from cinelex.plans import ratings_sql
+from cinelex.streaming import profile_store
+from tests.compare import assert_same_rows, normalise
 
 
 def _landing(spark, src_dir, dst_dir, name, parts):
@@ -159,3 +161,40 @@ def test_running_totals_continue_across_restarts(spark, odd_dir, scratch):
                                   ("p", "stream_user_profiles", "user_profiles")):
         got = getattr(ratings_streams, stream)(spark, land_r, os.path.join(scratch, folder), 1)
         assert normalise(got.collect()) == normalise(getattr(ratings_jobs, batch)(spark, odd_dir).collect())
+
+
+def test_trending_films_correct_past_weeks(spark, sf0001, scratch):
+    land, out = os.path.join(scratch, "land"), os.path.join(scratch, "trends")
+    _copy(spark, sf0001, land, "films")
+    ratings = spark.read.parquet(f"{sf0001}/film_ratings.parquet")
+    tables = ["films", "film_ratings"]
+    # Every part holds ratings of all weeks, so each later one changes lists of weeks long past.
+    for part in range(3):
+        ratings.where(f"pmod(hash(user_id, movie_id, ts), 3) = {part}").coalesce(1).write.mode("append").parquet(
+            f"{land}/film_ratings.parquet")
+        last = ratings_streams.stream_trending_films(spark, land, out)
+    assert_same_rows(last, sf0001, ratings_sql.TITLES_RISING_IN_EACH_WEEK, tables)
+    assert_same_rows(ratings_streams.stream_trending_films(spark, sf0001), sf0001,
+                     ratings_sql.TITLES_RISING_IN_EACH_WEEK, tables)
+
+
+def test_profile_store_reads_from_the_last_whole_version(spark, scratch, monkeypatch):
+    monkeypatch.setattr(profile_store, "WHOLE_EVERY", 3)
+    store = profile_store.ProfileStore(spark, scratch)
+    want = {}
+    for version in range(8):
+        changed = {user: version for user in range(5) if (user + version) % 3 == 0}
+        want |= changed
+        rows = [(user, "F", 25, 1, [("t", 5, None)] * n, n) for user, n in changed.items()]
+        store.write(version, spark.createDataFrame(rows, profile_store.PROFILE_SCHEMA))
+    current = {user: n for user, n in want.items() if n}
+    assert {row.user_id: row.n_ratings for row in store.read().collect()} == current
+    some = spark.createDataFrame([(1,), (3,)], "user_id long")
+    assert {row.user_id for row in store.read(users=some).collect()} == current.keys() & {1, 3}
+    assert spark.read.parquet(f"{scratch}/profiles/version=6").count() == len(current)
+
+
+def test_yearly_batches_are_a_range_of_times(spark, sf0001):
+    ratings = spark.read.parquet(f"{sf0001}/film_ratings.parquet")
+    plan = ratings.where(ratings_streams._in_batch("2021"))._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(ts,1609459200), LessThan(ts,1640995200)" in plan
