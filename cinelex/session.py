@@ -56,6 +56,28 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/cinelex-runs/{job}/{uuid.uuid4().hex}"
 
 
+class WorkTables:
+    """Intermediate tables of one run, written as Parquet instead of kept as a lineage.
+
+    They lie in a new folder of their own under the checkpoint folder; ``drop``
+    removes it once nothing reads from them any more.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark, self._folder, self._kept = spark, run_folder(spark, job), 0
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` and return it as read from there."""
+        self._kept += 1
+        path = f"{self._folder}/{self._kept}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def drop(self) -> None:
+        fs, folder = _fs(self.spark, self._folder)
+        fs.delete(folder, True)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
