@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cinelex.llm.common import key_type, keyed_texts
 from cinelex.llm.repeated_passages import run_hashes, word_hashes
 from cinelex.llm.spelling_model import SYMBOLS_EACH, PartModel, score_texts
-from cinelex.session import checkpoint_root
+from cinelex.session import WorkTables
 
 SPACES = " \t\n\r\x0b\x0c"
 LEAST_WORDS = 50
@@ -74,12 +74,13 @@ def assess(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          pa.array([row[-1] for row in rows], pa.float64())],
                         ["key", "lang", *STATS, "log_perplexity"])
 
-    checkpoint_root(spark)
+    work = WorkTables(spark, "spelling-model")
     scored = score_texts(texts, score, f"key {kind}, lang string, {' long, '.join(STATS)} long, "
-                                     "log_perplexity double")
+                                     "log_perplexity double", work)
     failed = ((F.col("n_words") < LEAST_WORDS)
               | (F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words")))
-    judged = scored.withColumn("base_failed", failed).checkpoint()
+    judged = WorkTables(spark, "quality-verdicts").keep(scored.withColumn("base_failed", failed))
+    work.drop()
     noisy = F.col("n_symbols") > MOST_SYMBOLS * F.col("n_words")
     # One row for each language.
     bands = judged.where(~F.col("base_failed") & ~noisy).groupBy("lang").agg(

@@ -19,11 +19,12 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelex.llm import count_sketch
 from cinelex.llm.common import SLICE, key_type, keyed_texts
+from cinelex.llm.minimal_hash import mix
 from cinelex.session import ship_package
 
 WINDOW = 35
@@ -96,10 +97,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     kind = key_type(docs, id_col)
     windows = texts.mapInArrow(candidates, f"key {kind}, mark int, first int, last int, high long, low int")
-    weight = F.when(F.col("first") < 0, 2).otherwise(1)
-    repeated = (windows.groupBy("high", "low").agg(F.sum(weight).alias("n")).where("n > 1")
-                .select("high", "low"))
-    starts = (windows.where("first >= 0").join(repeated, ["high", "low"])
+    # Windows travel once: a sum over their fingerprint is next to the window that asks for it.
+    weight = F.when((F.col("first") < 0) | F.col("low").isNull(), 2).otherwise(1)
+    seen = F.sum(weight).over(Window.partitionBy("high", "low"))
+    starts = (windows.withColumn("n", seen).where("first >= 0 and n > 1")
               .groupBy(F.col("key").alias("of_key"), F.col("mark").alias("of_mark"))
               .agg(F.collect_list(F.struct("first", "last")).alias("starts")))
 
@@ -124,9 +125,9 @@ def _rows(batch: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray, prints: n
     """The windows of a batch that may be repeated, as rows for the exact grouping.
 
     A window that occurs once here is a row of its own.  Windows already found
-    repeated need no answer: each run of them is one row, under the fingerprint
-    of its first, and each distinct one adds a row without a position (``first``
-    is -1) that tells the other batches.
+    repeated need no answer: each run of them is one row without a fingerprint
+    (``low`` is null), spread by place so that frequent passages do not meet, and each distinct
+    window adds a row without a position (``first`` is -1) that tells the other batches.
     """
     high, low = prints[:, 0].view(np.int64), prints[:, 1].astype(np.uint32).view(np.int32)
     order = np.lexsort((low, high))
@@ -141,10 +142,13 @@ def _rows(batch: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray, prints: n
     lasts = starts[np.r_[heads[1:], len(rows)] - 1]
     at = np.concatenate([heads, told])
     source = pa.array(rows[at])
+    answered = np.r_[known[heads], np.zeros(len(told), bool)]
+    high = np.where(answered, mix(rows[at].astype(np.uint64), 1).view(np.int64), high[at])
     return pa.RecordBatch.from_arrays(
         [batch.column("key").take(source), batch.column("mark").take(source),
          pa.array(np.r_[starts[heads], np.full(len(told), -1)].astype(np.int32)),
-         pa.array(np.r_[lasts, np.full(len(told), -1)].astype(np.int32)), pa.array(high[at]), pa.array(low[at])],
+         pa.array(np.r_[lasts, np.full(len(told), -1)].astype(np.int32)), pa.array(high),
+         pa.array(low[at], mask=answered)],
         ["key", "mark", "first", "last", "high", "low"])
 
 

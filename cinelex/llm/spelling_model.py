@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelex.llm.repeated_passages import FACTOR
-from cinelex.session import checkpoint_root, run_folder, ship_package
+from cinelex.session import WorkTables, ship_package
 
 ORDER = 4
 UNSEEN = 1e-6  # probability of a character that its language never uses
@@ -105,36 +105,30 @@ def _rows(part: int, **columns) -> pa.RecordBatch:
                                        for name, kind in kinds.items()], list(kinds))
 
 
-def packed(texts: DataFrame) -> DataFrame:
+def packed(texts: DataFrame, work: WorkTables | None = None) -> DataFrame:
     """``texts`` (lang, text as UTF-8 bytes and any others) in parts, written once: columns of PARTS."""
-    spark = texts.sparkSession
-    ship_package(spark)
-    folder = run_folder(spark, "spelling-parts")
-    texts.mapInArrow(_pack, PARTS).write.parquet(folder)
-    return spark.read.schema(PARTS).parquet(folder)
+    ship_package(texts.sparkSession)
+    return (work or WorkTables(texts.sparkSession, "spelling-parts")).keep(texts.mapInArrow(_pack, PARTS))
 
 
-def count_grams(parts: DataFrame) -> DataFrame:
+def count_grams(parts: DataFrame, work: WorkTables | None = None) -> DataFrame:
     """(order, lang, gram, n): occurrences of the longest n-grams of ``parts``, and for
     shorter ones the number of different characters seen before them."""
-    checkpoint_root(parts.sparkSession)
-    by_lang = parts.where("gram is not null").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    longest = (by_lang.select(F.explode(F.array("lang", F.lit(EVERY))).alias("lang"), "gram", "n")
-               .groupBy("lang", "gram").agg(F.sum("n").alias("n")).checkpoint())
-    table, tables = longest, [longest.withColumn("order", F.lit(ORDER))]
+    work = work or WorkTables(parts.sparkSession, "spelling-counts")
+    by_lang = work.keep(parts.where("gram is not null").groupBy("lang", "gram").agg(F.sum("n").alias("n")))
+    table = by_lang.unionByName(by_lang.groupBy("gram").agg(F.sum("n").alias("n")).withColumn("lang", F.lit(EVERY)))
+    every = table.withColumn("order", F.lit(ORDER))
     for order in range(ORDER - 1, 0, -1):
         table = (table.groupBy("lang", F.substring("gram", 2, order).alias("gram"))
                  .agg(F.count(F.lit(1)).alias("n")))
-        tables.append(table.withColumn("order", F.lit(order)))
-    every = tables[0]
-    for table in tables[1:]:
-        every = every.unionByName(table)
-    return every
+        every = every.unionByName(table.withColumn("order", F.lit(order)))
+    return work.keep(every)
 
 
-def smoothed(grams: DataFrame) -> tuple[DataFrame, DataFrame]:
+def smoothed(grams: DataFrame, work: WorkTables | None = None) -> tuple[DataFrame, DataFrame]:
     """Modified Kneser-Ney over ``count_grams``: (order, lang, gram, own) and (order, lang,
     context, rest)."""
+    work = work or WorkTables(grams.sparkSession, "spelling-model")
     per_order = ["order", "lang"]
     times = {i: F.count_if(F.col("n") == i) for i in (1, 2, 3, 4)}
     seen = grams.groupBy(*per_order).agg(*(n.alias(f"n{i}") for i, n in times.items()))
@@ -144,17 +138,17 @@ def smoothed(grams: DataFrame) -> tuple[DataFrame, DataFrame]:
         ratio = F.coalesce(F.try_divide(F.col(f"n{i + 1}"), F.col(f"n{i}")), F.lit(0))
         return F.greatest(F.lit(0.1), F.least(F.lit(i - 0.1), i - (i + 1) * y * ratio)).alias(f"d{i}")
 
-    # One row for each order and language.
-    discounts = F.broadcast(seen.select(*per_order, *(discount(i) for i in (1, 2, 3))))
+    # One row for each order and language; read from a table, Spark knows its size and how to join it.
+    discounts = work.keep(seen.select(*per_order, *(discount(i) for i in (1, 2, 3))))
     cut = (grams.join(discounts, per_order)
            .withColumn("context", F.expr("left(gram, order - 1)"))
            .withColumn("d", F.when(F.col("n") == 1, F.col("d1")).when(F.col("n") == 2, F.col("d2"))
                        .otherwise(F.col("d3"))))
-    contexts = cut.groupBy(*per_order, "context").agg(
-        F.sum("n").alias("total"), (F.sum("d") / F.sum("n")).alias("rest")).checkpoint()
+    contexts = work.keep(cut.groupBy(*per_order, "context").agg(
+        F.sum("n").alias("total"), (F.sum("d") / F.sum("n")).alias("rest")))
     own = (cut.join(contexts.select(*per_order, "context", "total"), [*per_order, "context"])
            .select(*per_order, "gram", ((F.col("n") - F.col("d")) / F.col("total")).alias("own")))
-    return own.checkpoint(), contexts.select(*per_order, "context", "rest")
+    return work.keep(own), contexts.select(*per_order, "context", "rest")
 
 
 def chances(wanted: DataFrame, own: DataFrame, rest: DataFrame, order: int = ORDER) -> DataFrame:
@@ -206,11 +200,16 @@ class PartModel:
         return sum([self.words[lang, word] for word in words]) / (characters + len(words))
 
 
-def score_texts(texts: DataFrame, score: Callable[[pa.Table, PartModel], pa.Table], schema: str) -> DataFrame:
-    """Fit a model to every language of ``texts`` and apply ``score`` to each part with its own share of it."""
-    parts = packed(texts)
-    grams = count_grams(parts)
-    chance = chances(grams.where(F.col("order") == ORDER).select("lang", "gram"), *smoothed(grams)).checkpoint()
+def score_texts(texts: DataFrame, score: Callable[[pa.Table, PartModel], pa.Table], schema: str,
+                work: WorkTables) -> DataFrame:
+    """Fit a model to every language of ``texts`` and apply ``score`` to each part with its own share of it.
+
+    The result reads from ``work`` until it is written itself.
+    """
+    parts = packed(texts, work)
+    grams = count_grams(parts, work)
+    chance = work.keep(chances(grams.where(F.col("order") == ORDER).select("lang", "gram"), *smoothed(grams, work))
+                       .withColumn("chance", F.col("chance").cast("float")))
     every = chance.where(F.col("lang") == EVERY).select("gram", F.col("chance").alias("every"))
     both = chance.where(F.col("lang") != EVERY).withColumnRenamed("chance", "own").join(every, "gram")
     needed = parts.where("gram is not null").select("part", "lang", "gram").join(both, ["lang", "gram"])
