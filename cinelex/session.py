@@ -64,14 +64,20 @@ class WorkTables:
     """
 
     def __init__(self, spark: SparkSession, job: str):
-        self.spark, self._folder, self._kept = spark, run_folder(spark, job), 0
+        self.spark, self._folder, self._paths = spark, run_folder(spark, job), {}
 
     def keep(self, df: DataFrame) -> DataFrame:
         """Write ``df`` and return it as read from there."""
-        self._kept += 1
-        path = f"{self._folder}/{self._kept}"
+        path = f"{self._folder}/{len(self._paths)}"
         df.write.parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
+        table = self.spark.read.schema(df.schema).parquet(path)
+        self._paths[id(table)] = table, path
+        return table
+
+    def path_of(self, table: DataFrame) -> str:
+        """Where a table that ``keep`` returned lies, for tasks that read it themselves."""
+        fs, path = _fs(self.spark, self._paths[id(table)][1])
+        return fs.makeQualified(path).toUri().toString()
 
     def drop(self) -> None:
         fs, folder = _fs(self.spark, self._folder)
