@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cinelex.llm.common import key_type, keyed_texts
 from cinelex.llm.repeated_passages import run_hashes, word_hashes
-from cinelex.llm.spelling_model import SYMBOLS_EACH, PartModel, score_texts
+from cinelex.llm.spelling_model import SYMBOLS_EACH, score_texts
 from cinelex.session import WorkTables
 
 SPACES = " \t\n\r\x0b\x0c"
@@ -63,16 +63,14 @@ def assess(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         F.col(lang_col).cast("string"), F.lit("")).alias("lang"))), "__key", text_col).select(
         F.col("key.id").alias("key"), F.col("key.lang").alias("lang"), "text")
 
-    def score(part: pa.Table, model: PartModel) -> pa.Table:
-        rows = []
-        for text, lang in zip(part.column("text"), part.column("lang").to_pylist()):
-            words = text.as_py().split()
-            stats = text_stats(text.as_py(), words)
-            rows.append((*stats, model.surprise(lang, words, stats[1])))
-        columns = [pa.array(column, pa.int64()) for column in list(zip(*rows))[:-1]]
-        return pa.table([part.column("key"), part.column("lang"), *columns,
-                         pa.array([row[-1] for row in rows], pa.float64())],
-                        ["key", "lang", *STATS, "log_perplexity"])
+    def score(part: pa.RecordBatch, surprises: np.ndarray) -> pa.RecordBatch:
+        stats = [text_stats(text.as_py(), text.as_py().split()) for text in part.column("text")]
+        # Per character, the end of each word counting as one.
+        perplexity = [surprise / (n_words + word_chars) if n_words else None
+                      for surprise, (n_words, word_chars, *_) in zip(surprises.tolist(), stats)]
+        return pa.RecordBatch.from_arrays(
+            [part.column("key"), part.column("lang"), *(pa.array(column, pa.int64()) for column in zip(*stats)),
+             pa.array(perplexity, pa.float64())], ["key", "lang", *STATS, "log_perplexity"])
 
     work = WorkTables(spark, "spelling-model")
     scored = score_texts(texts, score, f"key {kind}, lang string, {' long, '.join(STATS)} long, "

@@ -10,20 +10,22 @@ A text may quote another language, so a word's probability is the mean of those
 under its text's language and under a model of all languages together.  The
 models learn from every text, so tables, markup and code are known to them too.
 
-No task holds a whole model, as it grows with the corpus.  Texts are packed into
-parts of a few megabytes; each part lists its n-grams once, Spark joins these
-with their probabilities, and a part is scored with what it has listed.
+The finished model is a table of hashed n-grams, sorted by hash.  Texts never move:
+a task takes a few megabytes of them, collects the hashes of their n-grams and looks these up
+in one pass over the table, a batch at a time.  So no task holds a whole model, however far it grows.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.dataset
+import pyarrow.fs
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,7 +39,8 @@ SYMBOLS = b"#*$%&|<>"
 SYMBOLS_EACH = [SYMBOLS[i:i + 1] for i in range(len(SYMBOLS))]
 START, END = "\x02", "\x03"
 PART_BYTES = 8_000_000
-PARTS = "part long, lang string, gram string, n long, texts binary"
+GRAMS = "lang string, gram string, n long"
+HASHED = "hash long, own float, every float"
 
 
 def _codes(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -75,13 +78,9 @@ def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield batch.slice(start, end - start)
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each part's texts as one row, and its n-grams with their counts; every distinct word is cut up once."""
+def _list_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The n-grams of a few megabytes of text at a time with their counts; every distinct word is cut up once."""
     for batch in (part for batch in batches if batch.num_rows for part in _slices(batch)):
-        part, sink = uuid.uuid4().int >> 65, pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
-            stream.write_batch(batch)
-        yield _rows(part, texts=[sink.getvalue().to_pybytes()])
         words: dict[str, Counter] = {}
         for text, lang in zip(batch.column("text"), batch.column("lang").to_pylist()):
             words.setdefault(lang, Counter()).update(text.as_py().split())
@@ -92,30 +91,22 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             weights = np.repeat(np.fromiter(counts.values(), np.int64, len(counts)), lengths)
             _, first, same = np.unique(_hashes(codes, at, ORDER), return_index=True, return_inverse=True)
             grams = codes[at[first][:, None] + np.arange(1 - ORDER, 1)].tobytes().decode("utf-32-le", "replace")
-            yield _rows(part, lang=[lang] * len(first), gram=[grams[i:i + ORDER] for i in range(0, len(grams), ORDER)],
-                        n=np.bincount(same, weights).astype(np.int64))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([lang] * len(first)), pa.array([grams[i:i + ORDER] for i in range(0, len(grams), ORDER)]),
+                 pa.array(np.bincount(same, weights).astype(np.int64))], ["lang", "gram", "n"])
 
 
-def _rows(part: int, **columns) -> pa.RecordBatch:
-    """Rows of PARTS; columns that are not given are null."""
-    size = len(next(iter(columns.values())))
-    kinds = {"part": pa.int64(), "lang": pa.string(), "gram": pa.string(), "n": pa.int64(), "texts": pa.binary()}
-    columns["part"] = [part] * size
-    return pa.RecordBatch.from_arrays([pa.array(columns.get(name, [None] * size), kind)
-                                       for name, kind in kinds.items()], list(kinds))
-
-
-def packed(texts: DataFrame, work: WorkTables | None = None) -> DataFrame:
-    """``texts`` (lang, text as UTF-8 bytes and any others) in parts, written once: columns of PARTS."""
+def listed(texts: DataFrame) -> DataFrame:
+    """The longest n-grams of ``texts`` (lang, text as UTF-8 bytes and any others): columns of GRAMS."""
     ship_package(texts.sparkSession)
-    return (work or WorkTables(texts.sparkSession, "spelling-parts")).keep(texts.mapInArrow(_pack, PARTS))
+    return texts.mapInArrow(_list_grams, GRAMS)
 
 
-def count_grams(parts: DataFrame, work: WorkTables | None = None) -> DataFrame:
-    """(order, lang, gram, n): occurrences of the longest n-grams of ``parts``, and for
+def count_grams(grams: DataFrame, work: WorkTables | None = None) -> DataFrame:
+    """(order, lang, gram, n): occurrences of the longest n-grams, listed in ``grams``, and for
     shorter ones the number of different characters seen before them."""
-    work = work or WorkTables(parts.sparkSession, "spelling-counts")
-    by_lang = work.keep(parts.where("gram is not null").groupBy("lang", "gram").agg(F.sum("n").alias("n")))
+    work = work or WorkTables(grams.sparkSession, "spelling-counts")
+    by_lang = work.keep(grams.groupBy("lang", "gram").agg(F.sum("n").alias("n")))
     table = by_lang.unionByName(by_lang.groupBy("gram").agg(F.sum("n").alias("n")).withColumn("lang", F.lit(EVERY)))
     every = table.withColumn("order", F.lit(ORDER))
     for order in range(ORDER - 1, 0, -1):
@@ -168,54 +159,70 @@ def chances(wanted: DataFrame, own: DataFrame, rest: DataFrame, order: int = ORD
                                          + F.coalesce("rest", F.lit(1.0)) * shorter).alias("chance"))
 
 
-class PartModel:
-    """Scores of the words of one part, from the probabilities of its n-grams."""
-
-    def __init__(self, grams: pa.Table):
-        self.grams, self.words = {}, {}
-        langs = grams.column("lang")
-        for lang in langs.unique().to_pylist():
-            rows = grams.filter(pc.equal(langs, lang))
-            hashes = _hash_grams(rows.column("gram").to_pylist())
-            order = np.argsort(hashes)
-            self.grams[lang] = hashes[order], *(np.log(np.maximum(rows.column(name).to_numpy(), UNSEEN**2))[order]
-                                                for name in ("own", "every"))
-
-    def learn(self, lang: str, words: set[bytes]) -> None:
-        """Negative log-probability of each new word, its end included."""
-        new = [word for word in words if (lang, word) not in self.words]
-        if new:
-            codes, at, lengths = _cut(new)
-            hashes, own, every = self.grams[lang]
-            found = np.searchsorted(hashes, _hashes(codes, at, ORDER))
-            starts = np.cumsum([0, *lengths[:-1]])
-            scores = np.log(2) - np.logaddexp(np.add.reduceat(own[found], starts), np.add.reduceat(every[found], starts))
-            self.words.update(zip(((lang, word) for word in new), scores.tolist()))
-
-    def surprise(self, lang: str, words: list[bytes], characters: int) -> float | None:
-        """Log-perplexity per character of a text in ``lang``; None without words."""
-        if not words:
-            return None
-        self.learn(lang, set(words))
-        return sum([self.words[lang, word] for word in words]) / (characters + len(words))
-
-
-def score_texts(texts: DataFrame, score: Callable[[pa.Table, PartModel], pa.Table], schema: str,
+def _of_language(lang: str) -> np.uint64:
+    """What sets the hashes of a language apart."""
+    return np.uint64(xxhash.xxh3_64_intdigest(lang))
+
+
+def _hash_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Columns of HASHED from rows of (lang, gram, own, every)."""
+    for batch in batches:
+        langs = batch.column("lang").dictionary_encode()
+        apart = np.array([_of_language(lang) for lang in langs.dictionary.to_pylist()], np.uint64)
+        hashes = _hash_grams(batch.column("gram").to_pylist()) ^ apart[langs.indices.to_numpy()] if batch.num_rows else apart
+        yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), batch.column("own"), batch.column("every")],
+                                         ["hash", "own", "every"])
+
+
+def _look_up(path: str, wanted: np.ndarray) -> np.ndarray:
+    """Log-probabilities (own, every) of sorted distinct hashes, in one pass over the sorted table at ``path``."""
+    files, inside = pyarrow.fs.FileSystem.from_uri(path)
+    found = np.full((2, len(wanted)), np.log(UNSEEN))
+    for batch in pyarrow.dataset.dataset(inside, filesystem=files, format="parquet").to_batches():
+        if batch.num_rows:
+            hashes = batch.column("hash").to_numpy()
+            start, end = np.searchsorted(wanted, hashes[[0, -1]]) + (0, 1)
+            at = np.minimum(np.searchsorted(hashes, wanted[start:end]), len(hashes) - 1)
+            hit = np.flatnonzero(hashes[at] == wanted[start:end])
+            for row, name in enumerate(("own", "every")):
+                found[row, start + hit] = np.log(np.maximum(batch.column(name).to_numpy()[at[hit]], UNSEEN**2))
+    return found
+
+
+def _surprises(batch: pa.RecordBatch, path: str) -> np.ndarray:
+    """Negative log-probability of all words of each text, their ends included."""
+    texts = [text.as_py().split() for text in batch.column("text")]
+    sizes = np.array([len(words) for words in texts])
+    codes, at, lengths = _cut([word for words in texts for word in words])
+    if not len(at):
+        return np.zeros(len(texts))
+    apart = np.array([_of_language(lang) for lang in batch.column("lang").to_pylist()], np.uint64)
+    hashes = _hashes(codes, at, ORDER) ^ np.repeat(np.repeat(apart, sizes), lengths)
+    wanted, same = np.unique(hashes.view(np.int64), return_inverse=True)
+    starts = np.cumsum([0, *lengths[:-1]])
+    own, every = (np.add.reduceat(column[same], starts) for column in _look_up(path, wanted))
+    total = np.r_[0, np.cumsum(np.log(2) - np.logaddexp(own, every))]
+    ends = np.cumsum(sizes)
+    return total[ends] - total[ends - sizes]
+
+
+def score_texts(texts: DataFrame, score: Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch], schema: str,
                 work: WorkTables) -> DataFrame:
-    """Fit a model to every language of ``texts`` and apply ``score`` to each part with its own share of it.
+    """Fit a model to every language of ``texts`` and apply ``score`` to slices of them.
 
-    The result reads from ``work`` until it is written itself.
+    ``score`` also gets the negative log-probability of each text.  The result reads from
+    ``work`` until it is written itself.
     """
-    parts = packed(texts, work)
-    grams = count_grams(parts, work)
-    chance = work.keep(chances(grams.where(F.col("order") == ORDER).select("lang", "gram"), *smoothed(grams, work))
-                       .withColumn("chance", F.col("chance").cast("float")))
-    every = chance.where(F.col("lang") == EVERY).select("gram", F.col("chance").alias("every"))
-    both = chance.where(F.col("lang") != EVERY).withColumnRenamed("chance", "own").join(every, "gram")
-    needed = parts.where("gram is not null").select("part", "lang", "gram").join(both, ["lang", "gram"])
-
-    def per_part(packs: pa.Table, known: pa.Table) -> pa.Table:
-        return score(pa.ipc.open_stream(packs.column("texts")[0].as_py()).read_all(), PartModel(known))
-
-    return (parts.where("texts is not null").select(F.col("part").alias("pack"), "texts").groupBy("pack")
-            .cogroup(needed.groupBy("part")).applyInArrow(per_part, schema))
+    grams = count_grams(listed(texts), work)
+    chance = work.keep(chances(grams.where(F.col("order") == ORDER).select("lang", "gram"), *smoothed(grams, work)))
+    every = chance.where(F.col("lang") == EVERY).select("gram", F.col("chance").cast("float").alias("every"))
+    both = chance.where(F.col("lang") != EVERY).join(every, "gram").select(
+        "lang", "gram", F.col("chance").cast("float").alias("own"), "every")
+    hashed = work.keep(both.mapInArrow(_hash_rows, HASHED).repartitionByRange("hash").sortWithinPartitions("hash"))
+    path = work.path_of(hashed)
+
+    def per_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for batch in batches if batch.num_rows for part in _slices(batch)):
+            yield score(batch, _surprises(batch, path))
+
+    return texts.mapInArrow(per_slice, schema)

@@ -10,8 +10,8 @@ import pytest
 
 from cinelex.llm.quality_rules import assess
 from cinelex.llm.queries import quality_verdicts
-from cinelex.llm.spelling_model import (END, ORDER, PARTS, START, UNSEEN, chances, count_grams,
-                                        packed, smoothed)
+from cinelex.llm.spelling_model import (END, EVERY, GRAMS, ORDER, START, UNSEEN, chances, count_grams,
+                                        listed, smoothed)
 
 
 def plain_stats(text):
@@ -55,7 +55,7 @@ def test_odd_documents(spark, odd_documents):
 @pytest.mark.parametrize("context", ["", "a", "ab", "th"])
 def test_probabilities_sum_to_one(spark, context):
     texts = ["abba the that then abacus tab bath", "the theme of the bath abba a b t"]
-    model = smoothed(count_grams(packed(
+    model = smoothed(count_grams(listed(
         spark.createDataFrame([("en", text.encode()) for text in texts], "lang string, text binary"))))
     characters = sorted(set("".join(texts)) - {" "})
 
@@ -71,14 +71,31 @@ def test_probabilities_sum_to_one(spark, context):
 
 def test_texts_full_of_symbols_are_learned_from(spark):
     texts = ["plain words only", "| name | size |\n| zebra | 7 |"]
-    grams = count_grams(packed(
+    grams = count_grams(listed(
         spark.createDataFrame([("en", text.encode()) for text in texts], "lang string, text binary")))
     counts = {row.gram: row.n for row in grams.where(f"lang = 'en' and order = {ORDER}").collect()}
     assert counts["zebr"] == 1 and counts[START * (ORDER - 1) + "|"] == 6
 
 
 def test_rare_characters_stay_in_the_model_of_a_large_corpus(spark):
-    parts = spark.createDataFrame([(1, "en", "then", 10**10, None), (1, "en", "zebr", 1, None)], PARTS)
+    parts = spark.createDataFrame([("en", "then", 10**10), ("en", "zebr", 1)], GRAMS)
     own, rest = smoothed(count_grams(parts))
     assert {row.gram for row in own.where(f"lang = 'en' and order = {ORDER}").collect()} == {"then", "zebr"}
     assert rest.where(f"lang = 'en' and context = 'zeb' and order = {ORDER}").count() == 1
+
+
+def test_perplexity_is_the_mean_surprise_of_all_characters(spark):
+    docs = [(1, "the theme of the bath", "en"), (2, "der das die bad", "de"), (3, "bath the\n  that", "en"), (4, " ", "en")]
+    table = spark.createDataFrame(docs, "doc_id long, text string, lang string")
+    words = {key: [f"{START * (ORDER - 1)}{word}{END}" for word in text.split()] for key, text, _ in docs}
+    grams = {key: [[word[i:i + ORDER] for i in range(len(word) - ORDER + 1)] for word in own] for key, own in words.items()}
+    model = smoothed(count_grams(listed(table.selectExpr("lang", "cast(text as binary) text"))))
+    every = spark.createDataFrame([(lang, gram) for key, _, own in docs for word in grams[key] for gram in word
+                                   for lang in (own, EVERY)], "lang string, gram string").distinct()
+    chance = {(row.lang, row.gram): row.chance for row in chances(every, *model).collect()}
+    got = {row.doc_id: row.log_perplexity for row in assess(table).collect()}
+    assert got.pop(4) is None
+    for key, _, lang in docs[:3]:
+        surprise = -sum(math.log(sum(math.prod(chance[of, gram] for gram in word) for of in (lang, EVERY)) / 2)
+                        for word in grams[key])
+        assert math.isclose(got[key], surprise / sum(map(len, grams[key])), rel_tol=1e-5)
