@@ -38,7 +38,8 @@ EVERY = "\x02"  # the model of all languages
 SYMBOLS = b"#*$%&|<>"
 SYMBOLS_EACH = [SYMBOLS[i:i + 1] for i in range(len(SYMBOLS))]
 START, END = "\x02", "\x03"
-PART_BYTES = 8_000_000
+PART_BYTES = 8_000_000  # of text between two looks at the model
+PIECE_BYTES = 500_000  # of text hashed at a time
 GRAMS = "lang string, gram string, n long"
 HASHED = "hash long, own float, every float"
 
@@ -70,10 +71,10 @@ def _hash_grams(grams: list[str]) -> np.ndarray:
     return _hashes(codes, np.arange(ORDER - 1, len(codes), ORDER), ORDER)
 
 
-def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Consecutive rows of ``batch`` with about PART_BYTES of text each."""
+def _slices(batch: pa.RecordBatch, size: int = PART_BYTES) -> Iterator[pa.RecordBatch]:
+    """Consecutive rows of ``batch`` with about ``size`` bytes of text each."""
     ends = np.cumsum(pc.binary_length(batch.column("text")).to_numpy(zero_copy_only=False).astype(np.int64))
-    starts = np.flatnonzero(np.diff(ends // PART_BYTES, prepend=-1)).tolist()
+    starts = np.flatnonzero(np.diff(ends // size, prepend=-1)).tolist()
     for start, end in zip(starts, [*starts[1:], batch.num_rows]):
         yield batch.slice(start, end - start)
 
@@ -189,21 +190,31 @@ def _look_up(path: str, wanted: np.ndarray) -> np.ndarray:
     return found
 
 
-def _surprises(batch: pa.RecordBatch, path: str) -> np.ndarray:
-    """Negative log-probability of all words of each text, their ends included."""
+def _hashed_words(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """Distinct n-gram hashes of the words of some texts, which of them stands at each character,
+    where each word starts there, and the words of each text."""
     texts = [text.as_py().split() for text in batch.column("text")]
     sizes = np.array([len(words) for words in texts])
     codes, at, lengths = _cut([word for words in texts for word in words])
-    if not len(at):
-        return np.zeros(len(texts))
     apart = np.array([_of_language(lang) for lang in batch.column("lang").to_pylist()], np.uint64)
     hashes = _hashes(codes, at, ORDER) ^ np.repeat(np.repeat(apart, sizes), lengths)
-    wanted, same = np.unique(hashes.view(np.int64), return_inverse=True)
-    starts = np.cumsum([0, *lengths[:-1]])
-    own, every = (np.add.reduceat(column[same], starts) for column in _look_up(path, wanted))
-    total = np.r_[0, np.cumsum(np.log(2) - np.logaddexp(own, every))]
-    ends = np.cumsum(sizes)
-    return total[ends] - total[ends - sizes]
+    distinct, same = np.unique(hashes.view(np.int64), return_inverse=True)
+    return distinct, same.astype(np.int32), np.cumsum([0, *lengths[:-1]], dtype=np.int32), sizes
+
+
+def _surprises(batch: pa.RecordBatch, path: str) -> np.ndarray:
+    """Negative log-probability of all words of each text, their ends included."""
+    pieces = [_hashed_words(piece) for piece in _slices(batch, PIECE_BYTES)]
+    wanted = np.unique(np.concatenate([distinct for distinct, *_ in pieces]))
+    chances, found = _look_up(path, wanted), []
+    for distinct, same, starts, sizes in pieces:
+        total = np.zeros(1)
+        if len(same):
+            own, every = (np.add.reduceat(column[same], starts) for column in chances[:, np.searchsorted(wanted, distinct)])
+            total = np.r_[0, np.cumsum(np.log(2) - np.logaddexp(own, every))]
+        ends = np.cumsum(sizes)
+        found.append(total[ends] - total[ends - sizes])
+    return np.concatenate(found)
 
 
 def score_texts(texts: DataFrame, score: Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch], schema: str,
