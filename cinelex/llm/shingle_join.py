@@ -7,14 +7,17 @@ the join reuses what is known about a similar set instead of comparing all:
 * Equal sets are one set from the start.
 * Shingles are ordered so that those which occur once come first.  Linked sets
   share a shingle within their first part 1 - s; a set that starts with single ones
-  is in no list.  Lists are cut into blocks by set size, and a set only looks
-  into its own and the neighbouring blocks, at entries early enough in order.
-* Each set is first compared with one leader from its lists: the set with the
-  fewest single shingles, which is what edited copies were made from.  The groups that
-  arise meet through their heads.  Shingles that occur in one set only always
-  differ; with d(x, y) the number of all other differing shingles, members a and
-  b of heads A and B have d(a, b) >= d(A, B) - d(a, A) - d(b, B).  Only members
-  that may link by this bound are compared themselves.
+  is in no list.  Lists are cut into blocks by set size, and a list holds two
+  neighbouring blocks, which is as far apart as linked sets can be.
+* The set of a list with the fewest single shingles is its head: the text that edited
+  copies were made from.  Each member is compared with its heads only.  With D(x) for
+  the shingles, single ones aside, in which x and the head differ, members a and b
+  differ in single(a) + single(b) + |D(a)| + |D(b)| - 2 |D(a) and D(b)|.  So two
+  members that are close to the head link whatever else they hold, and all others
+  must share a number of differences that is known beforehand.
+* Members that are not connected by then meet in lists of their differences, again
+  only at entries early enough in order.  Copies that were edited in different
+  places share too few differences to meet, however many copies there are.
 """
 
 from __future__ import annotations
@@ -87,51 +90,53 @@ def _sets(docs: DataFrame, id_col: str, text_col: str, words: int, alike: Fracti
     return texts.mapInArrow(run, COLUMNS)
 
 
-def _difference(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``pairs`` (a, b) with the sizes ``n_a``, ``n_b`` and ``differ``, the shingles only one has."""
+def _from_heads(visits: DataFrame, sets: DataFrame, alike: Fraction) -> DataFrame:
+    """``visits`` (id, head) with ``n``, ``single``, the number ``apart`` of other shingles that only one
+    of both has, and the first of these in order: what the head lacks comes before what it has."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            apart, first = [], []
+            for own, head, n, single in zip(batch.column("own"), batch.column("of_head"),
+                                            batch.column("n").to_pylist(), batch.column("single").to_pylist()):
+                own, head = np.frombuffer(own.as_py(), np.uint64), np.frombuffer(head.as_py(), np.uint64)
+                added, lost = (np.setdiff1d(one, other, assume_unique=True) for one, other in ((own, head), (head, own)))
+                # A linked set is at most 1 / alike as large, so it differs in no more than this.
+                most = n * (alike.denominator - alike.numerator) // alike.numerator - single
+                apart.append(len(added) + len(lost))
+                first.append(np.concatenate([added, lost])[:max(0, most + 1)].view(np.int64))
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in ("id", "head", "n", "single")), pa.array(apart, pa.int64()),
+                 pa.array(first, pa.list_(pa.int64()))], ["id", "head", "n", "single", "apart", "tokens"])
+
+    return (visits.join(sets.select("id", "n", "single", F.col("shingles").alias("own")), "id")
+            .join(sets.select(F.col("id").alias("head"), F.col("shingles").alias("of_head")), "head")
+            .select("id", "head", "n", "single", "own", "of_head")
+            .mapInArrow(compare, "id long, head long, n long, single long, apart long, tokens array<long>"))
+
+
+def _links(pairs: DataFrame, sets: DataFrame, linked: Callable[[Column, Column], Column]) -> DataFrame:
+    """The ``pairs`` (a, b) that link."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             common = [len(np.intersect1d(np.frombuffer(one.as_py(), np.uint64), np.frombuffer(other.as_py(), np.uint64),
                                          assume_unique=True))
                       for one, other in zip(batch.column("of_a"), batch.column("of_b"))]
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in ("a", "b", "n_a", "n_b")), pa.array(common, pa.int64())],
-                ["a", "b", "n_a", "n_b", "common"])
+                [*(batch.column(c) for c in ("a", "b", "sizes")), pa.array(common, pa.int64())],
+                ["a", "b", "sizes", "common"])
 
     of_a, of_b = (sets.select(F.col("id").alias(end), F.col("n").alias(f"n_{end}"), F.col("shingles").alias(f"of_{end}"))
                   for end in ("a", "b"))
-    return (pairs.join(of_a, "a").join(of_b, "b").select("a", "b", "n_a", "n_b", "of_a", "of_b")
-            .mapInArrow(compare, "a long, b long, n_a long, n_b long, common long")
-            .select("a", "b", "n_a", "n_b", (F.col("n_a") + F.col("n_b") - 2 * F.col("common")).alias("differ")))
-
+    return (pairs.join(of_a, "a").join(of_b, "b")
+            .select("a", "b", (F.col("n_a") + F.col("n_b")).alias("sizes"), "of_a", "of_b")
+            .mapInArrow(compare, "a long, b long, sizes long, common long")
+            .where(linked(F.col("sizes") - 2 * F.col("common"), F.col("sizes"))).select("a", "b"))
 
-def _links(pairs: DataFrame, sets: DataFrame, linked: Callable[[Column, Column], Column]) -> DataFrame:
-    """The pairs (a, b) that link."""
-    return (_difference(pairs, sets).where(linked(F.col("differ"), F.col("n_a") + F.col("n_b")))
-            .select("a", "b"))
-
-
-def _apart(pairs: DataFrame, links: DataFrame) -> DataFrame:
-    """The pairs (a, b, ...) that ``links`` do not connect."""
-    labels = smallest_reachable(links)
-    for end in ("a", "b"):
-        pairs = (pairs.join(labels.select(F.col("id").alias(end), F.col("label").alias(f"label_{end}")), end, "left")
-                 .withColumn(f"label_{end}", F.coalesce(f"label_{end}", end)))
-    return pairs.where("label_a <> label_b").drop("label_a", "label_b")
 
-
-def _members(pairs: DataFrame, end: str, grouped: DataFrame) -> DataFrame:
-    """Put every member of ``grouped`` in the place of its head at one end of ``pairs``."""
-    return pairs.join(grouped.select(F.col("head").alias(end), F.col("id").alias(f"id_{end}"),
-                                     F.col("reach").alias(f"reach_{end}"), F.col("n").alias(f"n_{end}")), end)
-
-
-def _possible(members: DataFrame, linked: Callable[[Column, Column], Column]) -> DataFrame:
-    """Pairs of members that may link by their sizes and by their distances to their heads."""
-    sizes = F.col("n_a") + F.col("n_b")
-    return members.where(linked(F.col("apart") - F.col("reach_a") - F.col("reach_b"), sizes)
-                         & linked(F.abs(F.col("n_a") - F.col("n_b")), sizes)).select(
-        F.col("id_a").alias("a"), F.col("id_b").alias("b"))
+def _labelled(members: DataFrame, links: DataFrame) -> DataFrame:
+    """``members`` with ``label``, the smallest id that ``links`` connect each with."""
+    return (members.join(smallest_reachable(links), "id", "left")
+            .withColumn("label", F.coalesce("label", "id")))
 
 
 def link_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -157,68 +162,41 @@ def link_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     # Sizes of linked sets differ by less than a factor 1 / alike: at most one block.
     block = F.floor(F.log("n") / F.lit(-np.log(alike))).cast("int")
-    entries = sets.select("id", "n", "single", block.alias("block"), F.inline("tokens"))
-
-    leaders = (entries.groupBy("token", "block")
-               .agg(F.min(F.struct("single", "id")).alias("leader"), F.count(F.lit(1)).alias("sets"))
-               .select("token", "block", "sets", F.col("leader.id").alias("a")))
-    proposed = (entries.join(leaders.where("sets > 1"), ["token", "block"]).where("id <> a")
-                .groupBy(F.col("id").alias("b"), "a").agg(F.count(F.lit(1)).alias("times"))
-                .groupBy("b").agg(F.max_by("a", F.struct("times", -F.col("a"))).alias("a")))
-    first = _links(proposed, sets, linked).checkpoint()
-
-    groups = smallest_reachable(first)
-    labelled = sets.select("id", "n", "single").join(groups, "id", "left").withColumn(
-        "label", F.coalesce("label", "id"))
-    chosen = labelled.groupBy("label").agg(F.min(F.struct("single", "id")).alias("head"))
-    grouped = labelled.join(chosen, "label").select("id", "n", "single", "head.id", "head.single").toDF(
-        "id", "n", "single", "head", "head_single")
-    to_head = _difference(grouped.where("id <> head").select(F.col("head").alias("a"), F.col("id").alias("b")),
-                          sets).select(F.col("b").alias("id"), F.col("differ").alias("off"))
-    # How many shingles closer than its head, single ones of both aside, a member can be to other sets.
-    reach = F.coalesce(F.col("off") - F.col("head_single") - F.col("single"), F.lit(0)) - F.col("single")
-    grouped = (grouped.join(to_head, "id", "left")
-               .select("id", "n", "single", "head", reach.alias("reach")).checkpoint())
-
-    # Lists of groups instead of sets: a group has one entry in each block of a list.
-    listed = (entries.join(grouped.select("id", "head"), "id").groupBy("token", "block", "head")
-              .agg(F.min("n").alias("least"), F.max("left").alias("left")))
-    one = listed.select("token", "block", *(F.col(c).alias(f"{c}_a") for c in ("head", "least", "left")))
-    other = listed.select("token", F.explode(F.array(*(F.col("block") + i for i in (-1, 0, 1)))).alias("block"),
-                          *(F.col(c).alias(f"{c}_b") for c in ("head", "least", "left")))
-    # From its first shared shingle on, each linked set must hold all that they share.
-    enough = ((part.denominator + part.numerator) * F.least("left_a", "left_b").cast("long")
-              >= part.numerator * (F.col("least_a") + F.col("least_b")))
-    meetings = (one.join(other, ["token", "block"]).where((F.col("head_a") < F.col("head_b")) & enough)
-                .select(F.col("head_a").alias("a"), F.col("head_b").alias("b")).distinct())
-    heads = _difference(meetings, sets).checkpoint()
-    linked_heads = heads.where(linked(F.col("differ"), F.col("n_a") + F.col("n_b"))).select("a", "b")
-
-    links = first.union(linked_heads)
-    furthest = grouped.groupBy("head").agg(F.max("reach").alias("reach"), F.max("n").alias("n"),
-                                           F.min("single").alias("single"), F.count(F.lit(1)).alias("size"))
-    bounds = heads.where(~linked(F.col("differ"), F.col("n_a") + F.col("n_b"))).select("a", "b", "differ")
-    for end in ("a", "b"):
-        bounds = bounds.join(furthest.select(F.col("head").alias(end), *(
-            F.col(c).alias(f"{c}_{end}") for c in ("reach", "n", "single", "size"))), end)
-    bounds = bounds.withColumn("apart", F.col("differ") - F.col("single_a") - F.col("single_b"))
-    close = bounds.where(linked(F.col("apart") - F.col("reach_a") - F.col("reach_b"), F.col("n_a") + F.col("n_b"))
-                         & (F.col("size_a") + F.col("size_b") > 2)).select(
-        "a", "b", "apart", (F.least("size_a", "size_b") > 1).alias("several"))
-
-    # Groups that are connected by now need no further answer.  One head against the
-    # other group's members settles most of the rest; the other members meet in what is left.
-    close = _apart(close, linked_heads).checkpoint()
-    if not close.isEmpty():
-        only_heads = grouped.where("id = head")
-        halves = [_possible(_members(_members(close, one, only_heads), other, grouped), linked)
-                  for one, other in (("a", "b"), ("b", "a"))]
-        links = links.union(_links(halves[0].union(halves[1]).distinct(), sets, linked)).checkpoint()
-        close = close.where("several")
-    if not close.isEmpty():
-        others = grouped.where("id <> head")
-        close = _apart(close, links)
-        links = links.union(_links(_possible(_members(_members(close, "a", others), "b", others), linked), sets, linked))
+    entries = (sets.withColumn("block", F.explode(F.array(block, block - 1)))
+               .select("id", "single", "block", F.inline("tokens")))
+    heads = (entries.groupBy("token", "block")
+             .agg(F.min(F.struct("single", "id")).alias("head"), F.count(F.lit(1)).alias("sets"))
+             .where("sets > 1").select("token", "block", F.col("head.id").alias("head")))
+    visits = entries.join(heads, ["token", "block"]).select("id", "head").distinct()
+
+    # Members a and b link if they share (gap(a) + gap(b)) / scale differences.
+    scale = 2 * (part.denominator + part.numerator)
+    gap = (scale // 2 * (F.col("single") + F.col("apart")) - (part.denominator - part.numerator) * F.col("n"))
+    members_of = _from_heads(visits, sets, part).withColumn("gap", gap).checkpoint()
+    nearest = members_of.groupBy("head").agg(F.min(F.struct("gap", "id")).alias("nearest"))
+    first = (members_of.join(nearest, "head").where("gap + nearest.gap <= 0 and id <> nearest.id")
+             .select(F.col("id").alias("a"), F.col("nearest.id").alias("b")).checkpoint())
+
+    labelled = _labelled(members_of, first).checkpoint()
+    split = (labelled.groupBy("head").agg(F.min(F.struct("gap", "id", "label")).alias("nearest"),
+                                          F.min("label").alias("least"), F.max("label").alias("most"))
+             .where("least <> most").select("head", "nearest"))
+    # What is not connected with the nearest member has a gap above the negative of that member's.
+    partner = F.when(F.col("label") == F.col("nearest.label"), 1 - F.col("nearest.gap")).otherwise(F.col("nearest.gap"))
+    listed = (labelled.join(split, "head").withColumn("partner", partner)
+              .where(scale * F.col("apart") >= F.col("gap") + F.col("partner"))
+              .select("head", "id", "label", "n", "gap", "partner", "apart", F.posexplode("tokens").alias("at", "token"))
+              .withColumn("left", F.col("apart") - F.col("at"))
+              .where(scale * F.col("left") >= F.col("gap") + F.col("partner"))
+              .select("head", "token", "id", "label", "n", "gap", "left").checkpoint())
+    one, other = (listed.select("head", "token", *(F.col(c).alias(f"{c}_{end}") for c in ("id", "label", "n", "gap", "left")))
+                  for end in ("a", "b"))
+    possible = ((F.col("label_a") < F.col("label_b"))
+                & (scale * F.least("left_a", "left_b") >= F.col("gap_a") + F.col("gap_b"))
+                & linked(F.abs(F.col("n_a") - F.col("n_b")), F.col("n_a") + F.col("n_b")))
+    met = (one.join(other, ["head", "token"]).where(possible)
+           .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct())
+    links = first.union(_links(met, sets, linked))
     labels = smallest_reachable(links)
     components = (classes.join(labels, "id", "left")
                   .select("high", "low", F.coalesce("label", "id").alias("component")))
