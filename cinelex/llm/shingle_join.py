@@ -5,7 +5,8 @@ is, when at most (1 - s) / (1 + s) of both sizes together differ.  Copies make m
 the join reuses what is known about a similar set instead of comparing all:
 
 * Equal sets are one set from the start.
-* Shingles are ordered so that those which occur once come first.  Linked sets
+* Shingles are ordered so that those which occur once come first and those which occur
+  often last: a passage that many texts quote does not bring them together.  Linked sets
   share a shingle within their first part 1 - s; a set that starts with single ones
   is in no list.  Lists are cut into blocks by set size, and a list holds two
   neighbouring blocks, which is as far apart as linked sets can be.
@@ -70,13 +71,15 @@ def _sets(docs: DataFrame, id_col: str, text_col: str, words: int, alike: Fracti
             own = shingles(text.as_py(), words)
             high, low = np.frombuffer(xxhash.xxh3_128_digest(own.tobytes()), np.int64).tolist()
             shared = count_sketch.maybe_repeated(sketch.value, own, rows=1)
-            first = int(len(own) * (1 - alike)) + 1
-            single = len(own) - int(shared.sum())
-            listed = own[shared][:max(0, first - single)].view(np.int64).tolist()
-            found.append({"key": key, "n": len(own), "high": high, "low": low,
-                          "tokens": [{"token": token, "left": len(own) - single - at}
+            n, first = len(own), int(len(own) * (1 - alike)) + 1
+            single = n - int(shared.sum())
+            own = own[shared]
+            own = own[np.argsort(count_sketch.maybe_often(sketch.value, own, rows=1), kind="stable")]
+            listed = own[:max(0, first - single)].view(np.int64).tolist()
+            found.append({"key": key, "n": n, "high": high, "low": low,
+                          "tokens": [{"token": token, "left": len(own) - at}
                                      for at, token in enumerate(listed)] or None,
-                          "shingles": own[shared].tobytes() if listed else None})
+                          "shingles": own.tobytes() if listed else None})
         return pa.RecordBatch.from_pylist(found, pa.schema([
             ("key", pa.int64()), ("n", pa.int64()), ("high", pa.int64()), ("low", pa.int64()),
             ("tokens", pa.list_(pa.struct([("token", pa.int64()), ("left", pa.int32())]))),

@@ -62,3 +62,16 @@ def test_all_documents(spark, sf001):
             for row, (n, removed, kept) in zip(rows, brute_force([row.text for row in rows], 35))}
     assert sum(removed for _, removed, _ in want.values()) > 1000
     assert {row.doc_id: tuple(row)[1:] for row in without_repeated_passages(spark, sf001).collect()} == want
+
+
+def test_a_sketch_grows_with_its_input_and_marks_what_occurs_often(spark, monkeypatch):
+    monkeypatch.setattr(count_sketch, "CELLS", 1 << 20)
+    keys = np.random.default_rng(1).integers(0, 1 << 63, 2_000_000).astype(np.uint64)
+    parts = [bytearray(part.tobytes()) for part in np.split(keys, 200)]
+    often = np.uint64(77)
+    texts = spark.createDataFrame([(part + often.tobytes(),) for part in parts], "text binary").repartition(16)
+    sketch = count_sketch.repeated_cells(texts, lambda text: np.frombuffer(text, np.uint64), rows=1)
+    assert count_sketch.maybe_repeated(sketch, keys, rows=1).mean() < 0.5
+    assert count_sketch.maybe_often(sketch, keys, rows=1).mean() < 0.1
+    assert count_sketch.maybe_repeated(sketch, np.array([often]), rows=1).all()
+    assert count_sketch.maybe_often(sketch, np.array([often]), rows=1).all()
