@@ -186,3 +186,12 @@ def test_pages_are_not_shuffled_by_default(spark, sf0001):
     finally:
         spark.conf.set("spark.cinelex.spreadTasks", spread)
     assert "Exchange" not in plan
+
+
+def test_page_texts_reach_python_a_few_at_a_time(spark, capsys):
+    # An Arrow batch holds 10,000 rows however long they are.
+    pages = _pages(spark, [(1, "u", None, PAGE)])
+    for job in (P.html_words(pages), P.html_paragraphs(pages, block_id="x")):
+        job.explain()
+        plan = capsys.readouterr().out
+        assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
