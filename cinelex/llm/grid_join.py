@@ -7,7 +7,8 @@ moves two of them apart, and sorted by the grid cell of that width that they fal
 The sorted sequence is cut into blocks.  Starting from the whole sequence, pairs
 of intervals are split into pairs of their parts, and pairs whose bounding boxes
 lie too far apart are dropped with all that they contain.  Only the pairs of blocks that are
-left are multiplied out.  Equal vectors are one vector with a number of copies, and a pair of
+left are multiplied out.  They travel in stretches of the sequence, of which there is a fixed number
+at most, so a block is sent to as many others however many blocks there are.  Equal vectors are one vector with a number of copies, and a pair of
 blocks reports sums and one link for each connected vector, never all its links.
 """
 
@@ -28,6 +29,7 @@ ALIKE = 0.95
 AXES = 6
 SAMPLE = 20_000  # vectors that the directions are fitted on; these decide the order, not the result
 BLOCK_ROWS = 2048
+STRETCHES = 24
 SPLIT_BITS = 3  # an interval has 2^3 parts
 HOT = 100  # a vector with more than one in HOT of all rows as copies is joined apart
 SLACK = 1e-9
@@ -121,25 +123,40 @@ def _roots(ends: np.ndarray, others: np.ndarray, size: int) -> np.ndarray:
 
 def _compare(alike: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Multiply out pairs of blocks: for each linked vector its links and one that it is connected with."""
-    for row in (row for batch in batches for row in batch.to_pylist()):
-        ids, copies, units = ([np.frombuffer(row[f"{name}_{end}"], kind) for end in ("a", "b")]
-                              for name, kind in (("ids", np.int64), ("copies", np.int64), ("units", float)))
-        one, other = (part.reshape(len(own), -1) for part, own in zip(units, ids))
-        linked = one @ other.T >= alike
-        if row["a"] == row["b"]:
-            np.fill_diagonal(linked, False)
-        ends, others = np.nonzero(linked)
-        if not len(ends):
-            continue
-        sums = [np.bincount(ends, copies[1][others], len(one)), np.bincount(others, copies[0][ends], len(other))]
-        if row["a"] == row["b"]:
-            names, total = ids[0], sums[0]
-        else:
-            names, total, others = np.concatenate(ids), np.concatenate(sums), others + len(one)
-        at = np.flatnonzero(total)
-        roots = _roots(ends, others, len(names))
-        yield pa.RecordBatch.from_arrays([pa.array(names[at]), pa.array(total[at].astype(np.int64)),
-                                          pa.array(names[roots[at]])], ["id", "links", "root"])
+    for batch in batches:
+        for at in range(batch.num_rows):
+            row = batch.slice(at, 1)
+            blocks = [{number: (np.frombuffer(ids.as_buffer(), np.int64), np.frombuffer(copies.as_buffer(), np.int64),
+                                np.frombuffer(units.as_buffer(), float))
+                       for number, ids, copies, units in zip(held.field("number").to_pylist(), *(
+                           held.field(name) for name in ("ids", "copies", "units")))}
+                      for held in (row.column(f"blocks_{end}").flatten() for end in ("a", "b"))]
+            for pair in row.column("pairs").to_pylist()[0]:
+                found = _linked(alike, blocks[0][pair["a"]], blocks[1][pair["b"]], pair["a"] == pair["b"])
+                if found:
+                    yield found
+
+
+def _linked(alike: float, a: tuple[np.ndarray, ...], b: tuple[np.ndarray, ...], same: bool) -> pa.RecordBatch | None:
+    ids, copies, units = zip(a, b)
+    one, other = (part.reshape(len(own), -1) for part, own in zip(units, ids))
+    if one.shape[1] != other.shape[1]:
+        return None
+    linked = one @ other.T >= alike
+    if same:
+        np.fill_diagonal(linked, False)
+    ends, others = np.nonzero(linked)
+    if not len(ends):
+        return None
+    sums = [np.bincount(ends, copies[1][others], len(one)), np.bincount(others, copies[0][ends], len(other))]
+    if same:
+        names, total = ids[0], sums[0]
+    else:
+        names, total, others = np.concatenate(ids), np.concatenate(sums), others + len(one)
+    at = np.flatnonzero(total)
+    roots = _roots(ends, others, len(names))
+    return pa.RecordBatch.from_arrays([pa.array(names[at]), pa.array(total[at].astype(np.int64)),
+                                       pa.array(names[roots[at]])], ["id", "links", "root"])
 
 
 def near_duplicates(vectors: DataFrame, alike: float = ALIKE, id_col: str = "vec_id",
@@ -182,16 +199,21 @@ def near_duplicates(vectors: DataFrame, alike: float = ALIKE, id_col: str = "vec
     placed = classes.select("id", "copies", "vector").mapInArrow(place, PLACED)
     order = ["dim", "cell", "id"]
     # Row ids hold the partition in their upper 31 bits and the row below; unused bits between them go.
-    blocks = (placed.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(partial(_blocks, block_rows), BLOCK)
+    blocks = (placed.repartitionByRange(STRETCHES, *order).sortWithinPartitions(*order).mapInArrow(partial(_blocks, block_rows), BLOCK)
               .withColumn("place", F.monotonically_increasing_id()).checkpoint())
     bits = int(blocks.agg(F.max(F.col("place").bitwiseAND((1 << 33) - 1))).first()[0] or 0).bit_length()
     blocks = blocks.withColumn("number", F.shiftleft(F.shiftright("place", 33), bits)
                                + F.col("place").bitwiseAND((1 << 33) - 1))
     pairs = near_blocks(blocks.select("number", *BOX), width)
+    stretch = partial(F.shiftright, numBits=bits)
+    stretches = blocks.groupBy(stretch("number").alias("stretch")).agg(
+        F.collect_list(F.struct("number", "ids", "copies", "units")).alias("blocks"))
+    pairs = pairs.groupBy(*(stretch(end).alias(f"stretch_{end}") for end in ("a", "b"))).agg(
+        F.collect_list(F.struct("a", "b")).alias("pairs"))
     for end in ("a", "b"):
-        pairs = pairs.join(blocks.select(F.col("number").alias(end), F.col("dim").alias(f"dim_{end}"), *(
-            F.col(name).alias(f"{name}_{end}") for name in ("ids", "copies", "units"))), end)
-    found = (pairs.where("dim_a = dim_b").drop("dim_a", "dim_b")
+        pairs = pairs.join(stretches.select(F.col("stretch").alias(f"stretch_{end}"), F.col("blocks").alias(f"blocks_{end}")),
+                           f"stretch_{end}")
+    found = (pairs.select("pairs", "blocks_a", "blocks_b")
              .mapInArrow(partial(_compare, alike), "id long, links long, root long").checkpoint())
 
     # Groups take the smallest key of their vectors; one vector may have many copies, so classes are labelled.

@@ -78,3 +78,21 @@ def test_all_embeddings(spark, sf001):
     rows = [(row.vec_id, row.embedding) for row in spark.read.parquet(f"{sf001}/embeddings.parquet").collect()]
     got = near_duplicate_vectors(spark, sf001)
     assert sorted((tuple(row)[:3] for row in got.collect()), key=repr) == brute_force(rows)
+
+
+def test_many_blocks_travel_in_few_rows(spark, monkeypatch):
+    compare, rows = grid_join._compare, spark.sparkContext.accumulator(0)
+
+    def counted(alike, batches):
+        for batch in batches:
+            rows.add(batch.num_rows)
+            yield from compare(alike, iter([batch]))
+
+    monkeypatch.setattr(grid_join, "_compare", counted)
+    vectors = np.random.default_rng(4).normal(size=(1500, 4))
+    data = [(key, vector.tolist()) for key, vector in enumerate(vectors)]
+    table = spark.createDataFrame(data, "vec_id long, embedding array<double>")
+    got = {tuple(row) for row in near_duplicates(table, block_rows=10).collect()}
+    assert got == set(brute_force(data))
+    # A checkpoint may compute its rows twice.
+    assert 0 < rows.value <= grid_join.STRETCHES * (grid_join.STRETCHES + 1)
