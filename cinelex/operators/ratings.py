@@ -7,7 +7,8 @@ ranking window over it; nothing is nested except the profile output itself.
 Scale notes:
 * ``films`` is a dimension table; the join lets Spark broadcast it when its
   measured size is under ``spark.sql.autoBroadcastJoinThreshold`` and falls
-  back to a shuffle join otherwise.  With adaptive execution on, the one film
+  back to a shuffle join otherwise, which hashes films and viewers rather than
+  sort all ratings.  With adaptive execution on, the one film
   that holds a large share of all ratings is split across tasks.
 * grouped counts of distinct values are written as two aggregations (first by
   the value, then by the group) so that each stage combines map-side.
@@ -19,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from cinelex.functions.genres import STANDARD_GENRES, genre_bits, has_genre, standard_genres
 from cinelex.functions.numbering import numbered
+from cinelex.session import prefer_hash_joins
 
 # Occupation codes excluded from the employed-adult cohort: other, homemaker,
 # K-12 student, retired, unemployed.
@@ -40,6 +42,7 @@ def one_row_per_viewer(viewers: DataFrame) -> DataFrame:
 
 def movie_ratings(films: DataFrame, film_ratings: DataFrame) -> DataFrame:
     """Each rating row with its film's title and genres; unknown films vanish."""
+    prefer_hash_joins(film_ratings.sparkSession)
     return (film_ratings.select("user_id", "movie_id", "rating", "ts")
             .join(films.select("movie_id", "title", "genres"), "movie_id", "inner")
             .select("user_id", "movie_id", "rating", "ts", "title", "genres"))
@@ -56,6 +59,7 @@ def matched_ratings(viewers: DataFrame, films: DataFrame, film_ratings: DataFram
     ``genre_bits`` holds the film's genres as ``genre_bits`` reads them: once per
     film, and only in jobs that use them.
     """
+    prefer_hash_joins(film_ratings.sparkSession)
     users = one_row_per_viewer(viewers).select("user_id", "gender", "age", "occupation")
     catalogue = films.select("movie_id", "title", "genres", genre_bits(F.col("genres")).alias("genre_bits"))
     return (valid_ratings(film_ratings).select("user_id", "movie_id", "rating", "ts")

@@ -52,6 +52,15 @@ def test_shuffle_joins_with_split_skew(spark, odd_dir, job, sql):
         assert_same_rows(df, odd_dir, sql, TABLES)
 
 
+def test_shuffle_joins_do_not_sort_the_ratings(spark, sf001):
+    unset = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "0"}
+    with conf(spark, **unset):
+        df = ratings_jobs.favourite_genre(spark, sf001)
+        df.collect()
+        final = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+        assert "ShuffledHashJoin" in final and "SortMergeJoin" not in final
+
+
 def test_partition_count_does_not_change_results(spark, sf0001):
     results = []
     for n in ("1", "13"):
