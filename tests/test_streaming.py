@@ -198,3 +198,10 @@ def test_yearly_batches_are_a_range_of_times(spark, sf0001):
     ratings = spark.read.parquet(f"{sf0001}/film_ratings.parquet")
     plan = ratings.where(ratings_streams._in_batch("2021"))._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(ts,1609459200), LessThan(ts,1640995200)" in plan
+
+
+def test_first_batch_is_stored_and_read_without_a_merge(spark, sf0001, scratch, monkeypatch):
+    monkeypatch.setattr(ratings_streams, "merged_bags", None)
+    profiles = ratings_streams.stream_user_profiles(spark, sf0001, scratch)
+    assert "Exchange" not in profiles._jdf.queryExecution().executedPlan().toString()
+    assert normalise(profiles.collect()) == normalise(ratings_jobs.user_profiles(spark, sf0001).collect())
