@@ -37,7 +37,7 @@ from cinelex.llm import count_sketch
 from cinelex.llm.common import SLICE, keyed_texts
 from cinelex.llm.repeated_passages import run_hashes, word_hashes
 from cinelex.operators.components import smallest_reachable
-from cinelex.session import checkpoint_root, ship_package
+from cinelex.session import checkpoint_root, ship_package, shuffles_freed_early
 
 WORDS = 4
 ALIKE = 0.85
@@ -142,29 +142,11 @@ def _labelled(members: DataFrame, links: DataFrame) -> DataFrame:
             .withColumn("label", F.coalesce("label", "id")))
 
 
-def link_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    words: int = WORDS, alike: float = ALIKE) -> DataFrame:
-    """The group of every document that links connect: one row per input row.
-
-    Returns ``id_col``, ``n_shingles`` and ``component_id``, the smallest key in
-    reach.  Documents link from the Jaccard similarity ``alike`` of their shingles
-    of ``words`` words on.  Keys are integers.  Texts without words link with nothing; a row
-    without a key belongs to no component; rows that share a key but not a text
-    are judged by their own text.
-    """
-    ship_package(docs.sparkSession)
-    checkpoint_root(docs.sparkSession)
-    part = Fraction(str(alike))
-    linked = partial(_linked, part)
-    read = _sets(docs, id_col, text_col, words, part).checkpoint()
-    members = read.select("key", "n", "high", "low")
-    classes = members.where("n > 0").groupBy("high", "low").agg(F.min("key").alias("id"))
-    sets = (read.where("tokens is not null and key is not null").groupBy("high", "low")
-            .agg(F.min_by(F.struct(F.col("key").alias("id"), "n", "tokens", "shingles"), "key").alias("set"))
-            .select("set.*", (F.col("set.n") - F.get("set.tokens", F.lit(0)).left).alias("single")).checkpoint())
-
+def _set_labels(sets: DataFrame, alike: Fraction) -> DataFrame:
+    """(id, label) of the ``sets`` that link with another: the smallest id in reach."""
+    linked = partial(_linked, alike)
     # Sizes of linked sets differ by less than a factor 1 / alike: at most one block.
-    block = F.floor(F.log("n") / F.lit(-np.log(alike))).cast("int")
+    block = F.floor(F.log("n") / F.lit(-np.log(float(alike)))).cast("int")
     entries = (sets.withColumn("block", F.explode(F.array(block, block - 1)))
                .select("id", "single", "block", F.inline("tokens")))
     heads = (entries.groupBy("token", "block")
@@ -173,9 +155,9 @@ def link_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     visits = entries.join(heads, ["token", "block"]).select("id", "head").distinct()
 
     # Members a and b link if they share (gap(a) + gap(b)) / scale differences.
-    scale = 2 * (part.denominator + part.numerator)
-    gap = (scale // 2 * (F.col("single") + F.col("apart")) - (part.denominator - part.numerator) * F.col("n"))
-    members_of = _from_heads(visits, sets, part).withColumn("gap", gap).checkpoint()
+    scale = 2 * (alike.denominator + alike.numerator)
+    gap = (scale // 2 * (F.col("single") + F.col("apart")) - (alike.denominator - alike.numerator) * F.col("n"))
+    members_of = _from_heads(visits, sets, alike).withColumn("gap", gap).checkpoint()
     nearest = members_of.groupBy("head").agg(F.min(F.struct("gap", "id")).alias("nearest"))
     first = (members_of.join(nearest, "head").where("gap + nearest.gap <= 0 and id <> nearest.id")
              .select(F.col("id").alias("a"), F.col("nearest.id").alias("b")).checkpoint())
@@ -200,7 +182,30 @@ def link_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     met = (one.join(other, ["head", "token"]).where(possible)
            .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct())
     links = first.union(_links(met, sets, linked))
-    labels = smallest_reachable(links)
+    return smallest_reachable(links)
+
+
+def link_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                    words: int = WORDS, alike: float = ALIKE) -> DataFrame:
+    """The group of every document that links connect: one row per input row.
+
+    Returns ``id_col``, ``n_shingles`` and ``component_id``, the smallest key in
+    reach.  Documents link from the Jaccard similarity ``alike`` of their shingles
+    of ``words`` words on.  Keys are integers.  Texts without words link with nothing; a row
+    without a key belongs to no component; rows that share a key but not a text
+    are judged by their own text.
+    """
+    ship_package(docs.sparkSession)
+    checkpoint_root(docs.sparkSession)
+    part = Fraction(str(alike))
+    with shuffles_freed_early(docs.sparkSession):
+        read = _sets(docs, id_col, text_col, words, part).checkpoint()
+        sets = (read.where("tokens is not null and key is not null").groupBy("high", "low")
+                .agg(F.min_by(F.struct(F.col("key").alias("id"), "n", "tokens", "shingles"), "key").alias("set"))
+                .select("set.*", (F.col("set.n") - F.get("set.tokens", F.lit(0)).left).alias("single")).checkpoint())
+        labels = _set_labels(sets, part)
+    members = read.select("key", "n", "high", "low")
+    classes = members.where("n > 0").groupBy("high", "low").agg(F.min("key").alias("id"))
     components = (classes.join(labels, "id", "left")
                   .select("high", "low", F.coalesce("label", "id").alias("component")))
     return (members.join(components, ["high", "low"], "left")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cinelex.llm import byte_bpe, mixing, quality_rules, secret_scan, shingle_join
 from cinelex.llm.common import documents, word_count
-from cinelex.session import run_folder
+from cinelex.session import run_folder, shuffles_freed_early
 
 WEIGHTS = [1, 2, 3]
 
@@ -58,6 +58,7 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the documents of ``data_dir``; each is written before the next reads it."""
     folder, docs = run_folder(spark, "corpus-pipeline"), documents(spark, data_dir)
     for number, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, data_dir).write.parquet(f"{folder}/{number}")
+        with shuffles_freed_early(spark):
+            stage(spark, docs, data_dir).write.parquet(f"{folder}/{number}")
         docs = spark.read.parquet(f"{folder}/{number}")
     return docs

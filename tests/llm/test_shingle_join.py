@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 from corpus_pipeline import keep_one_of_near_copies
 from cinelex.operators.components import smallest_reachable
@@ -114,3 +115,25 @@ def test_all_documents(spark, sf001):
     rows = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").collect()
     got = {row.doc_id: (row.n_shingles, row.component_id) for row in near_copies(spark, sf001).collect()}
     assert got == brute_force([tuple(row) for row in rows])
+
+
+def shuffles_on_disk(spark):
+    files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    names = [files.apply(at).getName() for at in range(files.size())]
+    return {name.split("_")[1] for name in names if name.startswith("shuffle_") and name.endswith(".data")}
+
+
+def test_steps_do_not_leave_their_shuffles_on_disk(spark):
+    random.seed(7)
+    base = [f"w{i}" for i in range(90)]
+    docs = spark.createDataFrame([(key, " ".join(edited(base, 2))) for key in range(30)], "doc_id long, text string")
+    before = shuffles_on_disk(spark)
+    found = link_components(docs)
+    for _ in range(20):  # files go a moment after the query has ended
+        left = shuffles_on_disk(spark) - before
+        if len(left) <= 1:
+            break
+        time.sleep(0.5)
+    assert len(left) <= 1  # that of the sketch, which is read piece by piece
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"
+    assert found.count() == 30
